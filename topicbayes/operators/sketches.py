@@ -29,16 +29,16 @@ def approx_vocabulary_size(vocab_words: DataFrame, rsd: float = VOCABULARY_RSD)
     return vocab_words.agg(F.approx_count_distinct("word", rsd).cast("double").alias("words_estimate"))
 
 
-def _prune(counts: pd.Series, k: int) -> pd.Series:
-    """Keep counts above the (k+1)-th largest, reduced by it (a Misra-Gries prune)."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts[counts > cut] - cut
-    return kept
+def _partition_summaries(k: int):
+    """A per-partition summarizer, self-contained so it ships to Python workers by value."""
 
+    def prune(counts: pd.Series) -> pd.Series:
+        # Keep counts above the (k+1)-th largest, reduced by it (a Misra-Gries prune).
+        if len(counts) <= k:
+            return counts
+        cut = counts.nlargest(k + 1).iloc[-1]
+        return counts[counts > cut] - cut
 
-def _partition_summaries(k: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, pd.Series] = {}
         tokens: dict[str, int] = {}
@@ -51,10 +51,10 @@ def _partition_summaries(k: int):
                 tokens[label] = tokens.get(label, 0) + int(part.sum())
                 merged = part if label not in totals else totals[label].add(part, fill_value=0)
                 # Keep memory bounded by pruning once the summary is well past k.
-                totals[label] = _prune(merged, k) if len(merged) > 8 * k else merged
+                totals[label] = prune(merged) if len(merged) > 8 * k else merged
         frames = []
         for label, counts in totals.items():
-            counts = _prune(counts, k)
+            counts = prune(counts)
             frames.append(pd.DataFrame({"label": label, "word": counts.index.astype(str),
                                         "n": counts.values.astype("int64"), "tokens": 0}))
             frames.append(pd.DataFrame({"label": [label], "word": [None], "n": [0], "tokens": [tokens[label]]}))
