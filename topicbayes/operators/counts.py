@@ -109,17 +109,22 @@ def substrings(tokens: DataFrame, max_length: int = MAX_SUBSTRING) -> DataFrame:
     return lengths.select("token", F.substring("token", F.col("start"), F.col("len")).alias("sub"), "len")
 
 
-def match_substrings(tokens: DataFrame, vocab: DataFrame, max_length: int = MAX_SUBSTRING) -> DataFrame:
+def match_substrings(tokens: DataFrame, vocab: DataFrame, max_length: int = MAX_SUBSTRING,
+                     broadcast_vocab: bool = False) -> DataFrame:
     """Pairs (token, word) with word in V occurring inside token, each pair once.
 
     An equi-join of the tokens' substrings against the vocabulary replaces a
     containment join of every token with every word.  Words longer than
     ``max_length`` are matched on their prefix of that length and confirmed
-    with a containment test.
+    with a containment test.  With ``broadcast_vocab`` (for a vocabulary of
+    checked size) the substrings are matched where they are generated and
+    never shuffled.
     """
     distinct_tokens = tokens.select("token").distinct()
     subs = substrings(distinct_tokens, max_length)
     short_words = vocab.where(F.length("word") <= max_length).select("word")
+    if broadcast_vocab:
+        short_words = F.broadcast(short_words)
     direct = subs.join(short_words, subs["sub"] == short_words["word"], "inner").select("token", "word")
     long_words = vocab.where(F.length("word") > max_length).select(
         "word", F.substring("word", 1, max_length).alias("prefix")
@@ -134,15 +139,21 @@ def match_substrings(tokens: DataFrame, vocab: DataFrame, max_length: int = MAX_
 
 
 def substring_word_class_counts(tokens: DataFrame, doc_classes: DataFrame, classes: Sequence[str],
-                                stage2: Sequence[str], id_col: str = "article_id") -> DataFrame:
+                                stage2: Sequence[str], id_col: str = "article_id",
+                                broadcast_words: int = 2_000_000) -> DataFrame:
     """n(w,c) with substring counting: a token adds to every word of V it contains.
 
     A token occurrence counts at most once per word.  Every word of V appears,
-    with zeros where it matched nothing in labelled documents.
+    with zeros where it matched nothing in labelled documents.  V and the
+    per-token counts are each used twice, so both are checkpointed; V is
+    broadcast to the substring match when its counted size allows.
     """
-    vocab = vocabulary(tokens, stage2)
-    per_token = token_class_counts(tokens, doc_classes, classes, id_col)
-    pairs = match_substrings(per_token.select("token"), vocab)
+    from topicbayes.session import reliable
+
+    vocab = reliable(vocabulary(tokens, stage2))
+    vocab_size = vocab.count()
+    per_token = reliable(token_class_counts(tokens, doc_classes, classes, id_col))
+    pairs = match_substrings(per_token.select("token"), vocab, broadcast_vocab=vocab_size <= broadcast_words)
     columns = count_columns(classes)
     matched = pairs.join(per_token, "token").groupBy("word").agg(*[F.sum(n).alias(n) for n in columns])
     return vocab.join(matched, "word", "left").select(

@@ -9,7 +9,6 @@ from topicbayes.operators import evaluation as eval_ops
 from topicbayes.operators import scoring as score_ops
 from topicbayes.operators.cross_validation import cross_validate
 from topicbayes.operators.counts import vocabulary
-from topicbayes.operators.documents import latest_revisions
 from topicbayes.operators.model import Model
 from topicbayes.plans.corpus import NewsCorpus
 from topicbayes.session import fresh_path, reliable
@@ -136,7 +135,7 @@ def class_precision_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
 def accuracy_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     corpus = NewsCorpus(spark, tables_dir)
     predictions, actual = _evaluated(corpus)
-    feeds = latest_revisions(corpus.incoming).select("article_id", "feed_id")
+    feeds = corpus.incoming.groupBy("article_id").agg(F.max_by("feed_id", "revision").alias("feed_id"))
     return eval_ops.accuracy_by_group(predictions, actual, feeds, "feed_id")
 
 

@@ -24,6 +24,21 @@ from topicbayes.streaming.keyed_table import KeyedTable
 PREDICTION_COLUMNS = ["article_id", "revision", "received_at", "published_at", "feed_id", "label"]
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session names a state store.
+
+    Deduplication without a lateness bound remembers every key it has seen;
+    the default in-memory store would hold all of them on the executors' heap.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def predictions_table(spark: SparkSession, path: str) -> KeyedTable:
     """Predictions keyed by article; the highest revision wins."""
     return KeyedTable(spark, path, ["article_id"], ["revision"])
@@ -92,6 +107,7 @@ def run_term_count_stream(spark: SparkSession, source: str, current_lines: DataF
     and a streaming aggregation keeps the running count of every (class,
     word); each micro-batch upserts the counts it changed.
     """
+    use_disk_state(spark)
     stream = stream_table(spark, source, "articles", max_files_per_trigger)
     first_copies = stream.dropDuplicates(["article_id"])
     classes_of_line = current_lines.select(
