@@ -40,10 +40,17 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def reliable(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the checkpoint folder and cut its lineage."""
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def reliable(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
+
+    This cuts the lineage in one job (an RDD checkpoint of an uncached plan
+    computes it twice), and the written table survives the loss of any
+    executor.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def local_path(path: str) -> str:
