@@ -83,10 +83,10 @@ def token_class_counts(tokens: DataFrame, doc_classes: DataFrame, classes: Seque
                        id_col: str = "article_id") -> DataFrame:
     """m(t,c): occurrences of each token (stage-2 words included) in documents of class c.
 
-    Only labelled documents take part, since the others add to no class.
+    Every token of every document appears, with zeros for tokens seen only in
+    unlabelled documents, so the same table also yields the vocabulary.
     """
-    docs = tokens.join(doc_classes.where(F.size("classes") > 0).select(id_col, "classes"), id_col, "inner")
-    docs = docs.select("tokens", *_class_flags(classes))
+    docs = with_classes(tokens, doc_classes, id_col).select("tokens", *_class_flags(classes))
     flags = [f"f_{i}" for i in range(len(classes))]
     exploded = docs.select(F.explode("tokens").alias("token"), *flags)
     return exploded.groupBy("token").agg(*[F.sum(f).alias(n) for f, n in zip(flags, count_columns(classes))])
@@ -144,18 +144,22 @@ def substring_word_class_counts(tokens: DataFrame, doc_classes: DataFrame, class
     """n(w,c) with substring counting: a token adds to every word of V it contains.
 
     A token occurrence counts at most once per word.  Every word of V appears,
-    with zeros where it matched nothing in labelled documents.  V and the
-    per-token counts are each used twice, so both are checkpointed; V is
-    broadcast to the substring match when its counted size allows.
+    with zeros where it matched nothing in labelled documents.  One pass over
+    the documents counts every token per class; that table, written once,
+    gives V (its non-stage-2 tokens), the tokens to match and their counts.
+    V is broadcast to the substring match when its counted size allows.
     """
     from topicbayes.session import reliable
 
-    vocab = reliable(vocabulary(tokens, stage2))
+    per_token = reliable(token_class_counts(tokens, doc_classes, classes, id_col), "token-counts")
+    vocab = per_token.select(F.col("token").alias("word")).where(
+        ~F.col("word").isin(list(stage2)) if stage2 else F.lit(True)
+    )
     vocab_size = vocab.count()
-    per_token = reliable(token_class_counts(tokens, doc_classes, classes, id_col))
-    pairs = match_substrings(per_token.select("token"), vocab, broadcast_vocab=vocab_size <= broadcast_words)
     columns = count_columns(classes)
-    matched = pairs.join(per_token, "token").groupBy("word").agg(*[F.sum(n).alias(n) for n in columns])
+    labelled = per_token.where(sum(F.col(n) for n in columns) > 0)
+    pairs = match_substrings(labelled.select("token"), vocab, broadcast_vocab=vocab_size <= broadcast_words)
+    matched = pairs.join(labelled, "token").groupBy("word").agg(*[F.sum(n).alias(n) for n in columns])
     return vocab.join(matched, "word", "left").select(
         "word", *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in columns]
     )

@@ -34,9 +34,11 @@ def cross_validate(tokens: DataFrame, doc_classes: DataFrame, documents: DataFra
     k_range = range(folds)
     c_range = range(len(classes))
     members = F.coalesce(F.col("classes"), F.array().cast("array<string>"))
-    docs = tokens.join(doc_classes.select(id_col, "classes"), id_col, "left").select(
+    # Counting, fold statistics and scoring all read the tokenized corpus:
+    # written once, it is cleaned once.
+    docs = reliable(tokens.join(doc_classes.select(id_col, "classes"), id_col, "left").select(
         id_col, _fold(id_col, folds).alias("fold"), "tokens", members.alias("classes")
-    )
+    ), "fold-documents")
     flags = [F.array_contains("classes", c).cast("long").alias(f"f_{i}") for i, c in enumerate(classes)]
     exploded = docs.select(
         F.explode(drop_stopword_tokens(F.col("tokens"), stage2)).alias("word"), "fold", *flags
