@@ -32,7 +32,9 @@ def unknown_word_penalty(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = score_ops.score_documents(corpus.incoming_tokens(), _vocabulary_model(corpus), "article_id")
     return scores.select(
         "article_id", "unknown_tokens",
-        (F.col("unknown_tokens").cast("double") * F.lit(score_ops.UNKNOWN_WORD_LOG_PROB)).alias("penalty"),
+        F.when(F.col("unknown_tokens") > 0,
+               F.col("unknown_tokens").cast("double") * F.lit(score_ops.UNKNOWN_WORD_LOG_PROB))
+        .otherwise(F.lit(0.0)).alias("penalty"),
     )
 
 
