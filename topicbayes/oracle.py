@@ -30,6 +30,15 @@ SELECT article_id, list_distinct(list_filter(list_transform(string_split(coalesc
 FROM ({LABELLED})
 """
 
+# What a Java-style trim strips: every character from U+0001 to U+0020.
+_TRIM_CHARS = "(SELECT string_agg(chr(i::INTEGER), '') FROM range(1, 33) t(i))"
+
+STAGE1_WORDS = f"""
+SELECT list(DISTINCT lower(trim(w, {_CODE_WS}))) AS words
+FROM (SELECT unnest(string_split(entries, '|')) AS w FROM stop_lists WHERE stage = 1)
+WHERE lower(trim(w, {_CODE_WS})) <> ''
+"""
+
 CLASS_RANKS = "SELECT * FROM (VALUES ('CCAT', 1), ('ECAT', 2), ('MCAT', 3), ('GCAT', 4)) t(label, class_rank)"
 
 QUERIES: dict[str, str] = {
@@ -86,6 +95,24 @@ QUERIES: dict[str, str] = {
     "strip_punctuation": """
         SELECT DISTINCT article_id, translate(coalesce(body, ''), ':;,.+/{}()&$*%''?=!', '') AS text FROM articles
     """,
+    "normalize_text": r"""
+        SELECT DISTINCT article_id, regexp_replace(lower(coalesce(body, '')), '[ \t\n\v\f\r]+', ' ', 'g') AS text
+        FROM articles
+    """,
+    "split_hyphens": f"""
+        SELECT DISTINCT article_id, trim(regexp_replace(coalesce(body, ''), '[- ]+', ' ', 'g'), {_TRIM_CHARS}) AS text
+        FROM articles
+    """,
+    "split_symbols": r"""
+        SELECT DISTINCT article_id, regexp_replace(coalesce(body, ''), '([\p{L}\p{Nd}_]+)', ' \1 ', 'g') AS text
+        FROM articles
+    """,
+    "remove_stopwords": f"""
+        SELECT DISTINCT article_id,
+               array_to_string(list_filter(string_split(coalesce(body, ''), ' '),
+                                           lambda p: NOT list_contains(s.words, lower(p))), ' ') AS text
+        FROM articles, ({STAGE1_WORDS}) s
+    """,
     "read_stopwords": f"""
         SELECT DISTINCT lower(trim(w, {_CODE_WS})) AS word, stage
         FROM (SELECT unnest(string_split(entries, '|')) AS w, stage FROM stop_lists WHERE stage IN (1, 2))
