@@ -215,3 +215,18 @@ def test_cross_validation_matches_five_separate_trainings(spark, sf001):
                 scored += 1
                 correct += bf.best(bf.score(toks, like, priors, set(vocab))) in classes[a]
         assert got[k] == (scored, correct)
+
+
+def test_cross_validation_salted_join_equals_broadcast(spark, sf001):
+    from topicbayes.operators.cross_validation import cross_validate
+
+    corpus = NewsCorpus(spark, sf001)
+    args = (corpus.tokens(), corpus.doc_classes(), corpus.positions(), corpus.classes, corpus.stop_words.stage2)
+    broadcast = cross_validate(*args).collect()
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        salted = cross_validate(*args, broadcast_words=0).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert salted == broadcast

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicbayes.functions.text import drop_stopword_tokens
-from topicbayes.operators.model import BROADCAST_WORDS, NEG_INF
-from topicbayes.operators.scoring import aggregate_scores, best_label_columns, token_occurrences
+from topicbayes.operators.model import BROADCAST_WORDS, HOT_WORDS, NEG_INF
+from topicbayes.operators.scoring import aggregate_scores, best_label_columns, salted_lookup, token_occurrences
 from topicbayes.session import reliable
 
 
@@ -28,7 +28,8 @@ def _fold(id_col: str, folds: int):
 
 
 def cross_validate(tokens: DataFrame, doc_classes: DataFrame, documents: DataFrame, classes: Sequence[str],
-                   stage2: Sequence[str], folds: int = 5, id_col: str = "article_id") -> DataFrame:
+                   stage2: Sequence[str], folds: int = 5, id_col: str = "article_id",
+                   broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
     """Per fold: documents scored (those with a class), correct predictions, accuracy."""
     spark = tokens.sparkSession
     k_range = range(folds)
@@ -81,12 +82,14 @@ def cross_validate(tokens: DataFrame, doc_classes: DataFrame, documents: DataFra
           .alias(f"l_{k}_{i}") for k in k_range for i in c_range],
     )
     vocab_size = counts.count()
-    lookup = F.broadcast(table) if vocab_size <= BROADCAST_WORDS else table
+    hot: list[str] = []
+    if vocab_size > broadcast_words:
+        hot = [r["word"] for r in counts.orderBy(total_occ.desc(), "word").select("word").limit(HOT_WORDS).collect()]
 
     scored_docs = docs.where(F.size("classes") > 0)
     occ = token_occurrences(scored_docs.select(id_col, "tokens"), id_col)
     occ = occ.join(scored_docs.select(id_col, "fold", "classes"), id_col)
-    joined = occ.join(lookup, "word", "left")
+    joined = salted_lookup(occ, table, vocab_size, hot, id_col, broadcast_words)
     likelihoods = [
         F.element_at(F.array(*[F.col(f"l_{k}_{i}") for k in k_range]), F.col("fold") + 1) for i in c_range
     ]

@@ -37,24 +37,35 @@ def token_occurrences(tokens: DataFrame, id_col: str) -> DataFrame:
     return exploded.groupBy(id_col, "word").agg(F.count("word").alias("n"))
 
 
-def lookup_join(occurrences: DataFrame, model: Model, id_col: str,
-                broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
-    """Left join of (id, word, ...) rows to the model's likelihood columns by exact word."""
-    lookup = model.table.select("word", *likelihood_columns(model.classes))
-    if model.vocab_size <= broadcast_words:
+def salted_lookup(occurrences: DataFrame, lookup: DataFrame, vocab_size: int, hot_words, id_col: str,
+                  broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
+    """Left join of (id, word, ...) rows to a one-row-per-word ``lookup`` table.
+
+    The lookup is broadcast when its counted size is within
+    ``broadcast_words``.  Otherwise the join shuffles on (word, salt): each
+    hot word's occurrences are spread over ``SALT_BUCKETS`` salts by document
+    id, and its lookup row is copied once per salt; other words keep salt 0.
+    """
+    if vocab_size <= broadcast_words:
         return occurrences.join(F.broadcast(lookup), "word", "left")
-    hot = list(model.hot_words)
+    hot = list(hot_words)
+    if not hot:
+        return occurrences.join(lookup, "word", "left")
+    is_hot = F.col("word").isin(hot)
     salt = F.pmod(F.xxhash64(F.col(id_col)), F.lit(SALT_BUCKETS)).cast("int")
-    left = occurrences.withColumn(
-        "_salt", F.when(F.col("word").isin(hot), salt).otherwise(F.lit(0)) if hot else F.lit(0)
-    )
-    replicas = F.when(F.col("word").isin(hot), F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))).otherwise(
-        F.array(F.lit(0))
-    ) if hot else F.array(F.lit(0))
+    left = occurrences.withColumn("_salt", F.when(is_hot, salt).otherwise(F.lit(0)))
+    replicas = F.when(is_hot, F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))).otherwise(F.array(F.lit(0)))
     right = lookup.withColumn("_salt", F.explode(replicas))
     return left.join(right, ["word", "_salt"], "left").drop("_salt")
 
 
+def lookup_join(occurrences: DataFrame, model: Model, id_col: str,
+                broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
+    """Left join of (id, word, ...) rows to the model's likelihood columns by exact word."""
+    lookup = model.table.select("word", *likelihood_columns(model.classes))
+    return salted_lookup(occurrences, lookup, model.vocab_size, model.hot_words, id_col, broadcast_words)
+
+
 def lookup_tokens(tokens: DataFrame, model: Model, id_col: str = "article_id",
                   broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
     """One row per token occurrence: id, 1-based pos, token, known."""
