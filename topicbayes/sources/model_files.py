@@ -161,13 +161,9 @@ def load_model(likelihood_lines_df: DataFrame, prior_lines_df: DataFrame, classe
 
 
 def read_line_files(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a written text folder as (shard, line_no, line), numbered per file."""
-    from pyspark.sql import Window
+    """Lines of a written text folder as (shard, line_no, line), numbered within each file."""
+    from topicbayes.sources.line_files import number_text_lines
 
-    raw = spark.read.text(path).select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("shard"),
-        F.monotonically_increasing_id().alias("_order"),
-        F.col("value").alias("line"),
+    return number_text_lines(spark, path).select(
+        F.element_at(F.split("file", "/"), -1).alias("shard"), "line_no", F.col("text").alias("line")
     )
-    w = Window.partitionBy("shard").orderBy("_order")
-    return raw.select("shard", F.row_number().over(w).cast("long").alias("line_no"), "line")
