@@ -20,6 +20,17 @@ def test_keyed_table_skips_replayed_batches(spark, scratch):
     assert sorted(table.current(["k", "rev", "v"]).collect()) == [(1, 1, "c"), (2, 0, "b")]
 
 
+def test_keyed_table_ignores_an_uncommitted_batch(spark, scratch):
+    table = KeyedTable(spark, os.path.join(scratch, "t"), ["k"], ["rev"])
+    table.merge(spark.createDataFrame([(1, 0, "a")], "k long, rev int, v string"), 0)
+    # A batch whose write finished but whose commit never happened, as after a crash.
+    spark.createDataFrame([(1, 9, "partial")], "k long, rev int, v string").write.parquet(
+        os.path.join(scratch, "t", "data", "merge_batch=1"))
+    assert table.current(["k", "rev", "v"]).collect() == [(1, 0, "a")]
+    assert table.merge(spark.createDataFrame([(1, 2, "retried")], "k long, rev int, v string"), 1)
+    assert table.current(["k", "rev", "v"]).collect() == [(1, 2, "retried")]
+
+
 def test_stream_restart_gives_the_same_result(spark, sf001, scratch):
     corpus = NewsCorpus(spark, sf001)
     model = corpus.train("token")

@@ -1,11 +1,13 @@
 """Keyed tables that are merged into batch by batch.
 
-A merge appends the batch's rows as one partition of a change log, named by
-the batch key; a batch whose partition is already committed is skipped, so
-replaying a batch (after a restart, say) changes nothing.  The current table
-is read by keeping, per key, the row that ranks highest: the newest revision
-for predictions, the latest batch for running totals.  Merging costs the size
-of the batch, not of the table.
+A merge writes the batch's rows into a folder of their own, named by the
+batch key, and then records the key in a commit log.  A batch whose key is
+in the log is skipped, so replaying a batch (after a restart, say) changes
+nothing; a batch that failed before its commit is rewritten from scratch on
+the next attempt, and readers never see it.  The current table keeps, per
+key, the committed row that ranks highest: the newest revision for
+predictions, the latest batch for running totals.  A merge costs the size of
+the batch, not of the table.
 """
 
 from __future__ import annotations
@@ -26,42 +28,66 @@ class KeyedTable:
         self.keys = list(keys)
         self.rank = list(rank)
 
-    def _log(self) -> DataFrame | None:
+    @property
+    def _data(self) -> str:
+        return f"{self.path}/data"
+
+    @property
+    def _commits(self) -> str:
+        return f"{self.path}/commits"
+
+    def _commit_log(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.path)
+            return self.spark.read.parquet(self._commits)
         except AnalysisException:
             return None
 
     def committed_batches(self) -> set[str]:
-        log = self._log()
-        if log is None:
-            return set()
-        return {r[0] for r in log.select(F.col(BATCH_COLUMN).cast("string")).distinct().collect()}
+        log = self._commit_log()
+        return set() if log is None else {r[0] for r in log.select(BATCH_COLUMN).distinct().collect()}
+
+    def _commit(self, batch_keys: Sequence[str]) -> None:
+        rows = [(k,) for k in batch_keys]
+        if rows:
+            self.spark.createDataFrame(rows, f"{BATCH_COLUMN} string").coalesce(1).write.mode("append").parquet(
+                self._commits
+            )
 
     def merge(self, rows: DataFrame, batch_key: str | int) -> bool:
         """Merge one batch; returns False when the batch was merged before."""
         key = str(batch_key)
         if key in self.committed_batches():
             return False
-        rows.withColumn(BATCH_COLUMN, F.lit(key)).write.mode("append").partitionBy(BATCH_COLUMN).parquet(self.path)
+        rows.write.mode("overwrite").parquet(f"{self._data}/{BATCH_COLUMN}={key}")
+        self._commit([key])
         return True
 
     def merge_batches(self, rows: DataFrame, batch: Column) -> list[str]:
-        """Merge many batches in one write, each under its own key; committed ones are skipped."""
+        """Merge many batches in one write, each under its own key; committed ones are skipped.
+
+        Only the partitions of the batches written are replaced, so a batch
+        left half-written by an earlier failure is rewritten whole.
+        """
         done = self.committed_batches()
         tagged = rows.withColumn(BATCH_COLUMN, batch.cast("string"))
         if done:
             tagged = tagged.where(~F.col(BATCH_COLUMN).isin(sorted(done)))
-        tagged.write.mode("append").partitionBy(BATCH_COLUMN).parquet(self.path)
-        return sorted(self.committed_batches() - done)
+        (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BATCH_COLUMN).parquet(self._data))
+        written = sorted({r[0] for r in self.spark.read.parquet(self._data).select(BATCH_COLUMN).distinct()
+                          .collect()} - done)
+        self._commit(written)
+        return written
 
     def current(self, columns: Sequence[str]) -> DataFrame:
-        """One row per key: the highest-ranking merged row."""
-        log = self._log()
+        """One row per key: the highest-ranking committed row."""
+        log = self._commit_log()
         if log is None:
             raise ValueError(f"nothing has been merged into {self.path}")
+        data = self.spark.read.parquet(self._data).withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("string"))
+        committed = data.join(F.broadcast(log.select(BATCH_COLUMN).distinct()), BATCH_COLUMN, "left_semi")
         values = [c for c in columns if c not in self.keys]
-        ranked = log.groupBy(*self.keys).agg(
+        ranked = committed.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.struct(*self.rank)).alias("_row")
         )
         return ranked.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values]).select(*columns)
