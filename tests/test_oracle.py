@@ -1,6 +1,5 @@
 """Jobs compared with their DuckDB reference SQL over whole tables."""
 
-import math
 import os
 
 import duckdb

@@ -1,7 +1,6 @@
 """Approximate jobs stay within their stated bounds of the exact answers."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from topicbayes.operators.sketches import frequent_terms
 from topicbayes.plans import model_jobs

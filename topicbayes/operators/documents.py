@@ -102,15 +102,6 @@ def _running_partitions():
     return Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def latest_revisions(incoming: DataFrame) -> DataFrame:
-    """One row per incoming article: the row with its highest revision (NULL body is empty)."""
-    latest = incoming.groupBy("article_id").agg(
-        F.max_by(F.struct("revision", "feed_id", "published_at", "received_at", as_text("body").alias("body")),
-                 "revision").alias("r")
-    )
-    return latest.select("article_id", "r.revision", "r.feed_id", "r.published_at", "r.received_at", "r.body")
-
-
 def latest_revision_tokens(incoming: DataFrame, stage1: Sequence[str]) -> DataFrame:
     """(article_id, revision, tokens) of each incoming article's highest revision.
 

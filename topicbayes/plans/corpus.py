@@ -10,7 +10,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from topicbayes.classes import TOPIC_CLASSES
 from topicbayes.operators import documents as docs_ops
@@ -89,10 +88,3 @@ class NewsCorpus:
     def save_predictions(self, predictions: DataFrame, name: str = "predictions") -> DataFrame:
         return model_files.write_predictions(predictions, fresh_path(self.spark, name), "article_id")
 
-
-def only_ids(df: DataFrame, ids: DataFrame, id_col: str = "article_id") -> DataFrame:
-    return df.join(ids.select(id_col), id_col, "left_semi")
-
-
-def with_flag(df: DataFrame, name: str, value) -> DataFrame:
-    return df.withColumn(name, F.lit(value))

@@ -8,7 +8,6 @@ error, because a machine-local folder would not survive an executor loss.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -52,11 +51,3 @@ def reliable(df: DataFrame, name: str = "stage") -> DataFrame:
     df.write.parquet(path)
     return spark.read.parquet(path)
 
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local paths can be listed from Python."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)

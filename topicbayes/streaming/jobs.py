@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicbayes.functions.text import clean_text, drop_stopword_tokens, tokenize
-from topicbayes.operators.counts import count_columns
 from topicbayes.operators.model import Model
 from topicbayes.operators.scoring import best_labels, score_documents
 from topicbayes.sources.tables import stream_table
