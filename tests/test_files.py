@@ -82,3 +82,39 @@ def test_numbering_does_not_depend_on_partitioning(spark):
         expected = {a: i + 1 for i, (k, a) in enumerate(sorted((r["key"], r["article_id"]) for r in rows.collect()))}
         got = {r["article_id"]: r["doc_no"] for r in numbered.collect()}
         assert got == expected
+
+
+def _plain_validation(rows):
+    """Reasons per (shard, line_no) and the accepted word values, by the stated line rules."""
+    import re
+
+    number = re.compile(r"^[ \t\n\x0b\x0c\r]*(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|-Infinity)[ \t\n\x0b\x0c\r]*$")
+    reasons, accepted = {}, {}
+    for r in sorted(rows, key=lambda r: (r["shard"], r["line_no"])):
+        fields = r["line"].split(",")
+        key = (r["shard"], r["line_no"])
+        if len(fields) != 5:
+            reasons[key] = "field_count"
+        elif not all(number.match(f) for f in fields[1:]):
+            reasons[key] = "bad_number"
+        elif fields[0] in accepted:
+            reasons[key] = "repeated_word"
+        else:
+            accepted[fields[0]] = [float(f.strip(" \t\n\x0b\x0c\r")) for f in fields[1:]]
+    return reasons, accepted
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stored_model_lines_match_plain_validation(spark, data_dir, folder):
+    from topicbayes.plans import scoring_jobs
+
+    tables = os.path.join(data_dir, folder)
+    rows = spark.read.parquet(os.path.join(tables, "model_lines.parquet")).collect()
+    reasons, accepted = _plain_validation(rows)
+    got = {(r["shard"], r["line_no"]): r["reason"] for r in scoring_jobs.quarantine_model_lines(spark, tables).collect()}
+    assert got == reasons
+    long = scoring_jobs.read_likelihoods(spark, tables).collect()
+    values = {}
+    for r in long:
+        values.setdefault(r["word"], {})[r["label"]] = r["log_likelihood"]
+    assert {w: [v[c] for c in CLASSES] for w, v in values.items()} == accepted
