@@ -9,6 +9,7 @@ from topicbayes.operators import documents as docs_ops
 from topicbayes.operators import labels as label_ops
 from topicbayes.plans.corpus import NewsCorpus
 from topicbayes.session import fresh_path
+from topicbayes.streaming.keyed_table import KeyedTable
 
 
 def read_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -16,15 +17,24 @@ def read_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def apply_label_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current label table: the latest delivery per position, upserted by position.
+    """The current label table: deliveries upserted by position, the latest delivery winning.
 
-    The current table is written to the work folder; deliveries merged into
-    it again, or in another order, leave it unchanged.
+    Deliveries are merged in batches by delivery date into a table keyed by
+    (batch_id, line_no) and ranked by ``delivered_at``.  Replaying a batch is
+    skipped, and since the rank decides, the arrival order of deliveries does
+    not matter.
     """
     corpus = NewsCorpus(spark, tables_dir)
-    path = fresh_path(spark, "current-labels")
-    label_ops.current_label_lines(corpus.topic_lines).write.parquet(path)
-    return spark.read.parquet(path)
+    table = KeyedTable(spark, fresh_path(spark, "current-labels"), ["batch_id", "line_no"], ["delivered_at"])
+    deliveries = corpus.topic_lines.dropDuplicates(["batch_id", "line_no", "delivered_at"])
+    table.merge_batches(deliveries, F.date_format("delivered_at", "yyyy-MM-dd"))
+    current = table.current(["batch_id", "line_no", "codes", "delivered_at"])
+    versions = table.committed_rows().groupBy("batch_id", "line_no").agg(
+        F.count_distinct("delivered_at").alias("versions")
+    )
+    return current.join(versions, ["batch_id", "line_no"]).select(
+        "batch_id", "line_no", "codes", "delivered_at", "versions"
+    )
 
 
 def parse_labels(spark: SparkSession, tables_dir: str) -> DataFrame:

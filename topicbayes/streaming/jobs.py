@@ -62,13 +62,16 @@ def run_classification_stream(spark: SparkSession, source: str, model: Model, st
                               max_files_per_trigger: int | None = None) -> None:
     """Consume everything available from ``source`` and upsert predictions into ``table``.
 
-    With ``max_lateness_hours`` a row counts only if it arrived within that
-    many hours of publication, and a watermark on ``published_at`` bounds the
-    deduplication state.
+    Repeated (article, revision) deliveries are dropped by the stream's
+    deduplication state.  With ``max_lateness_hours`` a row counts only if it
+    arrived within that many hours of publication, and a watermark on
+    ``published_at`` bounds that state.
     """
     stream = stream_table(spark, source, "incoming_articles", max_files_per_trigger)
     if max_lateness_hours is None:
-        deduplicated = stream
+        # Without a lateness bound every (article, revision) seen is remembered.
+        use_disk_state(spark)
+        deduplicated = stream.dropDuplicates(["article_id", "revision"])
     else:
         limit = F.expr(f"INTERVAL {int(max_lateness_hours * 3600)} SECONDS")
         on_time = stream.where(F.col("received_at") <= F.col("published_at") + limit)

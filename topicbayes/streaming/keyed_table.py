@@ -79,13 +79,17 @@ class KeyedTable:
         self._commit(written)
         return written
 
-    def current(self, columns: Sequence[str]) -> DataFrame:
-        """One row per key: the highest-ranking committed row."""
+    def committed_rows(self) -> DataFrame:
+        """Every row of every committed batch, with its batch key."""
         log = self._commit_log()
         if log is None:
             raise ValueError(f"nothing has been merged into {self.path}")
         data = self.spark.read.parquet(self._data).withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("string"))
-        committed = data.join(F.broadcast(log.select(BATCH_COLUMN).distinct()), BATCH_COLUMN, "left_semi")
+        return data.join(F.broadcast(log.select(BATCH_COLUMN).distinct()), BATCH_COLUMN, "left_semi")
+
+    def current(self, columns: Sequence[str]) -> DataFrame:
+        """One row per key: the highest-ranking committed row."""
+        committed = self.committed_rows()
         values = [c for c in columns if c not in self.keys]
         ranked = committed.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.struct(*self.rank)).alias("_row")
