@@ -57,6 +57,7 @@ def cross_validate(tokens: DataFrame, doc_classes: DataFrame, documents: DataFra
                    for k in k_range for i in c_range}
     in_vocab = {k: (total_occ - F.col(f"o_{k}")) > 0 for k in k_range}
     stats = counts.agg(
+        F.count(F.lit(1)).alias("words"),
         *[F.sum(F.when(in_vocab[k], 1).otherwise(0)).alias(f"v_{k}") for k in k_range],
         *[F.sum(train_count[(k, i)]).alias(f"t_{k}_{i}") for k in k_range for i in c_range],
     ).collect()[0]
@@ -81,7 +82,7 @@ def cross_validate(tokens: DataFrame, doc_classes: DataFrame, documents: DataFra
                                     / F.lit(float((stats[f"t_{k}_{i}"] or 0) + (stats[f"v_{k}"] or 0)))))
           .alias(f"l_{k}_{i}") for k in k_range for i in c_range],
     )
-    vocab_size = counts.count()
+    vocab_size = int(stats["words"])
     hot: list[str] = []
     if vocab_size > broadcast_words:
         hot = [r["word"] for r in counts.orderBy(total_occ.desc(), "word").select("word").limit(HOT_WORDS).collect()]
