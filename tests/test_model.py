@@ -55,8 +55,7 @@ def _small_model(spark, rows=SMALL, match="token"):
         [(i, c.strip()) for i, _, line in rows for c in line.split(",")], "doc_id long, label string"
     ).where(F.col("label").isin(list(CLASSES)))
     tokens = document_tokens(docs, (), "doc_id", "text")
-    return train(tokens, membership_array(members, "doc_id"), CLASSES, STAGE2, id_col="doc_id", match=match,
-                 documents=docs.select("doc_id"))
+    return train(tokens, membership_array(members, "doc_id"), CLASSES, STAGE2, id_col="doc_id", match=match)
 
 
 @pytest.mark.parametrize("match", ["token", "substring"])

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from topicbayes.functions.text import drop_stopword_tokens
@@ -35,6 +35,39 @@ def with_classes(tokens: DataFrame, doc_classes: DataFrame, id_col: str) -> Data
     return tokens.join(doc_classes.select(id_col, "classes"), id_col, "left")
 
 
+def observe_documents(docs: DataFrame, observation: Observation | None, n_classes: int) -> DataFrame:
+    """Count documents and class memberships as rows pass, one row per document.
+
+    The counts arrive with whatever job runs the plan, so N and N(c) cost no
+    pass of their own.
+    """
+    if observation is None:
+        return docs
+    return docs.observe(
+        observation, F.count(F.lit(1)).alias("n"), *[F.sum(f"f_{i}").alias(f"c_{i}") for i in range(n_classes)]
+    )
+
+
+def observed_metrics(observation: Observation) -> dict:
+    """The metrics of a finished observation; empty when no row passed through it.
+
+    A plan over empty input runs no task that reports metrics, and the
+    observation then holds an empty row that cannot be converted.
+    """
+    from py4j.protocol import Py4JJavaError
+
+    try:
+        return dict(observation.get)
+    except Py4JJavaError:
+        return {}
+
+
+def observed_statistics(observation: Observation, n_classes: int) -> tuple[int, list[int]]:
+    """N and N(c) from an observation filled by ``observe_documents``."""
+    metrics = observed_metrics(observation)
+    return int(metrics.get("n") or 0), [int(metrics.get(f"c_{i}") or 0) for i in range(n_classes)]
+
+
 def vocabulary(tokens: DataFrame, stage2: Sequence[str]) -> DataFrame:
     """V: the distinct non-stage-2 tokens of all documents."""
     return (
@@ -44,15 +77,17 @@ def vocabulary(tokens: DataFrame, stage2: Sequence[str]) -> DataFrame:
 
 
 def word_class_counts(tokens: DataFrame, doc_classes: DataFrame, classes: Sequence[str],
-                      stage2: Sequence[str], id_col: str = "article_id") -> DataFrame:
+                      stage2: Sequence[str], id_col: str = "article_id",
+                      documents: Observation | None = None) -> DataFrame:
     """One row per word of V with ``n_i`` = occurrences in documents carrying class i.
 
     Every word of V appears, with zeros for words seen only in unlabelled
-    documents.
+    documents.  ``documents``, when given, observes N and N(c) on the way.
     """
     docs = with_classes(tokens, doc_classes, id_col).select(
         drop_stopword_tokens(F.col("tokens"), stage2).alias("tokens"), *_class_flags(classes)
     )
+    docs = observe_documents(docs, documents, len(classes))
     flags = [f"f_{i}" for i in range(len(classes))]
     exploded = docs.select(F.explode("tokens").alias("word"), *flags)
     return exploded.groupBy("word").agg(*[F.sum(f).alias(n) for f, n in zip(flags, count_columns(classes))])
@@ -80,13 +115,14 @@ def class_term_counts_long(counts: DataFrame, classes: Sequence[str]) -> DataFra
 
 
 def token_class_counts(tokens: DataFrame, doc_classes: DataFrame, classes: Sequence[str],
-                       id_col: str = "article_id") -> DataFrame:
+                       id_col: str = "article_id", documents: Observation | None = None) -> DataFrame:
     """m(t,c): occurrences of each token (stage-2 words included) in documents of class c.
 
     Every token of every document appears, with zeros for tokens seen only in
     unlabelled documents, so the same table also yields the vocabulary.
     """
     docs = with_classes(tokens, doc_classes, id_col).select("tokens", *_class_flags(classes))
+    docs = observe_documents(docs, documents, len(classes))
     flags = [f"f_{i}" for i in range(len(classes))]
     exploded = docs.select(F.explode("tokens").alias("token"), *flags)
     return exploded.groupBy("token").agg(*[F.sum(f).alias(n) for f, n in zip(flags, count_columns(classes))])
@@ -140,7 +176,8 @@ def match_substrings(tokens: DataFrame, vocab: DataFrame, max_length: int = MAX_
 
 def substring_word_class_counts(tokens: DataFrame, doc_classes: DataFrame, classes: Sequence[str],
                                 stage2: Sequence[str], id_col: str = "article_id",
-                                broadcast_words: int = 2_000_000) -> DataFrame:
+                                broadcast_words: int = 2_000_000,
+                                documents: Observation | None = None) -> DataFrame:
     """n(w,c) with substring counting: a token adds to every word of V it contains.
 
     A token occurrence counts at most once per word.  Every word of V appears,
@@ -151,7 +188,7 @@ def substring_word_class_counts(tokens: DataFrame, doc_classes: DataFrame, class
     """
     from topicbayes.session import reliable
 
-    per_token = reliable(token_class_counts(tokens, doc_classes, classes, id_col), "token-counts")
+    per_token = reliable(token_class_counts(tokens, doc_classes, classes, id_col, documents), "token-counts")
     vocab = per_token.select(F.col("token").alias("word")).where(
         ~F.col("word").isin(list(stage2)) if stage2 else F.lit(True)
     )

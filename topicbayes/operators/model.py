@@ -18,11 +18,11 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from topicbayes.operators.counts import count_columns
-from topicbayes.session import reliable
+from topicbayes.operators.counts import count_columns, observed_metrics, observed_statistics
+from topicbayes.session import fresh_path
 
 NEG_INF = float("-inf")
 # Models with at most this many words are broadcast to score documents;
@@ -110,24 +110,33 @@ def _likelihood(count: Column, total: int, vocab_size: int) -> Column:
     return F.ln((count + F.lit(1)).cast("double") / F.lit(float(total + vocab_size)))
 
 
-def model_from_counts(counts: DataFrame, classes: Sequence[str], n_docs: int,
-                      class_docs: Sequence[int], hot_words: int = HOT_WORDS) -> TrainedModel:
+def model_from_counts(counts: DataFrame, classes: Sequence[str], n_docs: int | None = None,
+                      class_docs: Sequence[int] | None = None, hot_words: int = HOT_WORDS,
+                      documents: Observation | None = None) -> TrainedModel:
     """Derive likelihoods and priors from a wide count table (word, n_0, n_1, ...).
 
-    The count table is written to the checkpoint folder first: the scalar
-    statistics, the likelihoods and any later scoring all read it, and the
-    written copy survives the loss of an executor.
+    The count table is written to the shared folder first: the likelihoods
+    and any later scoring read it, and the written copy survives the loss of
+    an executor.  |V| and T(c) are observed while it is written.  N and N(c)
+    are given, or read from ``documents``, an observation filled by the same
+    job.
     """
-    if n_docs <= 0:
-        raise ValueError("cannot train a model: there are no training documents")
     classes = tuple(classes)
     columns = count_columns(classes)
-    counts = reliable(counts.select("word", *[F.col(n).cast("long").alias(n) for n in columns]))
-    stats = counts.agg(
-        F.count(F.lit(1)).alias("v"), *[F.sum(n).alias(n) for n in columns]
-    ).collect()[0]
-    vocab_size = int(stats["v"])
-    totals = tuple(int(stats[n] or 0) for n in columns)
+    table_stats = Observation("count_table")
+    observed = counts.select("word", *[F.col(n).cast("long").alias(n) for n in columns]).observe(
+        table_stats, F.count(F.lit(1)).alias("v"), *[F.sum(n).alias(n) for n in columns]
+    )
+    path = fresh_path(counts.sparkSession, "counts")
+    observed.write.parquet(path)
+    if documents is not None:
+        n_docs, class_docs = observed_statistics(documents, len(classes))
+    if n_docs is None or n_docs <= 0:
+        raise ValueError("cannot train a model: there are no training documents")
+    counts = counts.sparkSession.read.parquet(path)
+    stats = observed_metrics(table_stats)
+    vocab_size = int(stats.get("v") or 0)
+    totals = tuple(int(stats.get(n) or 0) for n in columns)
     priors = tuple(log_prior(int(d), n_docs) for d in class_docs)
     table = counts.select(
         "word",

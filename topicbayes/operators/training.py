@@ -10,35 +10,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from topicbayes.operators.counts import document_statistics, substring_word_class_counts, word_class_counts
+from topicbayes.operators.counts import substring_word_class_counts, word_class_counts
 from topicbayes.operators.model import TrainedModel, model_from_counts
 
 MATCH_MODES = ("token", "substring")
 
 
 def train(tokens: DataFrame, doc_classes: DataFrame, classes: Sequence[str], stage2: Sequence[str],
-          id_col: str = "article_id", match: str = "token", documents: DataFrame | None = None) -> TrainedModel:
+          id_col: str = "article_id", match: str = "token") -> TrainedModel:
     """Train from (id, tokens) and (id, classes) tables.
 
-    ``tokens`` holds every training document once, labelled or not;
-    ``doc_classes`` the class array of each labelled one.  ``documents``, when
-    given, is the light table of training ids used to count N; it defaults
-    to the ids of ``tokens``.
+    ``tokens`` holds every training document once, labelled or not, and so
+    defines N; ``doc_classes`` the class array of each labelled one.  N and
+    N(c) are observed by the counting job itself.
     """
     if match not in MATCH_MODES:
         raise ValueError(f"match must be one of {MATCH_MODES}")
-    ids = (documents if documents is not None else tokens).select(id_col)
-    n_docs, class_docs = document_statistics(ids, doc_classes, classes, id_col)
-    if n_docs == 0:
-        raise ValueError("cannot train a model: there are no training documents")
+    documents = Observation("training_documents")
     if match == "token":
-        counts = word_class_counts(tokens, doc_classes, classes, stage2, id_col)
+        counts = word_class_counts(tokens, doc_classes, classes, stage2, id_col, documents)
     else:
-        counts = substring_word_class_counts(tokens, doc_classes, classes, stage2, id_col)
-    return model_from_counts(counts, classes, n_docs, class_docs)
+        counts = substring_word_class_counts(tokens, doc_classes, classes, stage2, id_col, documents=documents)
+    return model_from_counts(counts, classes, documents=documents)
 
 
 def membership_array(memberships: DataFrame, id_col: str, label_col: str = "label") -> DataFrame:

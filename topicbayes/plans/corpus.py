@@ -66,7 +66,7 @@ class NewsCorpus:
     def train(self, match: str = "token", articles: DataFrame | None = None) -> TrainedModel:
         return train(
             self.tokens(articles), self.doc_classes(articles), self.classes, self.stop_words.stage2,
-            id_col="article_id", match=match, documents=self.positions(articles),
+            id_col="article_id", match=match,
         )
 
     def incoming_tokens(self) -> DataFrame:

@@ -31,7 +31,6 @@ def train_and_label(training: DataFrame, memberships: DataFrame, held_out: DataF
     doc_classes = membership_array(
         memberships.where(F.col("label").isin(list(classes))), id_col
     )
-    model = train(train_tokens, doc_classes, classes, stage2, id_col=id_col, match=match,
-                  documents=training.select(id_col))
+    model = train(train_tokens, doc_classes, classes, stage2, id_col=id_col, match=match)
     test_tokens = document_tokens(held_out, stage1, id_col, text_col)
     return best_labels(score_documents(test_tokens, model, id_col), classes, id_col).select(id_col, "label")

@@ -40,8 +40,7 @@ def train_line_files(spark: SparkSession, documents_path: str, labels_path: str,
         F.array_distinct(F.filter(F.transform("labels", trim_code), lambda c: c.isin(list(classes)))).alias("classes"),
     ).join(docs.select("doc_id"), "doc_id", "left_semi")
     tokens = document_tokens(docs, stop_words.stage1, "doc_id", "text")
-    model = train(tokens, doc_classes, classes, stop_words.stage2, id_col="doc_id", match=match,
-                  documents=docs.select("doc_id"))
+    model = train(tokens, doc_classes, classes, stop_words.stage2, id_col="doc_id", match=match)
     model_files.write_likelihoods(model, f"{output_dir.rstrip('/')}/likelihoods")
     model_files.write_priors(spark, model.log_priors, f"{output_dir.rstrip('/')}/priors")
     return model
