@@ -107,9 +107,8 @@ def quarantine_model_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def classify_with_model_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classify incoming articles with stored likelihood and prior lines."""
     corpus = NewsCorpus(spark, tables_dir)
-    lines = corpus.table("model_lines")
-    model_files.quarantine_likelihood_lines(lines).write.parquet(fresh_path(spark, "model-quarantine"))
-    model = model_files.load_model(lines, corpus.table("prior_lines"), corpus.classes)
+    model = model_files.load_model(corpus.table("model_lines"), corpus.table("prior_lines"), corpus.classes,
+                                   quarantine_path=fresh_path(spark, "model-quarantine"))
     predictions = reliable(corpus.predictions(model))
     corpus.save_predictions(predictions)
     return predictions.select("article_id", "label")

@@ -150,12 +150,34 @@ def read_priors(lines: DataFrame, classes: Sequence[str]) -> tuple[float, ...]:
     return tuple(parse_number(v) for v in values)
 
 
-def load_model(likelihood_lines_df: DataFrame, prior_lines_df: DataFrame, classes: Sequence[str]) -> Model:
-    """A scoring model from stored likelihood and prior lines."""
-    from topicbayes.session import reliable
+def load_model(likelihood_lines_df: DataFrame, prior_lines_df: DataFrame, classes: Sequence[str],
+               quarantine_path: str | None = None) -> Model:
+    """A scoring model from stored likelihood and prior lines.
 
-    table = reliable(read_likelihoods(likelihood_lines_df, classes))
-    vocab_size = table.count()
+    The lines are validated once into a table in the shared folder.  The
+    rejected ones are written to ``quarantine_path`` when given, and the
+    accepted words are counted while the table is written.
+    """
+    from pyspark.sql import Observation
+
+    from topicbayes.operators.counts import observed_metrics
+    from topicbayes.session import fresh_path
+
+    spark = likelihood_lines_df.sparkSession
+    checked = validate_likelihood_lines(likelihood_lines_df, len(classes))
+    accepted = Observation("accepted_words")
+    path = fresh_path(spark, "validated-lines")
+    checked.observe(accepted, F.sum(F.when(F.col("reason").isNull(), 1).otherwise(0)).alias("words")) \
+        .write.parquet(path)
+    validated = spark.read.parquet(path)
+    if quarantine_path is not None:
+        validated.where(F.col("reason").isNotNull()).select("shard", "line_no", "line", "reason") \
+            .write.mode("errorifexists").parquet(quarantine_path)
+    table = validated.where(F.col("reason").isNull()).select(
+        F.get(F.col("fields"), 0).alias("word"),
+        *[_parse_number(F.get(F.col("fields"), i + 1)).alias(l) for i, l in enumerate(likelihood_columns(classes))],
+    )
+    vocab_size = int(observed_metrics(accepted).get("words") or 0)
     return Model(classes=tuple(classes), table=table, log_priors=read_priors(prior_lines_df, classes),
                  vocab_size=vocab_size)
 
