@@ -229,3 +229,27 @@ def test_cross_validation_salted_join_equals_broadcast(spark, sf001):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert salted == broadcast
+
+
+def test_unknown_tokens_never_change_a_label(spark):
+    model = _small_model(spark)
+    texts = [t for t, _, _ in SCORED]
+    # Made-up words that are not in the vocabulary.
+    padded = [f"{t} zyxw qqqq zyxw" for t in texts]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts + padded)], "doc_id long, text string")
+    labels = {r["doc_id"]: r["label"] for r in best_labels(
+        score_documents(document_tokens(docs, (), "doc_id", "text"), model, "doc_id"), CLASSES, "doc_id").collect()}
+    n = len(texts)
+    assert [labels[i] for i in range(n)] == [labels[i + n] for i in range(n)]
+
+
+def test_training_does_not_depend_on_partitioning(spark, sf001):
+    corpus = NewsCorpus(spark, sf001)
+    tokens = corpus.tokens()
+    results = []
+    for parts in (1, 5, 17):
+        model = train(tokens.repartition(parts), corpus.doc_classes().repartition(parts + 1), CLASSES,
+                      corpus.stop_words.stage2)
+        scores = score_documents(corpus.incoming_tokens().repartition(parts), model).collect()
+        results.append((sorted(model.rows().collect()), sorted(scores)))
+    assert results[0] == results[1] == results[2]
