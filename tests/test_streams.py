@@ -67,3 +67,19 @@ def test_count_state_skips_a_merged_update(spark, scratch):
     assert not state.merge("u2", counts, 3, [1, 2])
     assert state.statistics() == (6, [2, 4])
     assert sorted(state.counts().collect()) == [("x", 2, 4), ("y", 0, 2)]
+
+
+def test_model_refresh_uses_the_articles_before_the_cutoff(spark, sf001):
+    from pyspark.sql import functions as F
+
+    got = stream_jobs.stream_classify_with_model_refresh(spark, sf001).collect()
+    cutoffs = {r["model_cutoff"] for r in got}
+    # The whole table arrives as one micro-batch, so one model labels it.
+    assert len(cutoffs) == 1
+    cutoff = cutoffs.pop()
+    corpus = NewsCorpus(spark, sf001)
+    newest = corpus.incoming.agg(F.max("received_at")).collect()[0][0]
+    assert cutoff <= newest
+    model = corpus.train("token", articles=corpus.articles.where(F.col("ingested_at") < F.lit(cutoff)))
+    expected = {r["article_id"]: r["label"] for r in corpus.predictions(model).collect()}
+    assert {r["article_id"]: r["label"] for r in got} == expected
