@@ -9,7 +9,7 @@ from topicbayes.operators.count_state import CountState
 from topicbayes.operators.counts import document_statistics, word_class_counts
 from topicbayes.operators.model import model_from_counts
 from topicbayes.plans.corpus import NewsCorpus
-from topicbayes.session import fresh_path
+from topicbayes.session import fresh_path, reliable
 from topicbayes.sources.tables import stream_table, table_path
 from topicbayes.streaming import jobs as stream_ops
 
@@ -45,8 +45,11 @@ def stream_class_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class term counts maintained from the articles stream."""
     corpus = NewsCorpus(spark, tables_dir)
     table = stream_ops.counts_table(spark, fresh_path(spark, "stream-counts"))
+    # The current label lines are joined to every micro-batch: written once,
+    # they are not recomputed from all deliveries each time.
+    current_lines = reliable(corpus.current_lines(), "current-labels")
     stream_ops.run_term_count_stream(
-        spark, table_path(tables_dir, "articles"), corpus.current_lines(), corpus.classes,
+        spark, table_path(tables_dir, "articles"), current_lines, corpus.classes,
         corpus.stop_words, table, fresh_path(spark, "stream-checkpoint"),
     )
     return table.current(["label", "word", "freq"]).where(F.col("freq") > 0)
