@@ -14,13 +14,22 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from topicbayes.functions.text import drop_stopword_tokens
 from topicbayes.operators.model import BROADCAST_WORDS, HOT_WORDS, NEG_INF
-from topicbayes.operators.scoring import aggregate_scores, best_label_columns, salted_lookup, token_occurrences
-from topicbayes.session import reliable
+from topicbayes.operators.scoring import aggregate_scores, best_label_columns, salted_lookup
+from topicbayes.operators.counts import observed_metrics
+from topicbayes.session import fresh_path
+
+
+def _write_observed(df: DataFrame, observation: Observation, metrics: list, name: str) -> DataFrame:
+    """Write ``df`` to the shared folder, observing ``metrics`` on the way, and read it back."""
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    df.observe(observation, *metrics).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _fold(id_col: str, folds: int):
@@ -35,12 +44,19 @@ def cross_validate(tokens: DataFrame, doc_classes: DataFrame, documents: DataFra
     k_range = range(folds)
     c_range = range(len(classes))
     members = F.coalesce(F.col("classes"), F.array().cast("array<string>"))
+    flags = [F.array_contains("classes", c).cast("long").alias(f"f_{i}") for i, c in enumerate(classes)]
     # Counting, fold statistics and scoring all read the tokenized corpus:
-    # written once, it is cleaned once.
-    docs = reliable(tokens.join(doc_classes.select(id_col, "classes"), id_col, "left").select(
+    # written once, it is cleaned once, and the per-fold document counts are
+    # observed while it is written.
+    docs = tokens.join(doc_classes.select(id_col, "classes"), id_col, "left").select(
         id_col, _fold(id_col, folds).alias("fold"), "tokens", members.alias("classes")
-    ), "fold-documents")
-    flags = [F.array_contains("classes", c).cast("long").alias(f"f_{i}") for i, c in enumerate(classes)]
+    )
+    doc_stats = Observation("fold_documents")
+    docs = _write_observed(docs, doc_stats, [
+        *[F.sum(F.when(F.col("fold") == k, 1).otherwise(0)).alias(f"n_{k}") for k in k_range],
+        *[F.sum(F.when((F.col("fold") == k) & F.array_contains("classes", c), 1).otherwise(0)).alias(f"c_{k}_{i}")
+          for k in k_range for i, c in enumerate(classes)],
+    ], "fold-documents")
     exploded = docs.select(
         F.explode(drop_stopword_tokens(F.col("tokens"), stage2)).alias("word"), "fold", *flags
     )
@@ -50,46 +66,46 @@ def cross_validate(tokens: DataFrame, doc_classes: DataFrame, documents: DataFra
         sums.append(F.sum(F.when(in_fold, 1).otherwise(0)).cast("long").alias(f"o_{k}"))
         sums += [F.sum(F.when(in_fold, F.col(f"f_{i}")).otherwise(0)).cast("long").alias(f"n_{k}_{i}")
                  for i in c_range]
-    counts = reliable(exploded.groupBy("word").agg(*sums))
+    counted = exploded.groupBy("word").agg(*sums)
 
     total_occ = sum(F.col(f"o_{k}") for k in k_range)
     train_count = {(k, i): sum(F.col(f"n_{j}_{i}") for j in k_range) - F.col(f"n_{k}_{i}")
                    for k in k_range for i in c_range}
     in_vocab = {k: (total_occ - F.col(f"o_{k}")) > 0 for k in k_range}
-    stats = counts.agg(
+    table_stats = Observation("fold_tables")
+    counts = _write_observed(counted, table_stats, [
         F.count(F.lit(1)).alias("words"),
         *[F.sum(F.when(in_vocab[k], 1).otherwise(0)).alias(f"v_{k}") for k in k_range],
         *[F.sum(train_count[(k, i)]).alias(f"t_{k}_{i}") for k in k_range for i in c_range],
-    ).collect()[0]
+    ], "fold-counts")
+    stats = observed_metrics(table_stats)
+    fold_docs = observed_metrics(doc_stats)
 
-    doc_stats = docs.select("fold", *flags).groupBy("fold").agg(
-        F.count(F.lit(1)).alias("n"), *[F.sum(f"f_{i}").alias(f"c_{i}") for i in c_range]
-    ).collect()
-    per_fold = {r["fold"]: r for r in doc_stats}
-    n_all = sum(r["n"] for r in doc_stats)
-    class_all = [sum(r[f"c_{i}"] for r in doc_stats) for i in c_range]
+    n_all = sum(int(fold_docs.get(f"n_{k}") or 0) for k in k_range)
+    class_all = [sum(int(fold_docs.get(f"c_{k}_{i}") or 0) for k in k_range) for i in c_range]
     priors = {}
     for k in k_range:
-        r = per_fold.get(k)
-        n_train = n_all - (r["n"] if r else 0)
+        n_train = n_all - int(fold_docs.get(f"n_{k}") or 0)
         for i in c_range:
-            c_train = class_all[i] - (r[f"c_{i}"] if r else 0)
+            c_train = class_all[i] - int(fold_docs.get(f"c_{k}_{i}") or 0)
             priors[(k, i)] = math.log(c_train / n_train) if c_train > 0 and n_train > 0 else NEG_INF
 
     table = counts.select(
         "word",
         *[F.when(in_vocab[k], F.ln((train_count[(k, i)] + 1).cast("double")
-                                    / F.lit(float((stats[f"t_{k}_{i}"] or 0) + (stats[f"v_{k}"] or 0)))))
+                                    / F.lit(float((stats.get(f"t_{k}_{i}") or 0) + (stats.get(f"v_{k}") or 0)))))
           .alias(f"l_{k}_{i}") for k in k_range for i in c_range],
     )
-    vocab_size = int(stats["words"])
+    vocab_size = int(stats.get("words") or 0)
     hot: list[str] = []
     if vocab_size > broadcast_words:
         hot = [r["word"] for r in counts.orderBy(total_occ.desc(), "word").select("word").limit(HOT_WORDS).collect()]
 
+    # Each scored document's fold and classes ride along with its token counts.
     scored_docs = docs.where(F.size("classes") > 0)
-    occ = token_occurrences(scored_docs.select(id_col, "tokens"), id_col)
-    occ = occ.join(scored_docs.select(id_col, "fold", "classes"), id_col)
+    occ = scored_docs.select(id_col, "fold", "classes", F.explode_outer("tokens").alias("word")).groupBy(
+        id_col, "fold", "classes", "word"
+    ).agg(F.count("word").alias("n"))
     joined = salted_lookup(occ, table, vocab_size, hot, id_col, broadcast_words)
     likelihoods = [
         F.element_at(F.array(*[F.col(f"l_{k}_{i}") for k in k_range]), F.col("fold") + 1) for i in c_range
@@ -97,8 +113,7 @@ def cross_validate(tokens: DataFrame, doc_classes: DataFrame, documents: DataFra
     prior_cols = [
         F.element_at(F.array(*[F.lit(priors[(k, i)]) for k in k_range]), F.col("fold") + 1) for i in c_range
     ]
-    scores = aggregate_scores(joined.withColumn("classes", F.col("classes")), [id_col, "fold", "classes"],
-                              likelihoods, prior_cols)
+    scores = aggregate_scores(joined, [id_col, "fold", "classes"], likelihoods, prior_cols)
     label, _, _ = best_label_columns(classes)
     judged = scores.select("fold", F.array_contains("classes", label).cast("long").alias("correct"))
     per_fold_result = judged.groupBy("fold").agg(F.count(F.lit(1)).alias("scored"), F.sum("correct").alias("correct"))
