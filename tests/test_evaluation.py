@@ -11,7 +11,7 @@ from topicbayes.plans import scoring_jobs, stream_jobs
 
 
 @pytest.fixture(scope="module")
-def reference(spark, sf001):
+def plain_results(spark, sf001):
     corpus, stop, docs, classes = _brute_force_corpus(spark, sf001)
     like, priors, _, vocab = bf.train(docs, classes, stop.stage2)
     vocab_set = set(vocab)
@@ -23,8 +23,8 @@ def reference(spark, sf001):
     return corpus, rows, label
 
 
-def test_hourly_volume_drops_late_rows(spark, sf001, reference):
-    _, rows, label = reference
+def test_hourly_volume_drops_late_rows(spark, sf001, plain_results):
+    _, rows, label = plain_results
     best = {}
     for r in rows:
         if r["received_at"] <= r["published_at"] + timedelta(hours=6):
@@ -37,8 +37,8 @@ def test_hourly_volume_drops_late_rows(spark, sf001, reference):
     assert got == dict(expected)
 
 
-def test_confusion_and_precision_recall(spark, sf001, reference):
-    corpus, rows, label = reference
+def test_confusion_and_precision_recall(spark, sf001, plain_results):
+    corpus, rows, label = plain_results
     latest = {}
     for r in rows:
         if r["article_id"] not in latest or r["revision"] > latest[r["article_id"]]["revision"]:
