@@ -83,3 +83,21 @@ def test_model_refresh_uses_the_articles_before_the_cutoff(spark, sf001):
     model = corpus.train("token", articles=corpus.articles.where(F.col("ingested_at") < F.lit(cutoff)))
     expected = {r["article_id"]: r["label"] for r in corpus.predictions(model).collect()}
     assert {r["article_id"]: r["label"] for r in got} == expected
+
+
+def test_term_count_stream_restarts_without_double_counting(spark, sf001, scratch):
+    corpus = NewsCorpus(spark, sf001)
+    articles = corpus.articles.withColumn("part", F.month("ingested_at") % 3)
+    source = os.path.join(scratch, "articles")
+    checkpoint = os.path.join(scratch, "checkpoint")
+    table = S.counts_table(spark, os.path.join(scratch, "counts"))
+    for part in range(3):
+        rows = articles.where(F.col("part") == part).drop("part")
+        if part == 2:
+            # A late second delivery of articles that already arrived.
+            rows = rows.unionByName(articles.where(F.col("part") == 0).drop("part").limit(25))
+        rows.write.parquet(os.path.join(source, f"part={part}"))
+        S.run_term_count_stream(spark, source + "/part=*", corpus.current_lines(), corpus.classes,
+                                corpus.stop_words, table, checkpoint)
+    got = sorted(table.current(["label", "word", "freq"]).where(F.col("freq") > 0).collect())
+    assert got == sorted(model_jobs.class_term_counts(spark, sf001).collect())
