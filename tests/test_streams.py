@@ -101,3 +101,20 @@ def test_term_count_stream_restarts_without_double_counting(spark, sf001, scratc
                                 corpus.stop_words, table, checkpoint)
     got = sorted(table.current(["label", "word", "freq"]).where(F.col("freq") > 0).collect())
     assert got == sorted(model_jobs.class_term_counts(spark, sf001).collect())
+
+
+def test_hours_and_cutoffs_do_not_depend_on_the_session_time_zone(spark, sf001):
+    utc = sorted(stream_jobs.stream_hourly_class_volume(spark, sf001).collect())
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        shifted = stream_jobs.stream_hourly_class_volume(spark, sf001)
+        as_epoch = sorted((r[0], r[1], r[2]) for r in shifted.select(
+            F.unix_seconds("window_start"), "label", "articles").collect())
+        updated = stream_jobs.incremental_model_update(spark, sf001).count()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    expected = sorted((int(r["window_start"].replace(tzinfo=__import__("datetime").timezone.utc).timestamp()),
+                       r["label"], r["articles"]) for r in utc)
+    assert as_epoch == expected
+    assert updated == model_jobs.train_model(spark, sf001).count()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,9 @@ from topicbayes.session import fresh_path, reliable
 from topicbayes.sources.tables import stream_table, table_path
 from topicbayes.streaming import jobs as stream_ops
 
-# Articles ingested before this instant form the stored state; the rest is the update.
-STATE_CUTOFF = "2026-04-01 00:00:00"
+# Articles ingested before this instant (2026-04-01 00:00 UTC) form the stored state;
+# the rest is the update.
+STATE_CUTOFF = datetime(2026, 4, 1, tzinfo=timezone.utc)
 
 
 def stream_classify_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,7 +135,7 @@ def incremental_model_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the counts of articles ingested before the cutoff, merge in the rest, re-derive the model."""
     corpus = NewsCorpus(spark, tables_dir)
     state = CountState(spark, fresh_path(spark, "count-state"), corpus.classes)
-    cutoff = F.to_timestamp(F.lit(STATE_CUTOFF))
+    cutoff = F.timestamp_seconds(F.lit(int(STATE_CUTOFF.timestamp())))
     parts = {
         "before-2026-04-01": corpus.articles.where(F.col("ingested_at") < cutoff),
         "from-2026-04-01": corpus.articles.where(F.col("ingested_at") >= cutoff),

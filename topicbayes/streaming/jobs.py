@@ -93,9 +93,11 @@ def run_classification_stream(spark: SparkSession, source: str, model: Model, st
 
 def hourly_class_volume(predictions: DataFrame) -> DataFrame:
     """Distinct articles per publication hour (UTC) and label."""
-    return predictions.groupBy(
-        F.date_trunc("hour", F.col("published_at")).alias("window_start"), "label"
-    ).agg(F.count_distinct("article_id").alias("articles"))
+    # Hours are cut on epoch seconds, so the windows are UTC hours in any session time zone.
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("published_at")) / 3600) * 3600)
+    return predictions.groupBy(hour.alias("window_start"), "label").agg(
+        F.count_distinct("article_id").alias("articles")
+    )
 
 
 def run_term_count_stream(spark: SparkSession, source: str, current_lines: DataFrame, classes: Sequence[str],
