@@ -9,7 +9,7 @@ from topicbayes.operators import documents as docs_ops
 from topicbayes.operators import labels as label_ops
 from topicbayes.plans.corpus import NewsCorpus
 from topicbayes.session import fresh_path
-from topicbayes.streaming.keyed_table import KeyedTable
+from topicbayes.streaming.keyed_table import KeyedTable, utc_day
 
 
 def read_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def read_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def apply_label_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current label table: deliveries upserted by position, the latest delivery winning.
 
-    Deliveries are merged in batches by delivery date into a table keyed by
+    Deliveries are merged in batches by UTC delivery date into a table keyed by
     (batch_id, line_no) and ranked by ``delivered_at``.  Replaying a batch is
     skipped, and since the rank decides, the arrival order of deliveries does
     not matter.
@@ -27,7 +27,7 @@ def apply_label_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     corpus = NewsCorpus(spark, tables_dir)
     table = KeyedTable(spark, fresh_path(spark, "current-labels"), ["batch_id", "line_no"], ["delivered_at"])
     deliveries = corpus.topic_lines.dropDuplicates(["batch_id", "line_no", "delivered_at"])
-    table.merge_batches(deliveries, F.date_format("delivered_at", "yyyy-MM-dd"))
+    table.merge_batches(deliveries, utc_day(F.col("delivered_at")))
     current = table.current(["batch_id", "line_no", "codes", "delivered_at"])
     versions = table.committed_rows().groupBy("batch_id", "line_no").agg(
         F.count_distinct("delivered_at").alias("versions")

@@ -14,6 +14,7 @@ from topicbayes.plans.corpus import NewsCorpus
 from topicbayes.session import fresh_path, reliable
 from topicbayes.sources.tables import stream_table, table_path
 from topicbayes.streaming import jobs as stream_ops
+from topicbayes.streaming.keyed_table import utc_day
 
 # Articles ingested before this instant (2026-04-01 00:00 UTC) form the stored state;
 # the rest is the update.
@@ -108,7 +109,7 @@ def upsert_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     corpus = NewsCorpus(spark, tables_dir)
     model = corpus.train("token")
     table = stream_ops.predictions_table(spark, fresh_path(spark, "predictions-table"))
-    rows = corpus.incoming.withColumn("day", F.to_date("received_at"))
+    rows = corpus.incoming.withColumn("day", utc_day(F.col("received_at")))
     # Classify every distinct (article, revision, day) row once; each day's rows form one batch.
     per_day = rows.dropDuplicates(["article_id", "revision", "day"])
     scored = _classify_by_day(per_day, model, corpus.stop_words.stage1)

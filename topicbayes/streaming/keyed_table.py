@@ -21,6 +21,11 @@ from pyspark.sql.utils import AnalysisException
 BATCH_COLUMN = "merge_batch"
 
 
+def utc_day(timestamp: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / 86400).cast("int"))
+
+
 class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], rank: Sequence[str]):
         self.spark = spark
