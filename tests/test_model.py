@@ -253,3 +253,19 @@ def test_training_does_not_depend_on_partitioning(spark, sf001):
         scores = score_documents(corpus.incoming_tokens().repartition(parts), model).collect()
         results.append((sorted(model.rows().collect()), sorted(scores)))
     assert results[0] == results[1] == results[2]
+
+
+def test_match_substrings_equals_containment(spark):
+    from topicbayes.operators.counts import match_substrings
+
+    long_word = "ab" * 40
+    tokens = ["market", "supermarkets", "beriberi", long_word + "zz", "x" + long_word, "été", "été" * 30,
+              "q" * 70, "market"]
+    words = ["market", "beri", "ber", long_word, "b" + "ab" * 39, "été", "t", "q" * 66, "zz", "absent"]
+    got = match_substrings(
+        spark.createDataFrame([(t,) for t in tokens], "token string"),
+        spark.createDataFrame([(w,) for w in words], "word string"),
+    ).collect()
+    expected = {(t, w) for t in tokens for w in words if w in t}
+    assert sorted((r["token"], r["word"]) for r in got) == sorted(expected)
+    assert len(got) == len(expected)

@@ -146,32 +146,30 @@ def substrings(tokens: DataFrame, max_length: int = MAX_SUBSTRING) -> DataFrame:
 
 
 def match_substrings(tokens: DataFrame, vocab: DataFrame, max_length: int = MAX_SUBSTRING,
-                     broadcast_vocab: bool = False) -> DataFrame:
+                     broadcast_vocab: bool = False, tokens_are_distinct: bool = False) -> DataFrame:
     """Pairs (token, word) with word in V occurring inside token, each pair once.
 
     An equi-join of the tokens' substrings against the vocabulary replaces a
-    containment join of every token with every word.  Words longer than
-    ``max_length`` are matched on their prefix of that length and confirmed
-    with a containment test.  With ``broadcast_vocab`` (for a vocabulary of
-    checked size) the substrings are matched where they are generated and
-    never shuffled.
+    containment join of every token with every word.  Each word is looked up
+    by itself, or, when longer than ``max_length``, by its first
+    ``max_length`` characters and then confirmed with a containment test, so
+    one generation of substrings and one join serve every word.  With
+    ``broadcast_vocab`` (for a vocabulary of checked size) the substrings are
+    matched where they are generated and never shuffled.
     """
-    distinct_tokens = tokens.select("token").distinct()
+    distinct_tokens = tokens.select("token") if tokens_are_distinct else tokens.select("token").distinct()
     subs = substrings(distinct_tokens, max_length)
-    short_words = vocab.where(F.length("word") <= max_length).select("word")
-    if broadcast_vocab:
-        short_words = F.broadcast(short_words)
-    direct = subs.join(short_words, subs["sub"] == short_words["word"], "inner").select("token", "word")
-    long_words = vocab.where(F.length("word") > max_length).select(
-        "word", F.substring("word", 1, max_length).alias("prefix")
+    lookup = vocab.select(
+        "word",
+        F.when(F.length("word") <= max_length, F.col("word"))
+        .otherwise(F.substring("word", 1, max_length)).alias("key"),
     )
-    prefixed = (
-        subs.where(F.col("len") == max_length)
-        .join(long_words, F.col("sub") == F.col("prefix"), "inner")
-        .where(F.instr(F.col("token"), F.col("word")) > 0)
-        .select("token", "word")
+    if broadcast_vocab:
+        lookup = F.broadcast(lookup)
+    matched = subs.join(lookup, subs["sub"] == lookup["key"], "inner").where(
+        (F.length("word") <= max_length) | (F.instr(F.col("token"), F.col("word")) > 0)
     )
-    return direct.unionByName(prefixed).distinct()
+    return matched.select("token", "word").distinct()
 
 
 def substring_word_class_counts(tokens: DataFrame, doc_classes: DataFrame, classes: Sequence[str],
@@ -195,7 +193,8 @@ def substring_word_class_counts(tokens: DataFrame, doc_classes: DataFrame, class
     vocab_size = vocab.count()
     columns = count_columns(classes)
     labelled = per_token.where(sum(F.col(n) for n in columns) > 0)
-    pairs = match_substrings(labelled.select("token"), vocab, broadcast_vocab=vocab_size <= broadcast_words)
+    pairs = match_substrings(labelled.select("token"), vocab, broadcast_vocab=vocab_size <= broadcast_words,
+                             tokens_are_distinct=True)
     matched = pairs.join(labelled, "token").groupBy("word").agg(*[F.sum(n).alias(n) for n in columns])
     return vocab.join(matched, "word", "left").select(
         "word", *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in columns]
