@@ -19,8 +19,10 @@ from pyspark.sql import SparkSession
 CACHED_PIECES = 600_000
 
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: A word with the space before it, or white space that belongs to no word.
-PIECE = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+_LETTER = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u02af"
+#: A run of letters up to a mark or white space, any other run without white space, or white space that
+#: belongs to no word.  The first two take the space before them.
+PIECE = re.compile(rf" ?[{_LETTER}]++(?=[{_SPACE}!-&(-/:-@\[-`{{-~]|\Z)| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 
 def read_tokenizer(spark: SparkSession, path: str) -> Broadcast:
@@ -41,6 +43,7 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(source.decode())
         self.special = [token["content"] for token in json.loads(source).get("added_tokens", ())]
         self.known: dict[str, bytes] = {}
+        self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids
 
     @classmethod
     def of(cls, source: Broadcast) -> PieceEncoder:
@@ -54,6 +57,19 @@ class PieceEncoder:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(item.ids, "<u4").tobytes() for item in encoded]
 
+    def _encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
+        """Each piece's ids.  Words go through the tokenizer as the lines of one text, which it always cuts at line ends."""
+        words = [piece for piece in pieces if not piece.isspace()] if len(self.line_end) == 1 else []
+        if words:
+            ids = np.array(self.tokenizer.encode_batch_fast(["\n".join(words)], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.append(np.flatnonzero(ids == self.line_end[0]), len(ids)).tolist()
+            if len(ends) == len(words):
+                raw, starts = ids.tobytes(), [0, *(end + 1 for end in ends[:-1])]
+                found = {word: raw[4 * a : 4 * b] for word, a, b in zip(words, starts, ends, strict=True)}
+                rest = [piece for piece in pieces if piece not in found]
+                return found | dict(zip(rest, self._encode(rest), strict=True))
+        return dict(zip(pieces, self._encode(pieces), strict=True))
+
     def ids(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers.
 
@@ -64,11 +80,10 @@ class PieceEncoder:
         fresh: set[str] = set()
         for found in pieces:
             fresh.update(found or ())
-        fresh -= self.known.keys()
-        new = list(fresh)
         table = self.known
+        new = [piece for piece in fresh if piece not in table]
         if new:
-            encoded = dict(zip(new, self._encode(new), strict=True))
+            encoded = self._encode_pieces(new)
             if len(table) + len(new) <= CACHED_PIECES:
                 table.update(encoded)
             else:

@@ -59,11 +59,12 @@ class WordLengths:
 
     def count(self, texts: list[bytes]) -> list[int]:
         words = [text.split() for text in texts]
-        fresh = set().union(*words) - self.known.keys()
+        met = set().union(*words)
+        fresh = [word for word in met if word not in self.known]
         if len(self.known) + len(fresh) > HELD:
             self.known = dict(self.frequent)
-            fresh = set().union(*words) - self.known.keys()
-        self.known.update(word_lengths(self.tokenizer, list(fresh)))
+            fresh = [word for word in met if word not in self.known]
+        self.known.update(word_lengths(self.tokenizer, fresh))
         get = self.known.__getitem__
         return [sum(map(get, found)) for found in words]
 
