@@ -28,8 +28,8 @@ from topicbayes.session import reliable
 
 #: Min-hashes of a signature; the first BANDS * BAND_ROWS of them make the bands.
 HASHES, BANDS, BAND_ROWS, BATCH = 240, 24, 5, 40
-#: Sets in a block that is compared with another.
-BLOCK = 256
+#: Sets, and shingles of all its sets, that a block compared with another holds on average.
+BLOCK, BLOCK_SHINGLES = 256, 1 << 20
 SEPARATORS = b" \t\n\v\f\r"
 
 _FACTORS = (salts(HASHES, seed=7) >> np.uint64(32)).astype(np.uint32)[:, None] | np.uint32(1)
@@ -110,21 +110,25 @@ def full_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     return slim.mapInArrow(read, "id long, members binary")
 
 
+def similar(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets share at least ``percent`` hundredths of their union."""
+    if 100 * min(len(left), len(right)) < percent * max(len(left), len(right)):
+        return False
+    place = np.minimum(np.searchsorted(right, left), len(right) - 1)
+    both = int(np.count_nonzero(right[place] == left))
+    return 100 * both >= percent * (len(left) + len(right) - both)
+
+
 def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose full sets share at least ``percent`` hundredths of their union."""
+    """The pairs ``a``, ``b`` that are similar by their full sets."""
 
     @F.arrow_udf("boolean")
-    def similar(left: pa.Array, right: pa.Array) -> pa.Array:
-        out = []
-        for a, b in zip(left, right, strict=True):
-            a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-            place = np.minimum(np.searchsorted(b, a), len(b) - 1)
-            both = int((b[place] == a).sum())
-            out.append(100 * both >= percent * (len(a) + len(b) - both))
-        return pa.array(out, pa.bool_())
+    def check(left: pa.Array, right: pa.Array) -> pa.Array:
+        both = zip(left, right, strict=True)
+        return pa.array([similar(np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64), percent) for a, b in both], pa.bool_())
 
     left, right = sets.toDF("a", "left"), sets.toDF("b", "right")
-    return pairs.join(left, "a").join(right, "b").where(similar("left", "right")).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").where(check("left", "right")).select("a", "b")
 
 
 def _pruned(pairs: DataFrame, signatures: DataFrame, needed: np.ndarray) -> DataFrame:
@@ -139,32 +143,38 @@ def _pruned(pairs: DataFrame, signatures: DataFrame, needed: np.ndarray) -> Data
     return pairs.join(left, "a").join(right, "b").where(survives("left", "right")).select("a", "b")
 
 
-def _across_components(buckets: DataFrame, components: DataFrame, signatures: DataFrame, needed: np.ndarray) -> DataFrame:
-    """Surviving pairs from different components that share a bucket, each pair once."""
-    members = buckets.join(components, F.col("id") == F.col("node"), "left").select("band", "key", "id", F.coalesce("component", "id").alias("component"))
-    sizes = members.groupBy("band", "key", "component").agg(F.count("*").alias("n"))
-    mixed = sizes.groupBy("band", "key").agg(F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("size"), F.count("*").alias("parts")).where("parts > 1")
-    mixed = mixed.select("band", "key", F.col("top.component").alias("main"), F.ceil(F.col("size") / BLOCK).alias("blocks"))
-    placed = members.join(mixed, ["band", "key"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).join(signatures, "id")
-    member = F.struct("id", "component", "signature")
+def _across_components(buckets: DataFrame, components: DataFrame, signatures: DataFrame, sets: DataFrame, needed: np.ndarray, percent: int) -> DataFrame:
+    """Links between different components that share a bucket, at least one for each set and component it is similar to."""
+    members = buckets.join(components, F.col("id") == F.col("node"), "left").select("band", "key", "id", "n", F.coalesce("component", "id").alias("component"))
+    parts = members.groupBy("band", "key", "component").agg(F.count("*").alias("sets"), F.sum("n").alias("n"))
+    mixed = parts.groupBy("band", "key").agg(F.max(F.struct("sets", "component")).alias("top"), F.sum("sets").alias("sets"), F.sum("n").alias("n"), F.count("*").alias("parts"))
+    blocks_needed = F.ceil(F.greatest(F.col("sets") / BLOCK, F.col("n") / BLOCK_SHINGLES))
+    mixed = mixed.where("parts > 1").select("band", "key", F.col("top.component").alias("main"), blocks_needed.alias("blocks"))
+    placed = members.drop("n").join(mixed, ["band", "key"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).join(signatures, "id").join(sets, "id")
+    member = F.struct("id", "component", "signature", "members")
     outside = placed.where("component != main").groupBy("band", "key", "main", "block").agg(F.collect_list(member).alias("left")).drop("block")
     everyone = placed.groupBy("band", "key", "block").agg(F.collect_list(member).alias("right")).drop("block")
 
-    def columns(members: pa.Scalar) -> tuple[np.ndarray, ...]:
+    def columns(members: pa.Scalar) -> tuple:
         values = members.values
         signature = np.frombuffer(b"".join(values.field("signature").to_pylist()), np.uint32).reshape(-1, HASHES)
-        return values.field("id").to_numpy(), values.field("component").to_numpy(), signature
+        full = [np.frombuffer(s.as_buffer(), np.uint64) for s in values.field("members")]
+        return values.field("id").to_numpy(), values.field("component").to_numpy(), signature, full
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for band, main, left, right in zip(*(batch[c] for c in ("band", "main", "left", "right")), strict=True):
-                (a, part_a, sign_a), (b, part_b, sign_b) = columns(left), columns(right)
+                (a, part_a, sign_a, full_a), (b, part_b, sign_b, full_b) = columns(left), columns(right)
                 i, j = np.nonzero((part_a[:, None] != part_b) & ((part_b == main.as_py()) | (a[:, None] < b)))
                 alive = prune(sign_a[i], sign_b[j], needed)
                 i, j = i[alive], j[alive]
                 used = slice(0, band.as_py() * BAND_ROWS)
                 earlier = (sign_a[i, used] == sign_b[j, used]).reshape(len(i), band.as_py(), BAND_ROWS).all(2).any(1)
-                yield pa.record_batch([pa.array(a[i[~earlier]]), pa.array(b[j[~earlier]])], names=["a", "b"])
+                found: dict[tuple[int, int], int] = {}
+                for x, y in zip(i[~earlier].tolist(), j[~earlier].tolist(), strict=True):
+                    if (x, part_b[y]) not in found and similar(full_a[x], full_b[y], percent):
+                        found[x, part_b[y]] = b[y]
+                yield pa.record_batch([pa.array([a[x] for x, _ in found], pa.int64()), pa.array(list(found.values()), pa.int64())], names=["a", "b"])
 
     pairs = outside.join(everyone, ["band", "key"]).select("band", "main", "left", "right")
     return pairs.mapInArrow(compare, "a long, b long")
@@ -183,21 +193,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, miss: fl
     heads = every.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("head"))
     heads = reliable(heads, "distinct-sets")
     signatures = every.join(heads.where("head IS NOT NULL").select(F.col("head").alias("doc_id"), F.col("digest").alias("own")), "doc_id")
-    signatures = signatures.where("digest = own").select(F.col("doc_id").alias("id"), "signature").dropDuplicates(["id"])
+    signatures = signatures.where("digest = own").select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "signature").dropDuplicates(["id"])
     width = 4 * BAND_ROWS
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.struct(i.alias("band"), F.xxhash64(i, F.substring("signature", i * width + 1, F.lit(width))).alias("key")))
-    keyed = signatures.select("id", F.explode(bands).alias("b")).select("id", "b.*")
-    shared = keyed.groupBy("band", "key").agg(F.min_by("id", F.xxhash64("id", "key")).alias("centre"), F.count("*").alias("n")).where("n > 1").drop("n")
+    keyed = signatures.select("id", "n", F.explode(bands).alias("b")).select("id", "n", "b.*")
+    shared = keyed.groupBy("band", "key").agg(F.min_by("id", F.xxhash64("id", "key")).alias("centre"), F.count("*").alias("sets")).where("sets > 1").drop("sets")
     buckets = reliable(keyed.join(shared, ["band", "key"]), "buckets")
     ids = buckets.select("id").distinct()
-    signatures = reliable(signatures.join(ids, "id", "left_semi"), "signatures")
+    signatures = reliable(signatures.drop("n").join(ids, "id", "left_semi"), "signatures")
     sets = reliable(full_sets(docs, ids, words).dropDuplicates(["id"]), "full-sets")
     needed = least_matches(percent / 100, miss)
     stars = buckets.where("id != centre").select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
     links = reliable(confirm(_pruned(stars, signatures, needed), sets, percent), "similar")
     components = connected_components(links)
-    across = reliable(_across_components(buckets, components, signatures, needed), "across")
-    more = confirm(across, sets, percent)
+    more = _across_components(buckets, components, signatures, sets, needed, percent)
     components = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
     named = heads.join(components, F.col("head") == F.col("node"), "left").select("digest", F.coalesce("component", "head").alias("component"))
     joined = every.drop("signature").join(named, "digest", "left")
