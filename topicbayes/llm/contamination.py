@@ -164,14 +164,15 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 13, shar
     index = reliable(build_index(docs, terms), "positional-index")
     found = compare(docs, aligned(index, terms, window), window)
     new = ("n_words", "n_hit", "items", "near_items", "contaminated")
-    rest = [F.col(f"d.`{c}`") for c in docs.columns if c not in new]
-    text = F.col("d.text").cast("string")
-    joined = docs.alias("d").join(found.alias("f"), (F.col("d.doc_id") == F.col("f.doc_id")) & (F.xxhash64(text) == F.col("f.text_hash")), "left")
+    rest = [c for c in docs.columns if c not in new]
+    text = F.col("text").cast("string")
+    counts = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    counted = docs.select(*rest, counts.alias("n_words"), F.xxhash64(text).alias("\0hash"))
+    found = found.select(F.col("doc_id").alias("\0id"), F.col("text_hash").alias("\0text"), "n_hit", "items", "near_items")
+    joined = counted.join(found, (F.col("doc_id") == F.col("\0id")) & (F.col("\0hash") == F.col("\0text")), "left")
     none = F.array().cast("array<string>")
-    counted = joined.select(
-        *rest, F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"), F.coalesce("f.n_hit", F.lit(0)).alias("n_hit"),
-        F.coalesce("f.items", none).alias("items"), F.coalesce("f.near_items", none).alias("near_items"),
-    )
+    hits = [F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", none).alias("items"), F.coalesce("near_items", none).alias("near_items")]
+    counted = joined.select(*rest, "n_words", *hits)
     return counted.withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") >= share * F.col("n_words")))
 
 
