@@ -29,19 +29,22 @@ from topicbayes.session import reliable
 #: Min-hashes of a signature; the first BANDS * BAND_ROWS of them make the bands.
 HASHES, BANDS, BAND_ROWS, BATCH = 240, 24, 5, 40
 #: Sets, and shingles of all its sets, that a block compared with another holds on average.
-BLOCK, BLOCK_SHINGLES = 256, 1 << 20
+BLOCK, BLOCK_SHINGLES = 512, 1 << 20
 SEPARATORS = b" \t\n\v\f\r"
 
 _FACTORS = (salts(HASHES, seed=7) >> np.uint64(32)).astype(np.uint32)[:, None] | np.uint32(1)
 
 
 def signature(members: np.ndarray) -> np.ndarray:
-    """The smallest value of each hash function over a set of 64-bit shingle hashes."""
+    """The last byte of each hash function's smallest value over a set of 64-bit shingle hashes.
+
+    Different values share a byte once in 256 times, which can only add candidates.
+    """
     short = (members >> np.uint64(32)).astype(np.uint32) ^ members.astype(np.uint32)
     least = np.full(HASHES, 0xFFFFFFFF, np.uint32)
     for a in range(0, len(short), 2048):
         np.minimum(least, (short[a : a + 2048] * _FACTORS).min(1), out=least)
-    return least
+    return least.astype(np.uint8)
 
 
 def least_matches(similarity: float, miss: float) -> np.ndarray:
@@ -96,18 +99,19 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """The whole shingle sets, as packed 64-bit hashes, of the documents in ``ids``."""
+    """For the documents in ``ids`` their signature, and their whole shingle sets as packed 64-bit hashes."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(SEPARATORS)
         for batch in batches:
             for row, offsets, data in blocks(batch["text"]):
                 found, at = hasher.words(offsets, data)
-                sets = [shingles(found[a:b], words).tobytes() for a, b in zip(at, at[1:], strict=False)]
-                yield pa.record_batch([batch["doc_id"].slice(row, len(sets)), pa.array(sets, pa.binary())], names=["id", "members"])
+                sets = [shingles(found[a:b], words) for a, b in zip(at, at[1:], strict=False)]
+                columns = [pa.array([x.tobytes() for x in column], pa.binary()) for column in (map(signature, sets), sets)]
+                yield pa.record_batch([batch["doc_id"].slice(row, len(sets)), *columns], names=["id", "signature", "members"])
 
     slim = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(ids.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-    return slim.mapInArrow(read, "id long, members binary")
+    return slim.mapInArrow(read, "id long, signature binary, members binary")
 
 
 def similar(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
@@ -127,57 +131,63 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         both = zip(left, right, strict=True)
         return pa.array([similar(np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64), percent) for a, b in both], pa.bool_())
 
-    left, right = sets.toDF("a", "left"), sets.toDF("b", "right")
+    members = sets.select("id", "members")
+    left, right = members.toDF("a", "left"), members.toDF("b", "right")
     return pairs.join(left, "a").join(right, "b").where(check("left", "right")).select("a", "b")
 
 
-def _pruned(pairs: DataFrame, signatures: DataFrame, needed: np.ndarray) -> DataFrame:
+def _pruned(pairs: DataFrame, sets: DataFrame, needed: np.ndarray) -> DataFrame:
     @F.arrow_udf("boolean")
     def survives(left: pa.Array, right: pa.Array) -> pa.Array:
-        both = [np.frombuffer(b"".join(x.to_pylist()), np.uint32).reshape(-1, HASHES) for x in (left, right)]
+        both = [np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, HASHES) for x in (left, right)]
         kept = np.zeros(len(left), bool)
         kept[prune(*both, needed)] = True
         return pa.array(kept)
 
+    signatures = sets.select("id", "signature")
     left, right = signatures.toDF("a", "left"), signatures.toDF("b", "right")
     return pairs.join(left, "a").join(right, "b").where(survives("left", "right")).select("a", "b")
 
 
-def _across_components(buckets: DataFrame, components: DataFrame, signatures: DataFrame, sets: DataFrame, needed: np.ndarray, percent: int) -> DataFrame:
-    """Links between different components that share a bucket, at least one for each set and component it is similar to."""
+def _across_components(buckets: DataFrame, components: DataFrame, sets: DataFrame, needed: np.ndarray, percent: int) -> DataFrame:
+    """Links between different components that share a bucket, at least one for each set and component it is similar to.
+
+    A bucket is cut into blocks, and each pair of blocks is compared in a row of its own; most buckets
+    are a single block.
+    """
     members = buckets.join(components, F.col("id") == F.col("node"), "left").select("band", "key", "id", "n", F.coalesce("component", "id").alias("component"))
     parts = members.groupBy("band", "key", "component").agg(F.count("*").alias("sets"), F.sum("n").alias("n"))
     mixed = parts.groupBy("band", "key").agg(F.max(F.struct("sets", "component")).alias("top"), F.sum("sets").alias("sets"), F.sum("n").alias("n"), F.count("*").alias("parts"))
     blocks_needed = F.ceil(F.greatest(F.col("sets") / BLOCK, F.col("n") / BLOCK_SHINGLES))
     mixed = mixed.where("parts > 1").select("band", "key", F.col("top.component").alias("main"), blocks_needed.alias("blocks"))
-    placed = members.drop("n").join(mixed, ["band", "key"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).join(signatures, "id").join(sets, "id")
-    member = F.struct("id", "component", "signature", "members")
-    outside = placed.where("component != main").groupBy("band", "key", "main", "block").agg(F.collect_list(member).alias("left")).drop("block")
-    everyone = placed.groupBy("band", "key", "block").agg(F.collect_list(member).alias("right")).drop("block")
-
-    def columns(members: pa.Scalar) -> tuple:
-        values = members.values
-        signature = np.frombuffer(b"".join(values.field("signature").to_pylist()), np.uint32).reshape(-1, HASHES)
-        full = [np.frombuffer(s.as_buffer(), np.uint64) for s in values.field("members")]
-        return values.field("id").to_numpy(), values.field("component").to_numpy(), signature, full
+    placed = members.drop("n").join(mixed, ["band", "key"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).join(sets, "id")
+    paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    cell = ["band", "key", "main", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")]
+    cells = paired.groupBy(*cell).agg(F.collect_list(F.struct("id", "component", "block", "signature", "members")).alias("sets"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for band, main, left, right in zip(*(batch[c] for c in ("band", "main", "left", "right")), strict=True):
-                (a, part_a, sign_a, full_a), (b, part_b, sign_b, full_b) = columns(left), columns(right)
-                i, j = np.nonzero((part_a[:, None] != part_b) & ((part_b == main.as_py()) | (a[:, None] < b)))
-                alive = prune(sign_a[i], sign_b[j], needed)
-                i, j = i[alive], j[alive]
-                used = slice(0, band.as_py() * BAND_ROWS)
-                earlier = (sign_a[i, used] == sign_b[j, used]).reshape(len(i), band.as_py(), BAND_ROWS).all(2).any(1)
+            for band, main, first, second, rows in zip(*(batch[c].to_pylist() if c != "sets" else batch[c] for c in ("band", "main", "first", "second", "sets")), strict=True):
+                ids, parts, blocks_of = (rows.values.field(c).to_numpy() for c in ("id", "component", "block"))
+                signs = np.frombuffer(b"".join(rows.values.field("signature").to_pylist()), np.uint8).reshape(-1, HASHES)
+                full = [np.frombuffer(s.as_buffer(), np.uint64) for s in rows.values.field("members")]
+                outside = np.flatnonzero(parts != main)
                 found: dict[tuple[int, int], int] = {}
-                for x, y in zip(i[~earlier].tolist(), j[~earlier].tolist(), strict=True):
-                    if (x, part_b[y]) not in found and similar(full_a[x], full_b[y], percent):
-                        found[x, part_b[y]] = b[y]
-                yield pa.record_batch([pa.array([a[x] for x, _ in found], pa.int64()), pa.array(list(found.values()), pa.int64())], names=["a", "b"])
-
-    pairs = outside.join(everyone, ["band", "key"]).select("band", "main", "left", "right")
-    return pairs.mapInArrow(compare, "a long, b long")
+                for a in range(0, len(outside), 64):
+                    own = outside[a : a + 64]
+                    wanted = (parts[own, None] != parts) & ((parts == main) | (ids[own, None] < ids)) & ((first == second) | (blocks_of[own, None] != blocks_of))
+                    i, j = np.nonzero(wanted)
+                    i = own[i]
+                    alive = prune(signs[i], signs[j], needed)
+                    i, j = i[alive], j[alive]
+                    bands = (signs[i, : band * BAND_ROWS] == signs[j, : band * BAND_ROWS]).reshape(len(i), band, BAND_ROWS)
+                    new = ~bands.all(2).any(1)
+                    for x, y in zip(i[new].tolist(), j[new].tolist(), strict=True):
+                        if (x, parts[y]) not in found and similar(full[x], full[y], percent):
+                            found[x, parts[y]] = ids[y]
+                yield pa.record_batch([pa.array([ids[x] for x, _ in found], pa.int64()), pa.array(list(found.values()), pa.int64())], names=["a", "b"])
+
+    return cells.select("band", "main", "first", "second", "sets").mapInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, miss: float = 1e-5) -> DataFrame:
@@ -194,19 +204,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, miss: fl
     heads = reliable(heads, "distinct-sets")
     signatures = every.join(heads.where("head IS NOT NULL").select(F.col("head").alias("doc_id"), F.col("digest").alias("own")), "doc_id")
     signatures = signatures.where("digest = own").select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "signature").dropDuplicates(["id"])
-    width = 4 * BAND_ROWS
-    bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.struct(i.alias("band"), F.xxhash64(i, F.substring("signature", i * width + 1, F.lit(width))).alias("key")))
+    bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.struct(i.alias("band"), F.xxhash64(i, F.substring("signature", i * BAND_ROWS + 1, F.lit(BAND_ROWS))).alias("key")))
     keyed = signatures.select("id", "n", F.explode(bands).alias("b")).select("id", "n", "b.*")
     shared = keyed.groupBy("band", "key").agg(F.min_by("id", F.xxhash64("id", "key")).alias("centre"), F.count("*").alias("sets")).where("sets > 1").drop("sets")
     buckets = reliable(keyed.join(shared, ["band", "key"]), "buckets")
     ids = buckets.select("id").distinct()
-    signatures = reliable(signatures.drop("n").join(ids, "id", "left_semi"), "signatures")
     sets = reliable(full_sets(docs, ids, words).dropDuplicates(["id"]), "full-sets")
     needed = least_matches(percent / 100, miss)
     stars = buckets.where("id != centre").select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
-    links = reliable(confirm(_pruned(stars, signatures, needed), sets, percent), "similar")
+    links = reliable(confirm(_pruned(stars, sets, needed), sets, percent), "similar")
     components = connected_components(links)
-    more = _across_components(buckets, components, signatures, sets, needed, percent)
+    more = _across_components(buckets, components, sets, needed, percent)
     components = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
     named = heads.join(components, F.col("head") == F.col("node"), "left").select("digest", F.coalesce("component", "head").alias("component"))
     joined = every.drop("signature").join(named, "digest", "left")
