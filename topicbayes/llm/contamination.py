@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -22,7 +23,7 @@ from topicbayes.session import reliable
 #: Words are runs of letters, digits and non-ASCII characters.
 SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
-#: Bits of the map of words that the tests use.  Its size is fixed; a word that shares a bit is indexed in vain.
+#: Bits of a map of hashed words or documents.  Its size is fixed; what shares a bit is looked at in vain.
 MAP_BITS = 22
 #: How many of a window's rarest words must line up before the words between are compared.
 RAREST = 3
@@ -56,17 +57,24 @@ def item_terms(items: DataFrame) -> DataFrame:
     return items.mapInArrow(spread, "item_id string, words binary, place int, term long")
 
 
+def _cell(hashed: Column) -> Column:
+    return F.shiftrightunsigned(hashed, 64 - MAP_BITS)
+
+
+def _map_of(table: DataFrame, hashed: Column) -> Broadcast:
+    """A map with the bits of all hashes in a column set, packed."""
+    used = np.zeros(1 << MAP_BITS, bool)
+    used[[row[0] for row in table.select(_cell(hashed)).distinct().collect()]] = True
+    return table.sparkSession.sparkContext.broadcast(np.packbits(used))
+
+
 def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """Postings of the given terms over whole documents: term, docs and places, one row per term and batch of texts.
 
     ``docs[i]`` holds the term as its word number ``places[i]``.  A frequent term has many rows, so
     its list never has to fit one task.
     """
-    shift = 64 - MAP_BITS
-    cells = terms.select(F.shiftrightunsigned("term", shift).alias("cell")).distinct().collect()
-    used = np.zeros(1 << MAP_BITS, bool)
-    used[[row["cell"] for row in cells]] = True
-    wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(used))
+    wanted = _map_of(terms, F.col("term"))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, used = WordHasher(SEPARATORS), np.unpackbits(wanted.value).astype(bool)
@@ -74,7 +82,7 @@ def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
             ids, kept = batch["doc_id"].to_numpy(zero_copy_only=False), []
             for row, offsets, data in blocks(batch["text"]):
                 words, at = hasher.words(offsets, data)
-                chosen = np.flatnonzero(used[words >> np.uint64(shift)])
+                chosen = np.flatnonzero(used[words >> np.uint64(64 - MAP_BITS)])
                 text = np.searchsorted(at, chosen, "right") - 1
                 kept.append((words[chosen].view(np.int64), ids[row + text], (chosen - at[text]).astype(np.int32)))
             if not kept:
@@ -122,7 +130,12 @@ def compare(docs: DataFrame, candidates: DataFrame, window: int) -> DataFrame:
     near_items (ids without one).
     """
     items = F.collect_list(F.struct("item_id", "words", "shift")).alias("items")
-    by_doc = candidates.groupBy("doc_id").agg(items)
+    by_doc = reliable(candidates.groupBy("doc_id").agg(items), "aligned")
+    wanted = _map_of(by_doc, F.xxhash64("doc_id"))
+
+    @F.arrow_udf("boolean")
+    def aligned_to_any(cells: pa.Array) -> pa.Array:
+        return pa.array(np.unpackbits(wanted.value)[np.asarray(cells)].astype(bool))
 
     @F.arrow_udf("struct<n_hit: long, items: array<string>, near_items: array<string>>")
     def check(texts: pa.Array, items: pa.Array) -> pa.Array:
@@ -147,7 +160,8 @@ def compare(docs: DataFrame, candidates: DataFrame, window: int) -> DataFrame:
         return pa.array(out, pa.struct([("n_hit", pa.int64()), ("items", pa.list_(pa.string())), ("near_items", pa.list_(pa.string()))]))
 
     text = F.col("text").cast("string")
-    joined = docs.select(F.col("doc_id").cast("long"), text.alias("text")).join(by_doc, "doc_id")
+    texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), text.alias("text"))
+    joined = texts.where(aligned_to_any(_cell(F.xxhash64("doc_id")))).join(by_doc, "doc_id")
     return joined.select("doc_id", F.xxhash64("text").alias("text_hash"), check("text", "items").alias("found")).select("doc_id", "text_hash", "found.*").distinct()
 
 
