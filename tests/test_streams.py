@@ -69,20 +69,32 @@ def test_count_state_skips_a_merged_update(spark, scratch):
     assert sorted(state.counts().collect()) == [("x", 2, 4), ("y", 0, 2)]
 
 
-def test_model_refresh_uses_the_articles_before_the_cutoff(spark, sf001):
-    from pyspark.sql import functions as F
-
-    got = stream_jobs.stream_classify_with_model_refresh(spark, sf001).collect()
-    cutoffs = {r["model_cutoff"] for r in got}
-    # The whole table arrives as one micro-batch, so one model labels it.
-    assert len(cutoffs) == 1
-    cutoff = cutoffs.pop()
+def test_every_row_gets_the_model_of_its_own_period(spark, sf001):
+    refreshed = stream_jobs.stream_classify_with_model_refresh(spark, sf001)
     corpus = NewsCorpus(spark, sf001)
-    newest = corpus.incoming.agg(F.max("received_at")).collect()[0][0]
-    assert cutoff <= newest
-    model = corpus.train("token", articles=corpus.articles.where(F.col("ingested_at") < F.lit(cutoff)))
-    expected = {r["article_id"]: r["label"] for r in corpus.predictions(model).collect()}
-    assert {r["article_id"]: r["label"] for r in got} == expected
+    received = corpus.incoming.groupBy("article_id", "revision").agg(F.min("received_at").alias("received_at"))
+    got = refreshed.join(received, ["article_id", "revision"]).collect()
+    cutoffs = sorted({r["model_cutoff"] for r in got if r["model_cutoff"]})
+    assert len(got) == refreshed.count() and len(cutoffs) > 3
+    assert all(r["model_cutoff"] is None or r["model_cutoff"] <= r["received_at"] for r in got)
+    for cutoff in (cutoffs[0], cutoffs[-1]):
+        model = corpus.train("token", articles=corpus.articles.where(F.col("ingested_at") < F.lit(cutoff)))
+        expected = {r["article_id"]: r["label"] for r in corpus.predictions(model).collect()}
+        rows = [r for r in got if r["model_cutoff"] == cutoff]
+        assert rows and all(expected[r["article_id"]] == r["label"] for r in rows)
+
+
+def test_merging_other_batches_does_not_publish_a_partial_one(spark, scratch):
+    schema = "k long, rev int, v string, day string"
+    table = KeyedTable(spark, os.path.join(scratch, "t"), ["k"], ["rev"])
+    # A batch that a crash left half-written.
+    spark.createDataFrame([(1, 0, "partial", "2026-01-02")], schema).write.parquet(
+        os.path.join(scratch, "t", "data", "merge_batch=2026-01-02"))
+    assert table.merge_batches(spark.createDataFrame([(5, 0, "a", "2026-01-01")], schema), F.col("day")) == ["2026-01-01"]
+    assert table.current(["k", "v"]).collect() == [(5, "a")]
+    both = spark.createDataFrame([(5, 9, "replayed", "2026-01-01"), (1, 0, "b", "2026-01-02"), (2, 0, "c", "2026-01-02")], schema)
+    assert table.merge_batches(both, F.col("day")) == ["2026-01-02"]
+    assert sorted(table.current(["k", "v"]).collect()) == [(1, "b"), (2, "c"), (5, "a")]
 
 
 def test_term_count_stream_restarts_without_double_counting(spark, sf001, scratch):

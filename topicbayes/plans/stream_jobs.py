@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,38 +61,56 @@ def stream_class_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_classify_with_model_refresh(spark: SparkSession, tables_dir: str,
-                                       refresh_days: int = 7) -> DataFrame:
-    """Classify the incoming stream with a model retrained from the articles ingested so far.
-
-    Each micro-batch is scored by a model trained on the articles ingested
-    before the start of the batch's refresh period (its newest received_at,
-    truncated to ``refresh_days``).  A new period triggers retraining; the
-    model files of every period are kept.  Returns each article's newest
-    revision with its label and the cutoff of the model that gave it.
+                                       refresh_days: int = 28) -> DataFrame:
+    """Classify the incoming stream while the model is retrained from newly ingested articles.
+
+    Time is cut into periods of ``refresh_days``.  A row is labelled by the
+    model of the period it was received in, which knows the articles ingested
+    before that period and no later ones.  Counts are kept and each new period
+    only adds its own articles.  Returns each article's newest revision with
+    its label and the model's cutoff; both are NULL for rows received before
+    any article could be learned from.
     """
     corpus = NewsCorpus(spark, tables_dir)
+    doc_classes = corpus.doc_classes()
+    state = CountState(spark, fresh_path(spark, "refresh-counts"), corpus.classes)
     table = stream_ops.predictions_table(spark, fresh_path(spark, "stream-refresh"))
-    models: dict = {}
     period = refresh_days * 86400
+    models: dict = {}
 
-    def model_for(cutoff_seconds: int):
-        if cutoff_seconds not in models:
-            cutoff = F.timestamp_seconds(F.lit(cutoff_seconds))
-            known = corpus.articles.where(F.col("ingested_at") < cutoff)
-            if known.limit(1).count() == 0:
-                known = corpus.articles
-            model = corpus.train("token", articles=known)
-            corpus.save_model(model, f"model-{cutoff_seconds}")
-            models[cutoff_seconds] = model
-        return models[cutoff_seconds]
+    def advance(cutoff: int) -> None:
+        """Add the articles ingested since the newest model and before ``cutoff``."""
+        ingested = F.unix_seconds("ingested_at")
+        fresh = corpus.articles.where(ingested < cutoff)
+        if models:
+            fresh = fresh.where(ingested >= max(models))
+        n_docs, class_docs = document_statistics(corpus.positions(fresh), doc_classes, corpus.classes)
+        if n_docs:
+            counts = word_class_counts(corpus.tokens(fresh), doc_classes, corpus.classes, corpus.stop_words.stage2)
+            state.merge(f"before-{cutoff}", counts, n_docs, class_docs)
+        models[cutoff] = None
+        if state.latest() is not None:
+            models[cutoff] = model_from_counts(state.counts(), corpus.classes, *state.statistics())
+            corpus.save_model(models[cutoff], f"model-{cutoff}")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        newest = batch.agg(F.max(F.unix_timestamp("received_at"))).collect()[0][0]
-        if newest is None:
-            return
-        cutoff_seconds = int(newest) // period * period
-        rows = stream_ops.classify_rows(batch, model_for(cutoff_seconds), corpus.stop_words.stage1)
-        table.merge(rows.withColumn("model_cutoff", F.timestamp_seconds(F.lit(cutoff_seconds))), batch_id)
+        start = F.floor(F.unix_seconds("received_at") / period) * period
+        timed = reliable(batch.withColumn("period", start), "refresh-batch")
+        labelled = []
+        for (cutoff,) in sorted(timed.select("period").distinct().collect()):
+            if not models or cutoff > max(models):
+                advance(cutoff)
+            known = max((c for c in models if c <= cutoff), default=None)
+            rows = timed.where(F.col("period") == cutoff)
+            if known is not None and models[known] is not None:
+                rows = stream_ops.classify_rows(rows, models[known], corpus.stop_words.stage1)
+                seconds = F.lit(known)
+            else:
+                rows = rows.withColumn("label", F.lit(None).cast("string"))
+                seconds = F.lit(None).cast("long")
+            labelled.append(rows.select("article_id", "revision", "label", F.timestamp_seconds(seconds).alias("model_cutoff")))
+        if labelled:
+            table.merge(reduce(DataFrame.unionByName, labelled), batch_id)
 
     query = (
         stream_table(spark, table_path(tables_dir, "incoming_articles"), "incoming_articles")

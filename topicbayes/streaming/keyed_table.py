@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from topicbayes.session import reliable
+
 BATCH_COLUMN = "merge_batch"
 
 
@@ -47,9 +49,12 @@ class KeyedTable:
         except AnalysisException:
             return None
 
-    def committed_batches(self) -> set[str]:
+    def _committed(self, batch_keys: Sequence[str]) -> set[str]:
+        """Those of ``batch_keys`` that were merged before."""
         log = self._commit_log()
-        return set() if log is None else {r[0] for r in log.select(BATCH_COLUMN).distinct().collect()}
+        if log is None or not batch_keys:
+            return set()
+        return {r[0] for r in log.where(F.col(BATCH_COLUMN).isin(list(batch_keys))).distinct().collect()}
 
     def _commit(self, batch_keys: Sequence[str]) -> None:
         rows = [(k,) for k in batch_keys]
@@ -61,7 +66,7 @@ class KeyedTable:
     def merge(self, rows: DataFrame, batch_key: str | int) -> bool:
         """Merge one batch; returns False when the batch was merged before."""
         key = str(batch_key)
-        if key in self.committed_batches():
+        if self._committed([key]):
             return False
         rows.write.mode("overwrite").parquet(f"{self._data}/{BATCH_COLUMN}={key}")
         self._commit([key])
@@ -70,18 +75,18 @@ class KeyedTable:
     def merge_batches(self, rows: DataFrame, batch: Column) -> list[str]:
         """Merge many batches in one write, each under its own key; committed ones are skipped.
 
-        Only the partitions of the batches written are replaced, so a batch
-        left half-written by an earlier failure is rewritten whole.
+        Only the batches among ``rows`` are written and committed.  One that an
+        earlier failure left half-written is rewritten whole when its rows
+        come again, and stays invisible until then.
         """
-        done = self.committed_batches()
-        tagged = rows.withColumn(BATCH_COLUMN, batch.cast("string"))
-        if done:
-            tagged = tagged.where(~F.col(BATCH_COLUMN).isin(sorted(done)))
-        (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH_COLUMN).parquet(self._data))
-        written = sorted({r[0] for r in self.spark.read.parquet(self._data).select(BATCH_COLUMN).distinct()
-                          .collect()} - done)
-        self._commit(written)
+        tagged = reliable(rows.withColumn(BATCH_COLUMN, batch.cast("string")), "merge")
+        keys = [r[0] for r in tagged.select(BATCH_COLUMN).distinct().collect()]
+        written = sorted(set(keys) - self._committed(keys))
+        if written:
+            (tagged.where(F.col(BATCH_COLUMN).isin(written)).repartition(BATCH_COLUMN)
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(BATCH_COLUMN).parquet(self._data))
+            self._commit(written)
         return written
 
     def committed_rows(self) -> DataFrame:
@@ -90,7 +95,7 @@ class KeyedTable:
         if log is None:
             raise ValueError(f"nothing has been merged into {self.path}")
         data = self.spark.read.parquet(self._data).withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("string"))
-        return data.join(F.broadcast(log.select(BATCH_COLUMN).distinct()), BATCH_COLUMN, "left_semi")
+        return data.join(log.select(BATCH_COLUMN).distinct(), BATCH_COLUMN, "left_semi")
 
     def current(self, columns: Sequence[str]) -> DataFrame:
         """One row per key: the highest-ranking committed row."""
