@@ -118,3 +118,29 @@ def test_stored_model_lines_match_plain_validation(spark, data_dir, folder):
     for r in long:
         values.setdefault(r["word"], {})[r["label"]] = r["log_likelihood"]
     assert {w: [v[c] for c in CLASSES] for w, v in values.items()} == accepted
+
+
+def test_prediction_lines_come_back_in_order_from_several_files(spark, scratch):
+    from topicbayes.sources.model_files import write_predictions
+
+    rows = spark.createDataFrame([(k * 37 % 1000 - 500, "CCAT") for k in range(1000)], "article_id long, label string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        lines = write_predictions(rows, os.path.join(scratch, "predictions"))
+        found = [int(r["line"].split("docId=")[1].split(",")[0]) for r in lines.collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len([f for f in os.listdir(os.path.join(scratch, "predictions")) if f.startswith("part-")]) > 1
+    assert found == sorted(found) and len(found) == 1000
+
+
+def test_long_stop_lists_are_used_whole(spark):
+    from topicbayes.operators.documents import cleaned_documents
+    from topicbayes.sources.stopwords import collect_stopwords
+
+    words = [f"stop{chr(97 + k % 26)}{chr(97 + k // 26 % 26)}{chr(97 + k // 676 % 26)}{chr(97 + k // 17576)}" for k in range(51_000)]
+    lists = spark.createDataFrame([("stopwords", 1, "|".join(words))], "list_key string, stage int, entries string")
+    stage1 = collect_stopwords(lists).stage1
+    assert len(stage1) == 51_000
+    docs = spark.createDataFrame([(1, f"alpha {words[0]} beta {words[-1]}")], "article_id long, body string")
+    assert cleaned_documents(docs, stage1).first()["text"] == "alpha beta"

@@ -30,29 +30,14 @@ def document_positions(articles: DataFrame) -> DataFrame:
     return articles.select("article_id", "batch_id", "line_no", "feed_id").dropDuplicates(["article_id"])
 
 
-def is_narrow(df: DataFrame) -> bool:
-    """Whether ``df`` has fewer partitions than the cluster has cores.
-
-    A small or unsplittable input scans as one or a few partitions; work
-    placed right after such a scan would run on a few cores only.
-    """
-    spark = df.sparkSession
-    return df.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
-
-
 def cleaned_documents(docs: DataFrame, stage1: Sequence[str], id_col: str = "article_id", text_col: str = "body") -> DataFrame:
     """One row per id with its cleaned text.
 
-    When the input is read in many partitions, the text is cleaned before
-    the deduplicating shuffle: cleaning is a narrow projection and shrinks
-    what the shuffle carries.  When the input arrives in fewer partitions
-    than there are cores, the deduplicating shuffle runs first and spreads
-    the cleaning over all of them.
+    Copies are dropped first, so each text is cleaned once, and the shuffle
+    spreads the cleaning over all cores however the input was split.
     """
-    if is_narrow(docs):
-        distinct = docs.select(id_col, text_col).dropDuplicates([id_col])
-        return distinct.select(id_col, clean_text(text_col, stage1).alias("text"))
-    return docs.select(id_col, clean_text(text_col, stage1).alias("text")).dropDuplicates([id_col])
+    distinct = docs.select(id_col, text_col).dropDuplicates([id_col])
+    return distinct.select(id_col, clean_text(text_col, stage1).alias("text"))
 
 
 def document_tokens(docs: DataFrame, stage1: Sequence[str], id_col: str = "article_id", text_col: str = "body") -> DataFrame:
@@ -105,14 +90,10 @@ def _running_partitions():
 def latest_revision_tokens(incoming: DataFrame, stage1: Sequence[str]) -> DataFrame:
     """(article_id, revision, tokens) of each incoming article's highest revision.
 
-    As in ``cleaned_documents``, the text is cleaned before the shuffle that
-    picks the revision unless the input has too few partitions.
+    As in ``cleaned_documents``, the text is cleaned after the shuffle that
+    picks the revision.
     """
-    if is_narrow(incoming):
-        latest = incoming.groupBy("article_id").agg(
-            F.max_by(F.struct("revision", as_text("body").alias("body")), "revision").alias("r")
-        )
-        return latest.select("article_id", "r.revision", tokenize(clean_text("r.body", stage1)).alias("tokens"))
-    cleaned = incoming.select("article_id", "revision", clean_text("body", stage1).alias("text"))
-    latest = cleaned.groupBy("article_id").agg(F.max_by(F.struct("revision", "text"), "revision").alias("r"))
-    return latest.select("article_id", "r.revision", tokenize(F.col("r.text")).alias("tokens"))
+    latest = incoming.groupBy("article_id").agg(
+        F.max_by(F.struct("revision", as_text("body").alias("body")), "revision").alias("r")
+    )
+    return latest.select("article_id", "r.revision", tokenize(clean_text("r.body", stage1)).alias("tokens"))

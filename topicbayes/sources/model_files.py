@@ -65,12 +65,13 @@ def write_priors(spark: SparkSession, log_priors: Sequence[float], path: str) ->
 
 
 def write_predictions(predictions: DataFrame, path: str, id_col: str = "article_id") -> DataFrame:
-    """Write one prediction line per document, ordered by id, and return the lines."""
+    """Write one prediction line per document, ordered by id, and return the written lines in that order."""
     lines = predictions.select(
         F.col(id_col), F.format_string(PREDICTION_FORMAT, F.col(id_col), F.col("label")).alias("line")
     ).orderBy(id_col)
     lines.select("line").write.mode("errorifexists").text(path)
-    return predictions.sparkSession.read.text(path).select(F.col("value").alias("line"))
+    written = predictions.sparkSession.read.text(path).select(F.col("value").alias("line"))
+    return written.orderBy(F.regexp_extract("line", r"docId=(-?\d+)", 1).cast("long"))
 
 
 def _is_number(col) -> F.Column:

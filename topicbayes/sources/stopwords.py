@@ -15,11 +15,6 @@ from pyspark.sql import functions as F
 
 from topicbayes.functions.text import java_trim
 
-# Stop lists become literal sets inside the cleaning expressions, so they must
-# stay small; a list past this size is a configuration error, not a stop list.
-MAX_STOP_WORDS = 50_000
-
-
 @dataclass(frozen=True)
 class StopWords:
     """The two stop lists as plain word tuples, in a stable order."""
@@ -38,10 +33,8 @@ def read_stopwords(stop_lists: DataFrame) -> DataFrame:
 
 
 def collect_stopwords(stop_lists: DataFrame) -> StopWords:
-    """Bring both lists to the driver, checking that they are small."""
-    rows = read_stopwords(stop_lists).limit(MAX_STOP_WORDS + 1).collect()
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"stop lists hold more than {MAX_STOP_WORDS} words")
+    """Bring both lists to the driver; they become literal sets inside the cleaning expressions."""
+    rows = read_stopwords(stop_lists).collect()
     stage1 = sorted(r["word"] for r in rows if r["stage"] == 1)
     stage2 = sorted(r["word"] for r in rows if r["stage"] == 2)
     return StopWords(tuple(stage1), tuple(stage2))
