@@ -54,7 +54,7 @@ def test_round_trip_and_existing_folder(spark, scratch):
     table = spark.createDataFrame([("profit", math.log(4 / 13), math.log(1 / 12), math.log(2 / 12), math.log(1 / 10)),
                                    ('"', float("-inf"), -1e-300, 1.5e-7, -0.1)],
                                   "word string, l_0 double, l_1 double, l_2 double, l_3 double")
-    model = Model(classes=CLASSES, table=table, log_priors=(math.log(2 / 6),) * 3 + (float("-inf"),), vocab_size=2)
+    model = Model(classes=CLASSES, table=table, log_priors=(math.log(2 / 6),) * 3 + (float("-inf"),))
     path = os.path.join(scratch, "likelihoods")
     written = model_files.write_likelihoods(model, path)
     assert {r["word"] for r in written.collect()} == {"profit", '"'}

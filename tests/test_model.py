@@ -181,25 +181,44 @@ def test_likelihoods_sum_to_one_per_class(spark, sf001):
         assert r["s"] == pytest.approx(1.0, abs=1e-9)
 
 
-def test_salted_lookup_gives_the_same_scores(spark, sf001):
-    from topicbayes.operators import model as model_ops
-
+@pytest.fixture
+def no_broadcast(spark):
+    """Joins by shuffle, and splits every partition that stands out, however small."""
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    previous = {key: spark.conf.get(key, None) for key in small}
+    for key, value in small.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in previous.items():
+        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_shuffled_lookup_gives_the_same_scores(spark, sf001, request):
     corpus = NewsCorpus(spark, sf001)
     model = corpus.train("token")
-    tokens = corpus.incoming_tokens()
-    broadcast = score_documents(tokens, model).collect()
-    hot = tuple(r["word"] for r in model.table.orderBy(F.desc("n_0")).limit(20).collect())
-    salted_model = model_ops.TrainedModel(classes=model.classes, table=model.table, log_priors=model.log_priors,
-                                          vocab_size=model.vocab_size, hot_words=hot)
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        salted = score_documents(tokens, salted_model, broadcast_words=0)
-        rows = salted.collect()
-        assert "BroadcastHashJoin" not in salted._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-    assert sorted(rows) == sorted(broadcast)
+    broadcast = score_documents(corpus.incoming_tokens(), model).collect()
+    request.getfixturevalue("no_broadcast")
+    shuffled = score_documents(corpus.incoming_tokens(), model)
+    assert sorted(shuffled.collect()) == sorted(broadcast)
+    assert "BroadcastHashJoin" not in shuffled._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_word_in_every_document_is_split_over_tasks(spark, no_broadcast):
+    model = _small_model(spark)
+    # Made-up documents: a known word in all of them, and a rare unknown one each.
+    docs = spark.range(0, 60_000, 1, 8).select(F.col("id").alias("doc_id"), F.array(F.lit("profit"), F.concat(F.lit("rare"), "id")).alias("tokens"))
+    scores = score_documents(docs, model, "doc_id")
+    got = scores.groupBy("unknown_tokens", F.round("s_0", 6).alias("s")).count().collect()
+    expected = math.log(2 / 6) + math.log(4 / 13) + math.log(1e-10)
+    assert [(r["unknown_tokens"], r["count"]) for r in got] == [(1, 60_000)] and got[0]["s"] == pytest.approx(expected, abs=1e-5)
+    scores.collect()
+    assert "skew=true" in scores._jdf.queryExecution().executedPlan().toString()
 
 
 def test_cross_validation_matches_five_separate_trainings(spark, sf001):
@@ -216,19 +235,10 @@ def test_cross_validation_matches_five_separate_trainings(spark, sf001):
         assert got[k] == (scored, correct)
 
 
-def test_cross_validation_salted_join_equals_broadcast(spark, sf001):
-    from topicbayes.operators.cross_validation import cross_validate
-
-    corpus = NewsCorpus(spark, sf001)
-    args = (corpus.tokens(), corpus.doc_classes(), corpus.positions(), corpus.classes, corpus.stop_words.stage2)
-    broadcast = cross_validate(*args).collect()
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        salted = cross_validate(*args, broadcast_words=0).collect()
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-    assert salted == broadcast
+def test_cross_validation_does_not_depend_on_the_join(spark, sf001, request):
+    broadcast = scoring_jobs.cross_validate_model(spark, sf001).collect()
+    request.getfixturevalue("no_broadcast")
+    assert scoring_jobs.cross_validate_model(spark, sf001).collect() == broadcast
 
 
 def test_unknown_tokens_never_change_a_label(spark):

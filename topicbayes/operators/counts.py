@@ -10,15 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicbayes.functions.text import drop_stopword_tokens
-
-# Substrings up to this many characters are matched by equality; a longer
-# vocabulary word is found through its first MAX_SUBSTRING characters and
-# then confirmed with a containment test.
-MAX_SUBSTRING = 64
+from topicbayes.session import reliable
 
 
 def count_columns(classes: Sequence[str]) -> list[str]:
@@ -35,39 +31,6 @@ def with_classes(tokens: DataFrame, doc_classes: DataFrame, id_col: str) -> Data
     return tokens.join(doc_classes.select(id_col, "classes"), id_col, "left")
 
 
-def observe_documents(docs: DataFrame, observation: Observation | None, n_classes: int) -> DataFrame:
-    """Count documents and class memberships as rows pass, one row per document.
-
-    The counts arrive with whatever job runs the plan, so N and N(c) cost no
-    pass of their own.
-    """
-    if observation is None:
-        return docs
-    return docs.observe(
-        observation, F.count(F.lit(1)).alias("n"), *[F.sum(f"f_{i}").alias(f"c_{i}") for i in range(n_classes)]
-    )
-
-
-def observed_metrics(observation: Observation) -> dict:
-    """The metrics of a finished observation; empty when no row passed through it.
-
-    A plan over empty input runs no task that reports metrics, and the
-    observation then holds an empty row that cannot be converted.
-    """
-    from py4j.protocol import Py4JJavaError
-
-    try:
-        return dict(observation.get)
-    except Py4JJavaError:
-        return {}
-
-
-def observed_statistics(observation: Observation, n_classes: int) -> tuple[int, list[int]]:
-    """N and N(c) from an observation filled by ``observe_documents``."""
-    metrics = observed_metrics(observation)
-    return int(metrics.get("n") or 0), [int(metrics.get(f"c_{i}") or 0) for i in range(n_classes)]
-
-
 def vocabulary(tokens: DataFrame, stage2: Sequence[str]) -> DataFrame:
     """V: the distinct non-stage-2 tokens of all documents."""
     return (
@@ -77,20 +40,19 @@ def vocabulary(tokens: DataFrame, stage2: Sequence[str]) -> DataFrame:
 
 
 def word_class_counts(tokens: DataFrame, doc_classes: DataFrame, classes: Sequence[str],
-                      stage2: Sequence[str], id_col: str = "article_id",
-                      documents: Observation | None = None) -> DataFrame:
+                      stage2: Sequence[str], id_col: str = "article_id", by: Sequence[str] = ()) -> DataFrame:
     """One row per word of V with ``n_i`` = occurrences in documents carrying class i.
 
     Every word of V appears, with zeros for words seen only in unlabelled
-    documents.  ``documents``, when given, observes N and N(c) on the way.
+    documents.  ``by`` names columns of ``tokens`` to count apart, such as
+    the shard a document belongs to.
     """
     docs = with_classes(tokens, doc_classes, id_col).select(
-        drop_stopword_tokens(F.col("tokens"), stage2).alias("tokens"), *_class_flags(classes)
+        *by, drop_stopword_tokens(F.col("tokens"), stage2).alias("tokens"), *_class_flags(classes)
     )
-    docs = observe_documents(docs, documents, len(classes))
     flags = [f"f_{i}" for i in range(len(classes))]
-    exploded = docs.select(F.explode("tokens").alias("word"), *flags)
-    return exploded.groupBy("word").agg(*[F.sum(f).alias(n) for f, n in zip(flags, count_columns(classes))])
+    exploded = docs.select(*by, F.explode("tokens").alias("word"), *flags)
+    return exploded.groupBy(*by, "word").agg(*[F.sum(f).alias(n) for f, n in zip(flags, count_columns(classes))])
 
 
 def term_frequencies(tokens: DataFrame, stage2: Sequence[str], id_col: str = "article_id") -> DataFrame:
@@ -114,87 +76,49 @@ def class_term_counts_long(counts: DataFrame, classes: Sequence[str]) -> DataFra
     ).where(F.col("freq") > 0)
 
 
-def token_class_counts(tokens: DataFrame, doc_classes: DataFrame, classes: Sequence[str],
-                       id_col: str = "article_id", documents: Observation | None = None) -> DataFrame:
-    """m(t,c): occurrences of each token (stage-2 words included) in documents of class c.
-
-    Every token of every document appears, with zeros for tokens seen only in
-    unlabelled documents, so the same table also yields the vocabulary.
-    """
-    docs = with_classes(tokens, doc_classes, id_col).select("tokens", *_class_flags(classes))
-    docs = observe_documents(docs, documents, len(classes))
-    flags = [f"f_{i}" for i in range(len(classes))]
-    exploded = docs.select(F.explode("tokens").alias("token"), *flags)
-    return exploded.groupBy("token").agg(*[F.sum(f).alias(n) for f, n in zip(flags, count_columns(classes))])
-
-
-def substrings(tokens: DataFrame, max_length: int = MAX_SUBSTRING) -> DataFrame:
-    """Every substring of each token up to ``max_length`` characters, with its length.
-
-    The fan-out is at most ``max_length`` rows per character of the token, so
-    it stays linear in the token length however long the token is.
-    """
-    starts = tokens.select("token", F.explode(F.sequence(F.lit(1), F.length("token"))).alias("start"))
-    lengths = starts.select(
-        "token",
-        "start",
-        F.explode(
-            F.sequence(F.lit(1), F.least(F.lit(max_length), F.length("token") - F.col("start") + 1))
-        ).alias("len"),
-    )
-    return lengths.select("token", F.substring("token", F.col("start"), F.col("len")).alias("sub"), "len")
+def _words_of(tokens: DataFrame, stage2: Sequence[str]) -> DataFrame:
+    """The ``token`` column without stage-2 words, as ``word``."""
+    words = tokens.select(F.col("token").alias("word"))
+    return words.where(~F.col("word").isin(list(stage2))) if stage2 else words
 
 
-def match_substrings(tokens: DataFrame, vocab: DataFrame, max_length: int = MAX_SUBSTRING,
-                     broadcast_vocab: bool = False, tokens_are_distinct: bool = False) -> DataFrame:
+def match_substrings(tokens: DataFrame, vocab: DataFrame) -> DataFrame:
     """Pairs (token, word) with word in V occurring inside token, each pair once.
 
-    An equi-join of the tokens' substrings against the vocabulary replaces a
-    containment join of every token with every word.  Each word is looked up
-    by itself, or, when longer than ``max_length``, by its first
-    ``max_length`` characters and then confirmed with a containment test, so
-    one generation of substrings and one join serve every word.  With
-    ``broadcast_vocab`` (for a vocabulary of checked size) the substrings are
-    matched where they are generated and never shuffled.
+    An equi-join replaces a containment test of every token with every word:
+    each token is cut into its substrings of the lengths that V's words have.
+    A substring travels as a hash with its token's number, so rows stay small
+    however long the token is, and a match is confirmed on the text.  A
+    substring that very many tokens share, such as ``er``, makes a skewed
+    partition, which adaptive execution splits.
+
+    ``vocab`` is read twice; pass a stored table where it is costly.
     """
-    distinct_tokens = tokens.select("token") if tokens_are_distinct else tokens.select("token").distinct()
-    subs = substrings(distinct_tokens, max_length)
-    lookup = vocab.select(
-        "word",
-        F.when(F.length("word") <= max_length, F.col("word"))
-        .otherwise(F.substring("word", 1, max_length)).alias("key"),
-    )
-    if broadcast_vocab:
-        lookup = F.broadcast(lookup)
-    matched = subs.join(lookup, subs["sub"] == lookup["key"], "inner").where(
-        (F.length("word") <= max_length) | (F.instr(F.col("token"), F.col("word")) > 0)
-    )
-    return matched.select("token", "word").distinct()
+    numbered = reliable(tokens.select("token").distinct().withColumn("number", F.monotonically_increasing_id()), "tokens")
+    lengths = sorted(row["n"] for row in vocab.select(F.length("word").alias("n")).distinct().collect() if row["n"])
+    fitting = F.filter(F.lit(lengths).cast("array<int>"), lambda n: n <= F.length("token"))
+    cuts = numbered.select("number", "token", F.explode(fitting).alias("len"))
+    cuts = cuts.select("number", "token", "len", F.explode(F.sequence(F.lit(1), F.length("token") - F.col("len") + 1)).alias("start"))
+    hashed = cuts.select("number", F.xxhash64(F.substring("token", F.col("start"), F.col("len"))).alias("key"))
+    found = hashed.join(vocab.select("word", F.xxhash64("word").alias("key")), "key").select("number", "word").distinct()
+    return found.join(numbered, "number").where(F.contains("token", "word")).select("token", "word")
 
 
 def substring_word_class_counts(tokens: DataFrame, doc_classes: DataFrame, classes: Sequence[str],
-                                stage2: Sequence[str], id_col: str = "article_id",
-                                broadcast_words: int = 2_000_000,
-                                documents: Observation | None = None) -> DataFrame:
+                                stage2: Sequence[str], id_col: str = "article_id") -> DataFrame:
     """n(w,c) with substring counting: a token adds to every word of V it contains.
 
     A token occurrence counts at most once per word.  Every word of V appears,
     with zeros where it matched nothing in labelled documents.  One pass over
     the documents counts every token per class; that table, written once,
     gives V (its non-stage-2 tokens), the tokens to match and their counts.
-    V is broadcast to the substring match when its counted size allows.
     """
-    from topicbayes.session import reliable
-
-    per_token = reliable(token_class_counts(tokens, doc_classes, classes, id_col, documents), "token-counts")
-    vocab = per_token.select(F.col("token").alias("word")).where(
-        ~F.col("word").isin(list(stage2)) if stage2 else F.lit(True)
-    )
-    vocab_size = vocab.count()
     columns = count_columns(classes)
+    per_token = word_class_counts(tokens, doc_classes, classes, (), id_col).withColumnRenamed("word", "token")
+    per_token = reliable(per_token, "token-counts")
+    vocab = _words_of(per_token, stage2)
     labelled = per_token.where(sum(F.col(n) for n in columns) > 0)
-    pairs = match_substrings(labelled.select("token"), vocab, broadcast_vocab=vocab_size <= broadcast_words,
-                             tokens_are_distinct=True)
+    pairs = match_substrings(labelled, vocab)
     matched = pairs.join(labelled, "token").groupBy("word").agg(*[F.sum(n).alias(n) for n in columns])
     return vocab.join(matched, "word", "left").select(
         "word", *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in columns]
@@ -202,19 +126,23 @@ def substring_word_class_counts(tokens: DataFrame, doc_classes: DataFrame, class
 
 
 def substring_term_frequencies(tokens: DataFrame, stage2: Sequence[str], id_col: str = "article_id") -> DataFrame:
-    """Per document and word of V, the number of token occurrences containing the word."""
-    vocab = vocabulary(tokens, stage2)
-    occurrences = tokens.select(id_col, F.explode("tokens").alias("token")).groupBy(id_col, "token").agg(
-        F.count(F.lit(1)).alias("occ")
+    """Per document and word of V, the number of token occurrences containing the word.
+
+    The documents are read once, into a table of their token counts that
+    also gives V and the tokens to match.
+    """
+    occurrences = reliable(
+        tokens.select(id_col, F.explode("tokens").alias("token")).groupBy(id_col, "token").agg(F.count(F.lit(1)).alias("occ")),
+        "document-tokens",
     )
-    pairs = match_substrings(occurrences.select("token"), vocab)
+    pairs = match_substrings(occurrences, _words_of(occurrences, stage2).distinct())
     return occurrences.join(pairs, "token").groupBy(id_col, "word").agg(F.sum("occ").alias("freq"))
 
 
-def document_statistics(positions: DataFrame, doc_classes: DataFrame, classes: Sequence[str],
+def document_statistics(documents: DataFrame, doc_classes: DataFrame, classes: Sequence[str],
                         id_col: str = "article_id") -> tuple[int, list[int]]:
     """N and N(c), in one small aggregation over document ids and class arrays."""
-    docs = positions.select(id_col).distinct().join(doc_classes.select(id_col, "classes"), id_col, "left")
+    docs = documents.select(id_col).distinct().join(doc_classes.select(id_col, "classes"), id_col, "left")
     row = docs.select(*_class_flags(classes)).agg(
         F.count(F.lit(1)).alias("n"),
         *[F.sum(F.col(f"f_{i}")).alias(f"c_{i}") for i in range(len(classes))],

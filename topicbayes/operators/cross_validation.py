@@ -14,31 +14,21 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicbayes.functions.text import drop_stopword_tokens
-from topicbayes.operators.model import BROADCAST_WORDS, HOT_WORDS, NEG_INF
-from topicbayes.operators.scoring import aggregate_scores, best_label_columns, salted_lookup
-from topicbayes.operators.counts import observed_metrics
-from topicbayes.session import fresh_path
-
-
-def _write_observed(df: DataFrame, observation: Observation, metrics: list, name: str) -> DataFrame:
-    """Write ``df`` to the shared folder, observing ``metrics`` on the way, and read it back."""
-    spark = df.sparkSession
-    path = fresh_path(spark, name)
-    df.observe(observation, *metrics).write.parquet(path)
-    return spark.read.parquet(path)
+from topicbayes.operators.model import NEG_INF
+from topicbayes.operators.scoring import aggregate_scores, best_label_columns
+from topicbayes.session import reliable
 
 
 def _fold(id_col: str, folds: int):
     return F.pmod(F.col(id_col), F.lit(folds)).cast("int")
 
 
-def cross_validate(tokens: DataFrame, doc_classes: DataFrame, documents: DataFrame, classes: Sequence[str],
-                   stage2: Sequence[str], folds: int = 5, id_col: str = "article_id",
-                   broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
+def cross_validate(tokens: DataFrame, doc_classes: DataFrame, classes: Sequence[str], stage2: Sequence[str],
+                   folds: int = 5, id_col: str = "article_id") -> DataFrame:
     """Per fold: documents scored (those with a class), correct predictions, accuracy."""
     spark = tokens.sparkSession
     k_range = range(folds)
@@ -46,17 +36,16 @@ def cross_validate(tokens: DataFrame, doc_classes: DataFrame, documents: DataFra
     members = F.coalesce(F.col("classes"), F.array().cast("array<string>"))
     flags = [F.array_contains("classes", c).cast("long").alias(f"f_{i}") for i, c in enumerate(classes)]
     # Counting, fold statistics and scoring all read the tokenized corpus:
-    # written once, it is cleaned once, and the per-fold document counts are
-    # observed while it is written.
+    # written once, it is cleaned once.
     docs = tokens.join(doc_classes.select(id_col, "classes"), id_col, "left").select(
         id_col, _fold(id_col, folds).alias("fold"), "tokens", members.alias("classes")
     )
-    doc_stats = Observation("fold_documents")
-    docs = _write_observed(docs, doc_stats, [
+    docs = reliable(docs, "fold-documents")
+    fold_docs = docs.agg(
         *[F.sum(F.when(F.col("fold") == k, 1).otherwise(0)).alias(f"n_{k}") for k in k_range],
         *[F.sum(F.when((F.col("fold") == k) & F.array_contains("classes", c), 1).otherwise(0)).alias(f"c_{k}_{i}")
           for k in k_range for i, c in enumerate(classes)],
-    ], "fold-documents")
+    ).collect()[0].asDict()
     exploded = docs.select(
         F.explode(drop_stopword_tokens(F.col("tokens"), stage2)).alias("word"), "fold", *flags
     )
@@ -72,14 +61,11 @@ def cross_validate(tokens: DataFrame, doc_classes: DataFrame, documents: DataFra
     train_count = {(k, i): sum(F.col(f"n_{j}_{i}") for j in k_range) - F.col(f"n_{k}_{i}")
                    for k in k_range for i in c_range}
     in_vocab = {k: (total_occ - F.col(f"o_{k}")) > 0 for k in k_range}
-    table_stats = Observation("fold_tables")
-    counts = _write_observed(counted, table_stats, [
-        F.count(F.lit(1)).alias("words"),
+    counts = reliable(counted, "fold-counts")
+    stats = counts.agg(
         *[F.sum(F.when(in_vocab[k], 1).otherwise(0)).alias(f"v_{k}") for k in k_range],
         *[F.sum(train_count[(k, i)]).alias(f"t_{k}_{i}") for k in k_range for i in c_range],
-    ], "fold-counts")
-    stats = observed_metrics(table_stats)
-    fold_docs = observed_metrics(doc_stats)
+    ).collect()[0].asDict()
 
     n_all = sum(int(fold_docs.get(f"n_{k}") or 0) for k in k_range)
     class_all = [sum(int(fold_docs.get(f"c_{k}_{i}") or 0) for k in k_range) for i in c_range]
@@ -96,17 +82,12 @@ def cross_validate(tokens: DataFrame, doc_classes: DataFrame, documents: DataFra
                                     / F.lit(float((stats.get(f"t_{k}_{i}") or 0) + (stats.get(f"v_{k}") or 0)))))
           .alias(f"l_{k}_{i}") for k in k_range for i in c_range],
     )
-    vocab_size = int(stats.get("words") or 0)
-    hot: list[str] = []
-    if vocab_size > broadcast_words:
-        hot = [r["word"] for r in counts.orderBy(total_occ.desc(), "word").select("word").limit(HOT_WORDS).collect()]
 
-    # Each scored document's fold and classes ride along with its token counts.
+    # Each token occurrence carries its document's fold and classes, so the
+    # lookup by word is the only shuffle before the sums per document.
     scored_docs = docs.where(F.size("classes") > 0)
-    occ = scored_docs.select(id_col, "fold", "classes", F.explode_outer("tokens").alias("word")).groupBy(
-        id_col, "fold", "classes", "word"
-    ).agg(F.count("word").alias("n"))
-    joined = salted_lookup(occ, table, vocab_size, hot, id_col, broadcast_words)
+    occ = scored_docs.select(id_col, "fold", "classes", F.explode_outer("tokens").alias("word"), F.lit(1).alias("n"))
+    joined = occ.join(table, "word", "left")
     likelihoods = [
         F.element_at(F.array(*[F.col(f"l_{k}_{i}") for k in k_range]), F.col("fold") + 1) for i in c_range
     ]

@@ -16,21 +16,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicbayes.operators.counts import count_columns, observed_metrics, observed_statistics
-from topicbayes.session import fresh_path
+from topicbayes.operators.counts import count_columns
+from topicbayes.session import reliable
 
 NEG_INF = float("-inf")
-# Models with at most this many words are broadcast to score documents;
-# larger ones are joined by a shuffle with their most frequent words salted.
-BROADCAST_WORDS = 2_000_000
-# How many of the most frequent words are spread over several partitions
-# when a large model is joined by shuffle.
-HOT_WORDS = 64
 
 
 def likelihood_columns(classes: Sequence[str]) -> list[str]:
@@ -52,8 +46,6 @@ class Model:
     classes: tuple[str, ...]
     table: DataFrame
     log_priors: tuple[float, ...]
-    vocab_size: int
-    hot_words: tuple[str, ...] = ()
 
     def likelihoods(self) -> DataFrame:
         """Long form: (word, label, class_rank, log_likelihood)."""
@@ -82,10 +74,10 @@ class TrainedModel(Model):
     """A model with the counts it came from."""
 
     counts: DataFrame | None = None
+    vocab_size: int = 0
     n_docs: int = 0
     class_docs: tuple[int, ...] = ()
     class_totals: tuple[int, ...] = ()
-    extra: dict = field(default_factory=dict)
 
     def rows(self) -> DataFrame:
         """One row per word and class: word, label, class_rank, freq, log_likelihood, log_prior."""
@@ -110,33 +102,21 @@ def _likelihood(count: Column, total: int, vocab_size: int) -> Column:
     return F.ln((count + F.lit(1)).cast("double") / F.lit(float(total + vocab_size)))
 
 
-def model_from_counts(counts: DataFrame, classes: Sequence[str], n_docs: int | None = None,
-                      class_docs: Sequence[int] | None = None, hot_words: int = HOT_WORDS,
-                      documents: Observation | None = None) -> TrainedModel:
-    """Derive likelihoods and priors from a wide count table (word, n_0, n_1, ...).
+def model_from_counts(counts: DataFrame, classes: Sequence[str], n_docs: int, class_docs: Sequence[int]) -> TrainedModel:
+    """Derive likelihoods and priors from a wide count table (word, n_0, n_1, ...), N and N(c).
 
-    The count table is written to the shared folder first: the likelihoods
-    and any later scoring read it, and the written copy survives the loss of
-    an executor.  |V| and T(c) are observed while it is written.  N and N(c)
-    are given, or read from ``documents``, an observation filled by the same
-    job.
+    The count table is written to the shared folder first: |V|, T(c), the
+    likelihoods and any later scoring read it, and the written copy survives
+    the loss of an executor.
     """
     classes = tuple(classes)
     columns = count_columns(classes)
-    table_stats = Observation("count_table")
-    observed = counts.select("word", *[F.col(n).cast("long").alias(n) for n in columns]).observe(
-        table_stats, F.count(F.lit(1)).alias("v"), *[F.sum(n).alias(n) for n in columns]
-    )
-    path = fresh_path(counts.sparkSession, "counts")
-    observed.write.parquet(path)
-    if documents is not None:
-        n_docs, class_docs = observed_statistics(documents, len(classes))
-    if n_docs is None or n_docs <= 0:
+    if n_docs <= 0:
         raise ValueError("cannot train a model: there are no training documents")
-    counts = counts.sparkSession.read.parquet(path)
-    stats = observed_metrics(table_stats)
-    vocab_size = int(stats.get("v") or 0)
-    totals = tuple(int(stats.get(n) or 0) for n in columns)
+    counts = reliable(counts.select("word", *[F.col(n).cast("long").alias(n) for n in columns]), "counts")
+    stats = counts.agg(F.count(F.lit(1)).alias("v"), *[F.sum(n).alias(n) for n in columns]).collect()[0]
+    vocab_size = stats["v"]
+    totals = tuple(int(stats[n] or 0) for n in columns)
     priors = tuple(log_prior(int(d), n_docs) for d in class_docs)
     table = counts.select(
         "word",
@@ -144,16 +124,11 @@ def model_from_counts(counts: DataFrame, classes: Sequence[str], n_docs: int | N
         *[_likelihood(F.col(n), t, vocab_size).alias(l)
           for n, t, l in zip(columns, totals, likelihood_columns(classes))],
     )
-    hot: tuple[str, ...] = ()
-    if vocab_size > BROADCAST_WORDS and hot_words > 0:
-        total = sum(F.col(n) for n in columns)
-        hot = tuple(r["word"] for r in counts.orderBy(total.desc(), "word").select("word").limit(hot_words).collect())
     return TrainedModel(
         classes=classes,
         table=table,
         log_priors=priors,
         vocab_size=vocab_size,
-        hot_words=hot,
         counts=table,
         n_docs=n_docs,
         class_docs=tuple(int(d) for d in class_docs),

@@ -7,9 +7,9 @@ order wins, and when every score is -inf the first class does.
 
 Token occurrences are first counted per (document, word); documents arrive
 partitioned by id, so that needs no shuffle.  The counted occurrences are
-joined to the model by word: broadcast when the model is small enough, else
-by a shuffle join in which the model's most frequent words are salted so
-no single task receives all of their occurrences.  Known terms are summed as
+joined to the model by word.  Adaptive execution picks the join by measured
+size: a small model is broadcast, and under a large one the partitions of
+words that most documents contain are split.  Known terms are summed as
 decimals, which makes scores independent of partitioning and summation order.
 """
 
@@ -21,14 +21,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicbayes.operators.model import BROADCAST_WORDS, NEG_INF, Model, likelihood_columns
+from topicbayes.operators.model import NEG_INF, Model, likelihood_columns
 
 # The log-probability every unknown token adds to every class.
 UNKNOWN_WORD_LOG_PROB = math.log(1e-10)
 # Partial sums of known terms are exact decimals with this many places.
 SUM_TYPE = "decimal(38,18)"
-# How many ways a salted hot word's occurrences are spread.
-SALT_BUCKETS = 16
 
 
 def token_occurrences(tokens: DataFrame, id_col: str) -> DataFrame:
@@ -37,41 +35,16 @@ def token_occurrences(tokens: DataFrame, id_col: str) -> DataFrame:
     return exploded.groupBy(id_col, "word").agg(F.count("word").alias("n"))
 
 
-def salted_lookup(occurrences: DataFrame, lookup: DataFrame, vocab_size: int, hot_words, id_col: str,
-                  broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
-    """Left join of (id, word, ...) rows to a one-row-per-word ``lookup`` table.
+def lookup_join(occurrences: DataFrame, model: Model) -> DataFrame:
+    """Left join of rows with a ``word`` to the model's likelihood columns by exact word."""
+    return occurrences.join(model.table.select("word", *likelihood_columns(model.classes)), "word", "left")
 
-    The lookup is broadcast when its counted size is within
-    ``broadcast_words``.  Otherwise the join shuffles on (word, salt): each
-    hot word's occurrences are spread over ``SALT_BUCKETS`` salts by document
-    id, and its lookup row is copied once per salt; other words keep salt 0.
-    """
-    if vocab_size <= broadcast_words:
-        return occurrences.join(F.broadcast(lookup), "word", "left")
-    hot = list(hot_words)
-    if not hot:
-        return occurrences.join(lookup, "word", "left")
-    is_hot = F.col("word").isin(hot)
-    salt = F.pmod(F.xxhash64(F.col(id_col)), F.lit(SALT_BUCKETS)).cast("int")
-    left = occurrences.withColumn("_salt", F.when(is_hot, salt).otherwise(F.lit(0)))
-    replicas = F.when(is_hot, F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))).otherwise(F.array(F.lit(0)))
-    right = lookup.withColumn("_salt", F.explode(replicas))
-    return left.join(right, ["word", "_salt"], "left").drop("_salt")
-
-
-def lookup_join(occurrences: DataFrame, model: Model, id_col: str,
-                broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
-    """Left join of (id, word, ...) rows to the model's likelihood columns by exact word."""
-    lookup = model.table.select("word", *likelihood_columns(model.classes))
-    return salted_lookup(occurrences, lookup, model.vocab_size, model.hot_words, id_col, broadcast_words)
-
-
-def lookup_tokens(tokens: DataFrame, model: Model, id_col: str = "article_id",
-                  broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
+
+def lookup_tokens(tokens: DataFrame, model: Model, id_col: str = "article_id") -> DataFrame:
     """One row per token occurrence: id, 1-based pos, token, known."""
     occ = tokens.select(id_col, F.posexplode("tokens").alias("pos", "word"))
     first = likelihood_columns(model.classes)[0]
-    joined = lookup_join(occ, model, id_col, broadcast_words)
+    joined = lookup_join(occ, model)
     return joined.select(
         id_col, (F.col("pos") + 1).alias("pos"), F.col("word").alias("token"), F.col(first).isNotNull().alias("known")
     )
@@ -103,11 +76,9 @@ def aggregate_scores(joined: DataFrame, keys: Sequence[str], likelihoods: Sequen
     return summed.select(*keys, F.col("unknown_tokens").cast("long").alias("unknown_tokens"), *scores)
 
 
-def score_documents(tokens: DataFrame, model: Model, id_col: str = "article_id",
-                    broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
+def score_documents(tokens: DataFrame, model: Model, id_col: str = "article_id") -> DataFrame:
     """Wide scores: id, unknown_tokens and one unrounded score ``s_i`` per class."""
-    occ = token_occurrences(tokens, id_col)
-    joined = lookup_join(occ, model, id_col, broadcast_words)
+    joined = lookup_join(token_occurrences(tokens, id_col), model)
     likelihoods = [F.col(l) for l in likelihood_columns(model.classes)]
     priors = [F.lit(float(p)) for p in model.log_priors]
     return aggregate_scores(joined, [id_col], likelihoods, priors)

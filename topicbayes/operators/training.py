@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicbayes.operators.counts import substring_word_class_counts, word_class_counts
+from topicbayes.operators.counts import document_statistics, substring_word_class_counts, word_class_counts
 from topicbayes.operators.model import TrainedModel, model_from_counts
 
 MATCH_MODES = ("token", "substring")
@@ -25,16 +25,13 @@ def train(tokens: DataFrame, doc_classes: DataFrame, classes: Sequence[str], sta
 
     ``tokens`` holds every training document once, labelled or not, and so
     defines N; ``doc_classes`` the class array of each labelled one.  N and
-    N(c) are observed by the counting job itself.
+    N(c) take a small job of their own, which reads no text.
     """
     if match not in MATCH_MODES:
         raise ValueError(f"match must be one of {MATCH_MODES}")
-    documents = Observation("training_documents")
-    if match == "token":
-        counts = word_class_counts(tokens, doc_classes, classes, stage2, id_col, documents)
-    else:
-        counts = substring_word_class_counts(tokens, doc_classes, classes, stage2, id_col, documents=documents)
-    return model_from_counts(counts, classes, documents=documents)
+    count = word_class_counts if match == "token" else substring_word_class_counts
+    n_docs, class_docs = document_statistics(tokens, doc_classes, classes, id_col)
+    return model_from_counts(count(tokens, doc_classes, classes, stage2, id_col), classes, n_docs, class_docs)
 
 
 def membership_array(memberships: DataFrame, id_col: str, label_col: str = "label") -> DataFrame:

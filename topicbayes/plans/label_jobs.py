@@ -57,8 +57,8 @@ def filter_by_class(spark: SparkSession, tables_dir: str, label: str = "ECAT") -
     """Cleaned documents carrying one class (exact, after trimming)."""
     corpus = NewsCorpus(spark, tables_dir)
     members = label_ops.explode_labels(corpus.labelled()).where(F.col("label") == label)
-    cleaned = docs_ops.cleaned_documents(corpus.articles, corpus.stop_words.stage1)
-    return cleaned.join(members.select("article_id"), "article_id", "left_semi")
+    chosen = corpus.articles.join(members.select("article_id"), "article_id", "left_semi")
+    return docs_ops.cleaned_documents(chosen, corpus.stop_words.stage1)
 
 
 def label_line_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

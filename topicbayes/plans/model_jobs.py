@@ -11,8 +11,7 @@ from topicbayes.operators.model import model_from_counts
 from topicbayes.operators.sketches import approx_vocabulary_size as estimate_vocabulary_size
 from topicbayes.operators.sketches import frequent_terms
 from topicbayes.plans.corpus import NewsCorpus
-from topicbayes.plans.text_jobs import slice_numbered
-from topicbayes.session import fresh_path
+from topicbayes.session import fresh_path, reliable
 from topicbayes.sources import model_files
 
 
@@ -105,33 +104,26 @@ def complete_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.select("word", F.explode(entries).alias("e")).select("word", "e.label", "e.freq")
 
 
-def _shard_counts(corpus: NewsCorpus) -> tuple[DataFrame, DataFrame]:
-    """Class term counts of the two position halves, each counted on its own."""
-    positions = corpus.positions()
-    numbered = docs_ops.number_documents(positions, ["batch_id", "line_no", "article_id"])
-    n_docs = numbered.count()
-    tokens = corpus.tokens()
-    doc_classes = corpus.doc_classes()
-    shards = []
-    for lo, hi in ((1, n_docs // 2), (n_docs // 2 + 1, n_docs)):
-        ids = slice_numbered(numbered, lo, hi).select("article_id")
-        shard_tokens = tokens.join(ids, "article_id", "left_semi")
-        counts = count_ops.word_class_counts(shard_tokens, doc_classes, corpus.classes, corpus.stop_words.stage2)
-        shards.append(counts)
-    return shards[0], shards[1]
+def _shard_counts(corpus: NewsCorpus) -> DataFrame:
+    """Class term counts of the two position halves, side by side: shard, word and one count per class.
+
+    Every document is tagged with its shard and read once.
+    """
+    numbered = docs_ops.number_documents(corpus.positions(), ["batch_id", "line_no", "article_id"])
+    half = numbered.count() // 2
+    shards = numbered.select("article_id", F.when(F.col("doc_no") <= half, 1).otherwise(2).alias("shard"))
+    tokens = corpus.tokens().join(shards, "article_id")
+    return count_ops.word_class_counts(tokens, corpus.doc_classes(), corpus.classes, corpus.stop_words.stage2, by=["shard"])
 
 
-def merge_shard_counts(first: DataFrame, second: DataFrame, classes) -> DataFrame:
-    """Bag union of two wide count tables, summed per word."""
-    columns = count_ops.count_columns(classes)
-    return first.unionByName(second).groupBy("word").agg(*[F.sum(n).alias(n) for n in columns])
+def merge_shard_counts(shards: DataFrame, classes) -> DataFrame:
+    """The counts of all shards summed per word; the words of all shards together are V."""
+    return shards.groupBy("word").agg(*[F.sum(n).alias(n) for n in count_ops.count_columns(classes)])
 
 
 def merge_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     corpus = NewsCorpus(spark, tables_dir)
-    first, second = _shard_counts(corpus)
-    merged = merge_shard_counts(first, second, corpus.classes)
-    return count_ops.class_term_counts_long(merged, corpus.classes)
+    return count_ops.class_term_counts_long(merge_shard_counts(_shard_counts(corpus), corpus.classes), corpus.classes)
 
 
 def _save(corpus: NewsCorpus, model) -> None:
@@ -156,12 +148,7 @@ def train_model_substring(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_sharded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts from two shards kept as tables and merged; V, N and N(c) from all documents."""
     corpus = NewsCorpus(spark, tables_dir)
-    kept = []
-    for shard in _shard_counts(corpus):
-        path = fresh_path(spark, "shard-counts")
-        shard.write.parquet(path)
-        kept.append(spark.read.parquet(path))
-    merged = merge_shard_counts(kept[0], kept[1], corpus.classes)
+    merged = merge_shard_counts(reliable(_shard_counts(corpus), "shard-counts"), corpus.classes)
     n_docs, class_docs = count_ops.document_statistics(corpus.positions(), corpus.doc_classes(), corpus.classes)
     model = model_from_counts(merged, corpus.classes, n_docs, class_docs)
     _save(corpus, model)

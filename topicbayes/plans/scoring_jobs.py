@@ -16,23 +16,9 @@ from topicbayes.sources import model_files
 
 
 def _vocabulary_model(corpus: NewsCorpus) -> Model:
-    """V as a lookup table with no likelihoods, for checking which tokens are known.
-
-    V is written to the shared folder once and its size observed on the way,
-    which decides whether lookups broadcast it.
-    """
-    from pyspark.sql import Observation
-
-    from topicbayes.operators.counts import observed_metrics
-
-    size = Observation("vocabulary_size")
-    path = fresh_path(corpus.spark, "vocabulary")
-    vocabulary(corpus.tokens(), corpus.stop_words.stage2).withColumn("l_0", F.lit(0.0)).observe(
-        size, F.count(F.lit(1)).alias("words")
-    ).write.parquet(path)
-    vocab = corpus.spark.read.parquet(path)
-    return Model(classes=("known",), table=vocab, log_priors=(0.0,),
-                 vocab_size=int(observed_metrics(size).get("words") or 0))
+    """V as a lookup table with no likelihoods, for checking which tokens are known."""
+    vocab = vocabulary(corpus.tokens(), corpus.stop_words.stage2).withColumn("l_0", F.lit(0.0))
+    return Model(classes=("known",), table=reliable(vocab, "vocabulary"), log_priors=(0.0,))
 
 
 def lookup_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,5 +143,5 @@ def accuracy_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cross_validate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-fold accuracy by article_id modulo 5, all folds trained in one pass."""
     corpus = NewsCorpus(spark, tables_dir)
-    return cross_validate(corpus.tokens(), corpus.doc_classes(), corpus.positions(), corpus.classes,
-                          corpus.stop_words.stage2, folds=5, id_col="article_id")
+    return cross_validate(corpus.tokens(), corpus.doc_classes(), corpus.classes, corpus.stop_words.stage2,
+                          folds=5, id_col="article_id")

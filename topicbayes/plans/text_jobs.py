@@ -92,7 +92,8 @@ def slice_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     numbered = docs_ops.number_documents(corpus.positions(), ["batch_id", "line_no", "article_id"])
     n_docs = numbered.count()
     shard = slice_numbered(numbered, 1, n_docs // 2)
-    cleaned = docs_ops.cleaned_documents(corpus.articles, corpus.stop_words.stage1)
+    chosen = corpus.articles.join(shard, "article_id", "left_semi")
+    cleaned = docs_ops.cleaned_documents(chosen, corpus.stop_words.stage1)
     return shard.join(cleaned, "article_id").select("article_id", "doc_no", "text")
 
 

@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicbayes.session import reliable
 from topicbayes.functions.text import java_trim
 from topicbayes.operators.model import Model, likelihood_columns
 
@@ -156,21 +157,9 @@ def load_model(likelihood_lines_df: DataFrame, prior_lines_df: DataFrame, classe
     """A scoring model from stored likelihood and prior lines.
 
     The lines are validated once into a table in the shared folder.  The
-    rejected ones are written to ``quarantine_path`` when given, and the
-    accepted words are counted while the table is written.
+    rejected ones are written to ``quarantine_path`` when given.
     """
-    from pyspark.sql import Observation
-
-    from topicbayes.operators.counts import observed_metrics
-    from topicbayes.session import fresh_path
-
-    spark = likelihood_lines_df.sparkSession
-    checked = validate_likelihood_lines(likelihood_lines_df, len(classes))
-    accepted = Observation("accepted_words")
-    path = fresh_path(spark, "validated-lines")
-    checked.observe(accepted, F.sum(F.when(F.col("reason").isNull(), 1).otherwise(0)).alias("words")) \
-        .write.parquet(path)
-    validated = spark.read.parquet(path)
+    validated = reliable(validate_likelihood_lines(likelihood_lines_df, len(classes)), "validated-lines")
     if quarantine_path is not None:
         validated.where(F.col("reason").isNotNull()).select("shard", "line_no", "line", "reason") \
             .write.mode("errorifexists").parquet(quarantine_path)
@@ -178,9 +167,7 @@ def load_model(likelihood_lines_df: DataFrame, prior_lines_df: DataFrame, classe
         F.get(F.col("fields"), 0).alias("word"),
         *[_parse_number(F.get(F.col("fields"), i + 1)).alias(l) for i, l in enumerate(likelihood_columns(classes))],
     )
-    vocab_size = int(observed_metrics(accepted).get("words") or 0)
-    return Model(classes=tuple(classes), table=table, log_priors=read_priors(prior_lines_df, classes),
-                 vocab_size=vocab_size)
+    return Model(classes=tuple(classes), table=table, log_priors=read_priors(prior_lines_df, classes))
 
 
 def read_line_files(spark: SparkSession, path: str) -> DataFrame:
