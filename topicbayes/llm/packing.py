@@ -22,13 +22,32 @@ from topicbayes.llm.subwords import PieceEncoder, read_tokenizer
 from topicbayes.session import reliable
 
 _BATCH = 256
+#: Columns that tell pieces of equal length apart.
+RANK = ("part", "place")
+
+
+def ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds part and place to a task's pieces: the task's number, and how many pieces of the same length it gave before.
+
+    The two are written with the piece, so they hold once the result is stored.
+    """
+    part, seen = TaskContext.get().partitionId(), {}
+    for batch in batches:
+        lengths = batch["length"].to_numpy(zero_copy_only=False)
+        order = np.argsort(lengths, kind="stable")
+        values, first, counts = np.unique(lengths[order], return_index=True, return_counts=True)
+        place = np.empty(len(lengths), np.int64)
+        place[order] = np.arange(len(lengths)) - np.repeat(first, counts) + np.repeat([seen.get(v, 0) for v in values], counts)
+        for value, count in zip(values, counts, strict=True):
+            seen[value] = seen.get(value, 0) + int(count)
+        yield pa.record_batch([*batch.columns, pa.array(np.full(len(lengths), part), pa.int64()), pa.array(place)], names=[*batch.schema.names, *RANK])
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
     """Each document's ids in pieces of at most ``capacity``.
 
-    Returns doc_id, piece (from 0), start (ids before the piece), length, and ids (little-endian
-    unsigned 32-bit numbers).  Every document ends with ``end_id``; a null text is an empty one, so
+    Returns doc_id, piece (from 0), start (ids before the piece), length, ids (little-endian
+    unsigned 32-bit numbers), and part and place (see ``ranked``).  Every document ends with ``end_id``; a null text is an empty one, so
     it gives that id alone.  Only a document over ``capacity`` is cut: into full pieces, behind a
     first one that takes the rest.  Repeated rows and null doc_ids are packed like others.
     """
@@ -53,7 +72,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
                 )
 
     slim = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return slim.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return slim.mapInArrow(lambda batches: ranked(cut(batches)), "doc_id long, piece int, start long, length long, ids binary, part long, place long")
 
 
 def fullest(available: list[tuple[int, int]], capacity: int) -> list[tuple[int, int]]:
@@ -107,38 +126,15 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, int
     return slots
 
 
-def ranked_pieces(pieces: DataFrame) -> DataFrame:
-    """Adds part and place: which task wrote a piece, and how many of its length that task wrote before.
-
-    The two are written with the piece, so they hold once the result is stored.
-    """
-    names = pieces.columns
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, seen = TaskContext.get().partitionId(), {}
-        for batch in batches:
-            lengths = batch["length"].to_numpy(zero_copy_only=False)
-            order = np.argsort(lengths, kind="stable")
-            values, first, counts = np.unique(lengths[order], return_index=True, return_counts=True)
-            place = np.empty(len(lengths), np.int64)
-            place[order] = np.arange(len(lengths)) - np.repeat(first, counts) + np.repeat([seen.get(v, 0) for v in values], counts)
-            for value, count in zip(values, counts, strict=True):
-                seen[value] = seen.get(value, 0) + int(count)
-            yield pa.record_batch([*batch.columns, pa.array(np.full(len(lengths), part), pa.int64()), pa.array(place)], names=[*names, "part", "place"])
-
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return pieces.mapInArrow(number, f"{schema}, part long, place long")
-
-
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Gives every piece its ``sequence_id`` and ``offset``, gapless from 0, keeping its other columns.
 
-    ``pieces`` needs a ``length`` from 1 to ``capacity``.  Pieces of equal length are interchangeable;
+    ``pieces`` needs a ``length`` from 1 to ``capacity``, and ``part`` and ``place``, which go.  Pieces of equal length are interchangeable;
     each gets a rank among them, and the rank its place.  Ranks come from per-task counts, so a length
     that a third of all pieces share needs no task of its own.  An empty table stays empty.
     """
     spark = pieces.sparkSession
-    stored = reliable(ranked_pieces(pieces), "packing-pieces")
+    stored = reliable(pieces, "packing-pieces")
     per_part = stored.groupBy("length", "part").agg(F.count("*").alias("n"))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = reliable(per_part.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))), "packing-offsets")
@@ -158,7 +154,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     ranked = stored.join(offsets.select("length", "part", "before"), ["length", "part"])
     placed = ranked.withColumn("at", place("length", F.col("before") + F.col("place")))
-    return placed.select(*pieces.columns, "at.sequence_id", "at.offset")
+    return placed.select(*[c for c in pieces.columns if c not in RANK], "at.sequence_id", "at.offset")
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 2, capacity: int = 1024) -> DataFrame:

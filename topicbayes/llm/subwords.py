@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 #: Pieces kept by one Python worker.  Once it is full, further new pieces are encoded each time they are met.
-CACHED_PIECES = 600_000
+CACHED_PIECES = 300_000
 
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _LETTER = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u02af"
