@@ -12,7 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+#: Bytes and texts of a block.  Array operations take some fifty times a block's bytes.
+BLOCK_BYTES, BLOCK_ROWS = 1 << 18, 1 << 10
 MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -36,7 +37,7 @@ BYTE_CODES = salts(256)
 
 
 def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Runs of whole texts of about ``size`` bytes: first row, offsets from 0, UTF-8 bytes.
+    """Runs of at most BLOCK_ROWS whole texts of about ``size`` bytes: first row, offsets from 0, UTF-8 bytes.
 
     A null text is an empty one.  A text longer than ``size`` makes a block of its own.
     """
@@ -49,6 +50,7 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, np.n
     row = 0
     while row < len(texts):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
+        end = min(end, row + BLOCK_ROWS)
         yield row, offsets[row : end + 1] - offsets[row], data[offsets[row] : offsets[end]]
         row = end
 
