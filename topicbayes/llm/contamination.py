@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from topicbayes.llm.texts import WordHasher, blocks
+from topicbayes.llm.texts import WordHasher, blocks, id_and_text
 from topicbayes.session import reliable
 
 #: Words are runs of letters, digits and non-ASCII characters.
@@ -94,7 +94,7 @@ def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
             lists = [pa.ListArray.from_arrays(edges, pa.array(x[order])) for x in (doc, place)]
             yield pa.record_batch([pa.array(distinct), *lists], names=["term", "docs", "places"])
 
-    slim = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    slim = id_and_text(docs.where(F.col("doc_id").isNotNull()))
     return slim.mapInArrow(post, "term long, docs array<long>, places array<int>")
 
 
@@ -159,8 +159,7 @@ def compare(docs: DataFrame, candidates: DataFrame, window: int) -> DataFrame:
                 out.append({"n_hit": int(hit.sum()), "items": sorted(exact), "near_items": sorted(near - exact)})
         return pa.array(out, pa.struct([("n_hit", pa.int64()), ("items", pa.list_(pa.string())), ("near_items", pa.list_(pa.string()))]))
 
-    text = F.col("text").cast("string")
-    texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), text.alias("text"))
+    texts = id_and_text(docs.where(F.col("doc_id").isNotNull()))
     joined = texts.where(aligned_to_any(_cell(F.xxhash64("doc_id")))).join(by_doc, "doc_id")
     return joined.select("doc_id", F.xxhash64("text").alias("text_hash"), check("text", "items").alias("found")).select("doc_id", "text_hash", "found.*").distinct()
 

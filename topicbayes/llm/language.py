@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from topicbayes.llm.grams import fold_case, gram_cells
 from topicbayes.llm.samples import stratified
-from topicbayes.llm.texts import blocks
+from topicbayes.llm.texts import blocks, bound_batches
 
 GRAMS, CELLS = (1, 2, 3, 4), 1 << 13
 UNKNOWN = "und"
@@ -82,6 +82,7 @@ def train(labelled: DataFrame, per_language: int = 500, landmarks: int = 192, ri
                 bits = np.packbits(presence(offsets, data), axis=1)
                 yield pa.record_batch([batch["lang"].slice(row, len(bits)), pa.array([b.tobytes() for b in bits], pa.binary())], names=["lang", "bits"])
 
+    bound_batches(labelled.sparkSession)
     usable = labelled.where(F.col("text").rlike(r"\p{L}"))
     sample = stratified(usable, "lang", F.col("doc_id"), per_language).select(F.col("text").cast("string"), F.col("lang").cast("string"))
     rows = sorted(sample.mapInArrow(packed, "lang string, bits binary").collect())
@@ -101,6 +102,7 @@ def predicted_language(docs: DataFrame, model: LanguageModel | None) -> Column:
     nothing = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score")).cast(kind)
     if model is None:
         return nothing
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf(kind)

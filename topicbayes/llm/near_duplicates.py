@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicbayes.llm.components import connected_components
-from topicbayes.llm.texts import WordHasher, blocks, salts, shingles
+from topicbayes.llm.texts import WordHasher, blocks, id_and_text, salts, shingles
 from topicbayes.session import reliable
 
 #: Min-hashes of a signature; the first BANDS * BAND_ROWS of them make the bands.
@@ -94,7 +94,7 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
                     names=["doc_id", "n_shingles", "digest", "signature"],
                 )
 
-    slim = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    slim = id_and_text(docs)
     return slim.mapInArrow(read, "doc_id long, n_shingles long, digest binary, signature binary")
 
 
@@ -110,7 +110,7 @@ def full_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
                 columns = [pa.array([x.tobytes() for x in column], pa.binary()) for column in (map(signature, sets), sets)]
                 yield pa.record_batch([batch["doc_id"].slice(row, len(sets)), *columns], names=["id", "signature", "members"])
 
-    slim = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(ids.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    slim = id_and_text(docs).join(ids.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
     return slim.mapInArrow(read, "id long, signature binary, members binary")
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from topicbayes.llm.subwords import PieceEncoder, read_tokenizer
+from topicbayes.llm.texts import id_and_text
 from topicbayes.session import reliable
 
 _BATCH = 256
@@ -71,7 +72,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
                     names=["doc_id", "piece", "start", "length", "ids"],
                 )
 
-    slim = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    slim = id_and_text(docs)
     return slim.mapInArrow(lambda batches: ranked(cut(batches)), "doc_id long, piece int, start long, length long, ids binary, part long, place long")
 
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicbayes.llm.texts import bound_batches
 from topicbayes.session import reliable
 
 KINDS = ("email", "ip", "card", "phone", "secret")
@@ -117,6 +118,7 @@ def scan(docs: DataFrame) -> DataFrame:
                 names=["doc_id", "text_hash", "base", "candidates"],
             )
 
+    bound_batches(docs.sparkSession)
     text = F.col("text").cast("string")
     slim = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
     span, candidate = "struct<start: int, end: int, kind: string>", "struct<start: int, end: int, label: string, value: long, kind: string>"

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from topicbayes.llm.texts import MULTIPLIER, blocks, mix, salts
+from topicbayes.llm.texts import MULTIPLIER, blocks, id_and_text, mix, salts
 from topicbayes.session import reliable
 
 #: Bytes that the rolling hash sees, and bounds of a chunk's length.  A chunk ends where the hash's top bits are 0.
@@ -71,7 +71,7 @@ def chunks(docs: DataFrame) -> DataFrame:
                     names=["doc_id", "start", "end", "digest"],
                 )
 
-    slim = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    slim = id_and_text(docs.where(F.col("doc_id").isNotNull()))
     return slim.mapInArrow(cut, "doc_id long, start int, end int, digest long")
 
 

@@ -11,10 +11,30 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: Bytes and texts of a block.  Array operations take some fifty times a block's bytes.
 BLOCK_BYTES, BLOCK_ROWS = 1 << 18, 1 << 10
 MULTIPLIER = 0x9E3779B97F4A7C15
+#: Rows that Spark hands to a Python function at a time, and the setting that says so.
+BATCH_ROWS, BATCH_SETTING = 1 << 10, "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Has Spark pass whole texts in small batches, unless the session sets a batch size itself.
+
+    An executor holds each batch several times over outside its heap, and Spark's own 10,000
+    rows are tens of megabytes of text.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_ROWS)
+
+
+def id_and_text(docs: DataFrame) -> DataFrame:
+    """The two columns that functions over whole texts read, to be passed in small batches."""
+    bound_batches(docs.sparkSession)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
 def mix(values: np.ndarray) -> np.ndarray:

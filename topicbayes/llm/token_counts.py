@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicbayes.llm.subwords import PieceEncoder, read_tokenizer
-from topicbayes.llm.texts import blocks
+from topicbayes.llm.texts import blocks, id_and_text
 
 #: Words a task reports as its most frequent, and words in the broadcast table.  They bound memory, not results.
 REPORTED, FREQUENT = 2_000, 50_000
@@ -96,5 +96,5 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
                     names=["doc_id", "n_bytes", "n_tokens"],
                 )
 
-    slim = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    slim = id_and_text(docs)
     return slim.mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
