@@ -45,16 +45,17 @@ def item_words(items: DataFrame) -> DataFrame:
 
 
 def item_terms(items: DataFrame) -> DataFrame:
-    """One row per word of an item: item_id, words, place (from 0) and term."""
+    """One row per word of an item: item (its number), size (in words), place (from 0) and term."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for item_id, words in zip(batch["item_id"], batch["words"], strict=True):
-                terms = np.frombuffer(words.as_py(), np.int64)
+            for item, words in zip(batch["item"].to_pylist(), batch["words"].to_pylist(), strict=True):
+                terms = np.frombuffer(words, np.int64)
                 n = len(terms)
-                yield pa.record_batch([pa.array([item_id.as_py()] * n, pa.string()), pa.array([words.as_py()] * n, pa.binary()), pa.array(np.arange(n, dtype=np.int32)), pa.array(terms)], names=["item_id", "words", "place", "term"])
+                columns = [np.full(n, item), np.full(n, n, np.int32), np.arange(n, dtype=np.int32), terms]
+                yield pa.record_batch([pa.array(c) for c in columns], names=["item", "size", "place", "term"])
 
-    return items.mapInArrow(spread, "item_id string, words binary, place int, term long")
+    return items.select("item", "words").mapInArrow(spread, "item long, size int, place int, term long")
 
 
 def _cell(hashed: Column) -> Column:
@@ -99,28 +100,27 @@ def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def aligned(index: DataFrame, terms: DataFrame, window: int) -> DataFrame:
-    """Where an item may stand in a document: doc_id, item_id, words and shift (the document's word at the item's start).
+    """Where an item may stand in a document: doc_id, item and shift (the document's word at the item's start).
 
     A window is ``window`` consecutive words of an item, or all of a shorter one.  Every window's
     rarest words must be present at their distances; nothing else is assumed of it.
     """
     sizes = index.groupBy("term").agg(F.sum(F.size("places")).alias("n"))
-    counted = terms.join(sizes, "term", "left").select("item_id", "words", "place", "term", F.coalesce("n", F.lit(0)).alias("n"))
-    length = F.length("words") / 8
-    first, last = F.greatest(F.col("place") - (window - 1), F.lit(0)), F.greatest(F.least(F.col("place"), length.cast("int") - window), F.lit(0))
+    counted = terms.join(sizes, "term", "left").select("item", "size", "place", "term", F.coalesce("n", F.lit(0)).alias("n"))
+    first, last = F.greatest(F.col("place") - (window - 1), F.lit(0)), F.greatest(F.least(F.col("place"), F.col("size") - window), F.lit(0))
     in_windows = counted.select("*", F.explode(F.sequence(first, last)).alias("start"))
-    rarity = Window.partitionBy("item_id", "words", "start").orderBy("n", "place")
-    found = Window.partitionBy("item_id", "words", "start")
+    rarity = Window.partitionBy("item", "start").orderBy("n", "place")
+    found = Window.partitionBy("item", "start")
     rare = in_windows.withColumn("rank", F.row_number().over(rarity)).withColumn("least", F.min("n").over(found))
     rare = reliable(rare.where((F.col("rank") <= RAREST) & (F.col("least") > 0)), "rare-words")
-    needed = rare.groupBy("item_id", "words", "start").agg(F.sort_array(F.collect_set("place")).alias("needed"))
-    needed = needed.groupBy("item_id", "words").agg(F.collect_set("needed").alias("needed"))
-    anchors = rare.select("item_id", "words", "place", "term").distinct()
-    postings = index.join(anchors, "term").select("item_id", "words", "place", F.explode(F.arrays_zip("docs", "places")).alias("p"))
-    lines = postings.groupBy("item_id", "words", F.col("p.docs").alias("doc_id"), (F.col("p.places") - F.col("place")).alias("shift"))
+    needed = rare.groupBy("item", "start").agg(F.sort_array(F.collect_set("place")).alias("needed"))
+    needed = needed.groupBy("item").agg(F.collect_set("needed").alias("needed"))
+    anchors = rare.select("item", "place", "term").distinct()
+    postings = index.join(anchors, "term").select("item", "place", F.explode(F.arrays_zip("docs", "places")).alias("p"))
+    lines = postings.groupBy("item", F.col("p.docs").alias("doc_id"), (F.col("p.places") - F.col("place")).alias("shift"))
     lines = lines.agg(F.collect_set("place").alias("present"))
     whole = F.exists("needed", lambda places: F.size(F.array_except(places, F.col("present"))) == 0)
-    return lines.join(needed, ["item_id", "words"]).where(whole).select("doc_id", "item_id", "words", "shift")
+    return lines.join(needed, "item").where(whole).select("doc_id", "item", "shift")
 
 
 def compare(docs: DataFrame, candidates: DataFrame, window: int) -> DataFrame:
@@ -172,10 +172,10 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 13, shar
     words, and a document without doc_id is never looked up, so neither is contaminated.  Items that
     are null, empty or repeated add nothing.  All columns of ``docs`` stay, and rows one for one.
     """
-    tests = reliable(item_words(items), "test-items")
+    tests = reliable(item_words(items).withColumn("item", F.monotonically_increasing_id()), "test-items")
     terms = item_terms(tests)
     index = reliable(build_index(docs, terms), "positional-index")
-    found = compare(docs, aligned(index, terms, window), window)
+    found = compare(docs, aligned(index, terms, window).join(tests, "item"), window)
     new = ("n_words", "n_hit", "items", "near_items", "contaminated")
     rest = [c for c in docs.columns if c not in new]
     text = F.col("text").cast("string")
