@@ -43,6 +43,28 @@ def test_repeated_passages_survive_shifts(docs):
     assert all(cleaned[k] == texts[k] for k in (1, 3, 4, 5, None)) and repeats.find_repeats(docs()).count() == 0
 
 
+def test_every_repeated_passage_is_found_whole(docs):
+    pick = random.Random(8)
+    prose = lambda n: "".join(pick.choice("abcdé fgh€") for _ in range(n))
+    passages, line = [prose(n) for n in (100, 101, 120, 180, 275, 314, 900)], prose(40)
+    rows = [(k, prose(pick.randrange(150)) + "".join(p + line + prose(pick.randrange(90)) for p in pick.sample(passages, 3))) for k in range(60)]
+    rows += [(60, rows[7][1]), (61, rows[7][1] + "x"), (62, "ab" * 300), (63, prose(99)), (64, passages[0])]
+    seen, expected = {}, {}
+    for i, text in rows:
+        for s in range(len(text) - 99):
+            first = seen.setdefault(text[s : s + 100], (i, s))
+            if first[0] != i or s - first[1] >= 100:
+                expected.setdefault(i, set()).update(range(s, s + 100))
+    texts, got = dict(rows), {}
+    for r in repeats.find_repeats(docs(*rows)).collect():
+        got.setdefault(r["doc_id"], set()).update(range(r["start"], r["end"]))
+        assert texts[r["doc_id"]][r["start"] :][:100] == texts[r["first_doc_id"]][r["first_start"] :][:100]
+        assert (r["first_doc_id"], r["first_start"]) < (r["doc_id"], r["start"])
+    assert got == expected
+    cleaned = {r["doc_id"]: r["text"] for r in repeats.remove_repeats(docs(*rows)).collect()}
+    assert cleaned == {i: "".join(c for k, c in enumerate(t) if k not in expected.get(i, ())) for i, t in rows}
+
+
 def shingle_set(text, n):
     found = re.findall(r"[^ \t-\r]+", (text or "").lower())
     return {tuple(found[k : k + n]) for k in range(max(1, len(found) - n + 1))} if found else set()
