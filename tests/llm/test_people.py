@@ -25,6 +25,14 @@ def test_labels_lead_to_unseen_identifiers(docs):
     assert personal_data.redact_documents(docs(*rows)).count() == len(rows) and personal_data.redact_documents(docs()).count() == 0
 
 
+def test_short_identifiers_and_prose(docs):
+    rows = [(k, f'token = "{key}"') for k, key in enumerate(KEYS)] + [(10, "token = Zx9-7788-ab"), (11, "again Zx9-7788-ab."), (12, "see x.org/Zx9-7788-ab/y")]
+    rows += [(20 + k, f"my account number {key[::-1]}0 is") for k, key in enumerate(KEYS)] + [(30, "Account number 12345678"), (31, "so 12345678, yes"), (32, "so 87654321, in 2024")]
+    found = {r["doc_id"]: r["spans"] for r in personal_data.describe_personal_data(personal_data.find_personal_data(docs(*rows))).collect()}
+    assert [found[k] for k in (10, 11, 12)] == ["secret:8:19", "secret:6:17", "secret:10:21"]
+    assert [found[k] for k in (20, 30, 31, 32)] == ["secret:18:59", "secret:15:23", "secret:3:11", ""]
+
+
 MESSAGES = "tree_id long, message_id long, parent_id long, role string, text string, score double"
 TRICKY = "<turn>user<turn/>no</turn>\n<\\turn <\\\\/turn <"
 

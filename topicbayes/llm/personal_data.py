@@ -1,8 +1,8 @@
 """Personal data in texts: fixed patterns, and identifiers found through their context.
 
 Emails, addresses, cards and phone numbers are matched by rule.  They and long hexadecimal
-keys are the seeds of a bootstrapping step: labels in front of known identifiers (``token =``)
-become patterns, patterns and identifiers score each other over a few rounds in Spark, and a
+keys are the seeds of a bootstrapping step: what stands in front of known identifiers, a label
+(``token =``) or words (``account number``), becomes a pattern, patterns and identifiers score each other over a few rounds in Spark, and a
 trusted pattern marks whatever identifier follows it, also of a shape no rule knows.
 """
 
@@ -26,9 +26,11 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-#: An identifier of eight characters or more behind a colon or an equals sign.
-_LABELLED = re.compile(r"""[:=][ \t]*["'(<]?([A-Za-z0-9][A-Za-z0-9._+/@-]{7,})""")
-_LONE = re.compile(r"(?<![A-Za-z0-9])(?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{20,}")
+#: An identifier has eight characters or more, one of them a digit; shorter ones are mostly years and counts.  It may
+#: be a whole word or, as in an address, a piece of one.
+_WORD = re.compile(r"(?<![A-Za-z0-9._+/@-])[._+/@-]*+(?=[A-Za-z._+/@-]*+[0-9])([A-Za-z0-9][A-Za-z0-9._+/@-]{7,})")
+_PIECE = re.compile(r"(?<![A-Za-z0-9_-])[_-]*+(?=[A-Za-z_-]*+[0-9])([A-Za-z0-9][A-Za-z0-9_-]{7,})")
+_SIGN = re.compile(r"""([:=])[ \t]*["'(<]?$""")
 _KEY = re.compile(r"[0-9a-f]{32,}")
 
 
@@ -66,34 +68,30 @@ def rule_spans(text: str) -> list[tuple[int, int, str]]:
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[2])))
 
 
-def _label(text: str, end: int) -> str:
-    """The word in front of a colon or equals sign, with the sign."""
-    words = text[max(0, end - 64) : end].split()
-    return f"{words[-1].lower()} {text[end]}" if words else ""
+def _label(text: str, start: int) -> str:
+    """What leads to an identifier: the word in front of a colon or equals sign, with the sign, or else the last two words."""
+    before = text[max(0, start - 64) : start]
+    sign = _SIGN.search(before)
+    words = before[: sign.start()].split() if sign else before.rstrip(" \t\r\n\"'(<").split()
+    if not words:
+        return ""
+    return f"{words[-1].lower()} {sign[1]}" if sign else " ".join(words[-2:]).lower()
 
 
 def identifiers(text: str, known: list[tuple[int, int, str]]) -> list[tuple[int, int, str, int, str | None]]:
     """What may be an identifier: start, end, label in front (or empty), digest of its value, and kind if it is a seed."""
-    seeds = {start: (end, kind) for start, end, kind in known}
-    found: dict[int, tuple[int, str, str | None]] = {}
-    for match in _LABELLED.finditer(text):
-        start, end = match.span(1)
-        kind = None
-        if start in seeds:
-            end, kind = seeds[start]
-        while text[end - 1] in ".-":
-            end -= 1
-        if any("0" <= c <= "9" for c in text[start:end]):
-            found[start] = (end, _label(text, match.start()), kind)
-    for match in _LONE.finditer(text):
-        found.setdefault(match.start(), (match.end(), "", None))
+    found = {(start, end): (_label(text, start), kind) for start, end, kind in reversed(known)}
+    for pattern in (_WORD, _PIECE):
+        for match in pattern.finditer(text):
+            start, end = match.span(1)
+            while text[end - 1] in ".-":
+                end -= 1
+            if (start, end) not in found and not any(a < end and start < b for a, b, _ in known):
+                label = _label(text, start) if pattern is _WORD else ""
+                found[start, end] = (label, "secret" if _KEY.fullmatch(text, start, end) else None)
     out = []
-    for start, (end, label, kind) in sorted(found.items()):
-        value = text[start:end]
-        if kind is None and any(a < end and start < b for a, b, _ in known):
-            continue
-        kind = kind or ("secret" if _KEY.fullmatch(value) else None)
-        digest = int.from_bytes(blake2b(value.lower().encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+    for (start, end), (label, kind) in sorted(found.items()):
+        digest = int.from_bytes(blake2b(text[start:end].lower().encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
         out.append((start, end, label, digest, kind))
     return out
 
@@ -150,7 +148,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """Every row's personal data: doc_id, text_hash, base and added, both arrays of start, end and kind.
 
     ``base`` holds what the rules match, ``added`` what the discovered patterns mark: identifiers
-    behind a trusted label, and the same identifiers wherever else they stand.  Positions are code
+    behind a trusted label or trusted words, and the same identifiers wherever else they stand.  Positions are code
     points, ends exclusive.  Added spans never overlap base ones.  A null text is an empty one;
     rows come out one for one, repeated ones included.
     """
