@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topicbayes.llm import contamination, language, near_duplicates, packing, personal_data
 from topicbayes.session import reliable
@@ -17,7 +18,10 @@ from topicbayes.sources.tables import table_path
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents without a recognisable language: those without text or without a letter."""
-    return docs.where(language.predicted_language(docs, language.train(docs))["lang_pred"] != language.UNKNOWN)
+    model = language.train(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(language.predicted_language(docs, model)["lang_pred"] != language.UNKNOWN)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

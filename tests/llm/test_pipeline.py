@@ -24,3 +24,10 @@ def test_every_stage_takes_effect(spark, docs, scratch):
     assert set(left) == set(range(20)) | {34} and left[34].endswith("mail [email]")
     packed = corpus_pipeline.run(spark, scratch)
     assert {r["doc_id"] for r in packed.select("doc_id").distinct().collect()} == set(left)
+
+
+def test_documents_stay_when_none_has_a_language(spark, docs):
+    import corpus_pipeline
+
+    left = corpus_pipeline.keep_known_languages(spark, docs((1, "some words"), (2, "12 34"), (3, None), (4, "é")), "")
+    assert {r["doc_id"] for r in left.collect()} == {1, 4}
