@@ -25,9 +25,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest doc_id of each group of near copies."""
+    """Keeps the document with the smallest doc_id of each group of near copies.
+
+    Rows with the same doc_id and text are one document.  Of those without doc_id one of each
+    text stays, if no document with a doc_id has that text.
+    """
     found = near_duplicates.near_duplicates(docs)
-    return docs.join(found.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    named = docs.where("doc_id IS NOT NULL")
+    kept = named.join(found.where("NOT kept").select("doc_id"), "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    texts = named.select(F.md5(F.col("text").cast("binary")).alias("\0text"))
+    nameless = docs.where("doc_id IS NULL").dropDuplicates(["text"])
+    nameless = nameless.join(texts, F.md5(F.col("text").cast("binary")) == F.col("\0text"), "left_anti")
+    return kept.select(*docs.columns).unionByName(nameless)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

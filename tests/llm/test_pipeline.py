@@ -31,3 +31,11 @@ def test_documents_stay_when_none_has_a_language(spark, docs):
 
     left = corpus_pipeline.keep_known_languages(spark, docs((1, "some words"), (2, "12 34"), (3, None), (4, "é")), "")
     assert {r["doc_id"] for r in left.collect()} == {1, 4}
+
+
+def test_one_of_each_exact_copy_stays(spark, docs):
+    import corpus_pipeline
+
+    a, b, c = (" ".join(words(k, 40)) for k in (1, 2, 3))
+    left = corpus_pipeline.drop_near_duplicates(spark, docs((1, a), (1, a), (2, a), (3, b), (None, b), (None, c), (None, c)), "")
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in left.collect()) == [(0, c), (1, a), (3, b)]
