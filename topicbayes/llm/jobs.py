@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicbayes.llm import contamination, language, near_duplicates, packing, personal_data, repeats, token_counts, urls
+from topicbayes.llm import contamination, language, near_duplicates, packing, personal_data, repeated_lines, repeats, token_counts, urls
 from topicbayes.sources.tables import table_path
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -71,3 +71,9 @@ def find_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85 hundredths of their three-word shingles."""
     return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"), words=3, percent=85)
+
+
+def drop_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines each document loses because another document has them, and a digest of what is left."""
+    left = repeated_lines.drop_repeated_lines(_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
