@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicbayes.llm import contamination, language, near_duplicates, packing, personal_data, repeated_lines, repeats, token_counts, urls
+from topicbayes.llm import (
+    contamination,
+    language,
+    near_duplicates,
+    packing,
+    personal_data,
+    repeated_lines,
+    repeats,
+    resampling,
+    token_counts,
+    urls,
+    vector_codes,
+)
+from topicbayes.session import reliable
 from topicbayes.sources.tables import table_path
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -77,3 +91,17 @@ def drop_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many lines each document loses because another document has them, and a digest of what is left."""
     left = repeated_lines.drop_repeated_lines(_table(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def draw_benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn the likelier the more their words and word pairs resemble benchmark texts."""
+    return resampling.resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def compress_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An eight-byte code for every embedding, how far it is off, and a digest of the codebooks."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    codebooks = vector_codes.learn_codebooks(vectors)
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    coded = vector_codes.add_label_error(reliable(vector_codes.encode(vectors, codebooks), "vector-codes"))
+    return coded.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
