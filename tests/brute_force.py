@@ -77,10 +77,11 @@ def tokens(body, stage1):
     return [x for x in clean(body, stage1).split(" ") if x]
 
 
-def train(docs: dict, doc_classes: dict, stage2, classes=CLASSES, substring=False):
+def train(docs: dict, doc_classes: dict, stage2, classes=CLASSES, substring=False, smoothing=1.0, least_documents=1):
     """docs: id -> tokens; doc_classes: id -> set of classes. Returns (L, priors, counts, V)."""
     stage2 = set(stage2)
-    vocab = sorted({t for toks in docs.values() for t in toks if t not in stage2})
+    held_by = Counter(t for toks in docs.values() for t in set(toks) if t not in stage2)
+    vocab = sorted(t for t, documents in held_by.items() if documents >= least_documents)
     counts = {c: Counter() for c in classes}
     for d, toks in docs.items():
         for c in doc_classes.get(d, ()):
@@ -97,7 +98,7 @@ def train(docs: dict, doc_classes: dict, stage2, classes=CLASSES, substring=Fals
                         counts[c][t] += 1
     n = len(docs)
     totals = {c: sum(counts[c][w] for w in vocab) for c in classes}
-    like = {(w, c): math.log((counts[c][w] + 1) / (totals[c] + len(vocab))) for w in vocab for c in classes}
+    like = {(w, c): math.log((counts[c][w] + smoothing) / (totals[c] + smoothing * len(vocab))) for w in vocab for c in classes}
     priors = {}
     for c in classes:
         k = sum(1 for d in docs if c in doc_classes.get(d, ()))

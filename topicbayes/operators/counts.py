@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from topicbayes.functions.text import drop_stopword_tokens
 from topicbayes.session import reliable
 
+#: The size of the largest map of hashed vocabulary words, as a power of two.
+MAP_BITS = 28
+
 
 def count_columns(classes: Sequence[str]) -> list[str]:
     return [f"n_{i}" for i in range(len(classes))]
@@ -82,24 +85,44 @@ def _words_of(tokens: DataFrame, stage2: Sequence[str]) -> DataFrame:
     return words.where(~F.col("word").isin(list(stage2))) if stage2 else words
 
 
+def _may_be_word(key: Column, vocab: DataFrame, words: int) -> Column:
+    """Whether a string's hash can be that of a vocabulary word, by a map with one bit for each hash value.
+
+    The map has at least eight bits a word up to 2**MAP_BITS bits (32 MB), so at most an eighth
+    of the other strings pass; of larger vocabularies more pass, which only costs time.  It is the result
+    of a scalar subquery, rows of 512 numbers of 64 bits.
+    """
+    bits = 1 << min(MAP_BITS, max(15, (8 * words).bit_length()))
+    place = lambda hashed: F.pmod(hashed, F.lit(bits).cast("long"))
+    cell, bit = (lambda p: F.shiftright(p, 6)), (lambda p: (p % 64).cast("int"))
+    set_bits = vocab.select(place(F.xxhash64("word")).alias("p")).select(cell(F.col("p")).alias("cell"), F.call_function("shiftleft", F.lit(1).cast("long"), bit(F.col("p"))).alias("bits"))
+    cells = set_bits.unionByName(vocab.sparkSession.range(bits >> 6).select(F.col("id").alias("cell"), F.lit(0).cast("long").alias("bits")))
+    in_order = lambda number: F.array_sort(F.collect_list(F.struct(number, "bits")))["bits"].alias("bits")
+    rows = cells.groupBy("cell").agg(F.bit_or("bits").alias("bits")).groupBy(F.shiftright("cell", 9).alias("row")).agg(in_order("cell"))
+    found = F.get(F.get(rows.agg(in_order("row")).scalar(), F.shiftright(place(key), 15).cast("int")), (cell(place(key)) % 512).cast("int"))
+    return F.getbit(found, bit(place(key))) == 1
+
+
 def match_substrings(tokens: DataFrame, vocab: DataFrame) -> DataFrame:
     """Pairs (token, word) with word in V occurring inside token, each pair once.
 
     An equi-join replaces a containment test of every token with every word:
     each token is cut into its substrings of the lengths that V's words have.
-    A substring travels as a hash with its token's number, so rows stay small
-    however long the token is, and a match is confirmed on the text.  A
-    substring that very many tokens share, such as ``er``, makes a skewed
-    partition, which adaptive execution splits.
+    Most substrings are no words, and a compact map of V's hashes drops them
+    before anything moves.  The others travel as a hash with their token's
+    number, so rows stay small however long the token is, and a match is
+    confirmed on the text.  A substring that very many tokens share, such as
+    ``er``, makes a skewed partition, which adaptive execution splits.
 
-    ``vocab`` is read twice; pass a stored table where it is costly.
+    ``vocab`` is read several times; pass a stored table where it is costly.
     """
     numbered = reliable(tokens.select("token").distinct().withColumn("number", F.monotonically_increasing_id()), "tokens")
-    lengths = sorted(row["n"] for row in vocab.select(F.length("word").alias("n")).distinct().collect() if row["n"])
-    fitting = F.filter(F.lit(lengths).cast("array<int>"), lambda n: n <= F.length("token"))
-    cuts = numbered.select("number", "token", F.explode(fitting).alias("len"))
+    known = vocab.agg(F.count("*").alias("words"), F.array_sort(F.collect_set(F.length("word"))).alias("lengths")).first()
+    lengths = F.lit([n for n in known["lengths"] if n]).cast("array<int>")
+    cuts = numbered.select("number", "token", F.explode(F.filter(lengths, lambda n: n <= F.length("token"))).alias("len"))
     cuts = cuts.select("number", "token", "len", F.explode(F.sequence(F.lit(1), F.length("token") - F.col("len") + 1)).alias("start"))
     hashed = cuts.select("number", F.xxhash64(F.substring("token", F.col("start"), F.col("len"))).alias("key"))
+    hashed = hashed.where(_may_be_word(F.col("key"), vocab, known["words"]))
     found = hashed.join(vocab.select("word", F.xxhash64("word").alias("key")), "key").select("number", "word").distinct()
     return found.join(numbered, "number").where(F.contains("token", "word")).select("token", "word")
 

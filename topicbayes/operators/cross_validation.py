@@ -1,107 +1,208 @@
 """K-fold cross-validation of the topic model in one counting pass.
 
-Fold k holds the documents with id mod K = k.  Instead of training K models
-from scratch, one aggregation keyed by word counts every (fold, class) pair
-and every fold's occurrences.  The model of fold k is the total minus fold
-k's part: its vocabulary is the words that occur outside fold k, and its
-counts and priors are differences of the totals.  A single join of the
-held-out documents' tokens against the resulting table then scores every
-fold at once, each document reading the columns of its own fold.
+Fold k holds the documents with id mod K = k.  Instead of training K models from scratch, one
+aggregation keyed by word counts every (fold, class) pair and the documents of every fold.  The
+model of fold k is the total minus fold k's part: its vocabulary is the words that occur in
+documents outside fold k, and its counts and priors are differences of the totals.  A single join
+of the held-out documents' words against the resulting table then scores every fold at once, each
+document reading the columns of its own fold.
+
+Words are counted per document while the documents are still partitioned by id.  That table is
+written once; counting and scoring both read it, so a text is cleaned once and a word moves once
+per document, however often it occurs there.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicbayes.functions.text import drop_stopword_tokens
-from topicbayes.operators.model import NEG_INF
-from topicbayes.operators.scoring import aggregate_scores, best_label_columns
+from topicbayes.operators.counts import count_columns
+from topicbayes.operators.model import NEG_INF, TrainedModel, log_prior, model_from_counts
+from topicbayes.operators.scoring import SUM_TYPE, UNKNOWN_WORD_LOG_PROB, aggregate_scores, best_label_columns, score_columns
 from topicbayes.session import reliable
 
 
-def _fold(id_col: str, folds: int):
-    return F.pmod(F.col(id_col), F.lit(folds)).cast("int")
+@dataclass
+class Folds:
+    """A corpus cut into folds, and what the model of each fold learned from the others.
 
+    ``words`` has one row per document and distinct token: id, fold, classes, word and n; a document
+    without tokens has one row with a NULL word.  ``counts`` has, for every word that is no stage-2
+    stop word, and for every fold k, ``d_k`` = training documents with the word and ``n_k_i`` = its
+    training occurrences in class i.
+    """
 
-def cross_validate(tokens: DataFrame, doc_classes: DataFrame, classes: Sequence[str], stage2: Sequence[str],
-                   folds: int = 5, id_col: str = "article_id") -> DataFrame:
-    """Per fold: documents scored (those with a class), correct predictions, accuracy."""
-    spark = tokens.sparkSession
-    k_range = range(folds)
-    c_range = range(len(classes))
+    words: DataFrame
+    counts: DataFrame
+    classes: tuple[str, ...]
+    priors: list[list[float]]
+    n_docs: int
+    class_docs: tuple[int, ...]
+    id_col: str
+
+    @property
+    def k(self) -> int:
+        return len(self.priors)
+
+    def count_columns(self, fold: int) -> list[str]:
+        return [f"n_{fold}_{i}" for i in range(len(self.classes))]
+
+    def own(self, of_fold: Callable[[int], Column | float]) -> Column:
+        """The value of a row's own fold; ``of_fold`` gives the column or number of each fold."""
+        values = [of_fold(k) for k in range(self.k)]
+        return F.element_at(F.array(*[v if isinstance(v, Column) else F.lit(v) for v in values]), F.col("fold") + 1)
+
+    def own_priors(self) -> list[Column]:
+        return [self.own(lambda k, i=i: self.priors[k][i]) for i in range(len(self.classes))]
+
+    def labelled_words(self) -> DataFrame:
+        """The words of the documents that carry a class, which are the ones to score."""
+        return self.words.where(F.size("classes") > 0)
+
+
+def cut_into_folds(tokens: DataFrame, doc_classes: DataFrame, classes: Sequence[str], stage2: Sequence[str],
+                   folds: int, id_col: str) -> Folds:
     members = F.coalesce(F.col("classes"), F.array().cast("array<string>"))
-    flags = [F.array_contains("classes", c).cast("long").alias(f"f_{i}") for i, c in enumerate(classes)]
-    # Counting, fold statistics and scoring all read the tokenized corpus:
-    # written once, it is cleaned once.
     docs = tokens.join(doc_classes.select(id_col, "classes"), id_col, "left").select(
-        id_col, _fold(id_col, folds).alias("fold"), "tokens", members.alias("classes")
+        id_col, F.pmod(F.col(id_col), F.lit(folds)).cast("int").alias("fold"), members.alias("classes"), F.explode_outer("tokens").alias("word")
     )
-    docs = reliable(docs, "fold-documents")
-    fold_docs = docs.agg(
-        *[F.sum(F.when(F.col("fold") == k, 1).otherwise(0)).alias(f"n_{k}") for k in k_range],
-        *[F.sum(F.when((F.col("fold") == k) & F.array_contains("classes", c), 1).otherwise(0)).alias(f"c_{k}_{i}")
-          for k in k_range for i, c in enumerate(classes)],
-    ).collect()[0].asDict()
-    exploded = docs.select(
-        F.explode(drop_stopword_tokens(F.col("tokens"), stage2)).alias("word"), "fold", *flags
+    words = reliable(docs.groupBy(id_col, "fold", "classes", "word").agg(F.count("word").alias("n")), "fold-words")
+
+    per_fold = words.select(id_col, "fold", "classes").distinct().groupBy("fold").agg(
+        F.count("*").alias("n"), *[F.count_if(F.array_contains("classes", c)).alias(f"c_{i}") for i, c in enumerate(classes)]
+    ).collect()
+    total = lambda column, left_out=None: sum(row[column] for row in per_fold if row["fold"] != left_out)
+    class_docs = [f"c_{i}" for i in range(len(classes))]
+    priors = [[log_prior(total(c, k), total("n", k)) for c in class_docs] for k in range(folds)]
+
+    vocabulary = words.where(F.col("word").isNotNull() & ~F.col("word").isin(list(stage2)))
+    outside = {k: F.col("fold") != k for k in range(folds)}
+    sums = [F.count_if(outside[k]).alias(f"d_{k}") for k in range(folds)]
+    sums += [F.sum(F.when(outside[k] & F.array_contains("classes", c), F.col("n")).otherwise(0)).alias(f"n_{k}_{i}")
+             for k in range(folds) for i, c in enumerate(classes)]
+    counts = reliable(vocabulary.groupBy("word").agg(*sums), "fold-counts")
+    return Folds(words, counts, tuple(classes), priors, total("n"), tuple(total(c) for c in class_docs), id_col)
+
+
+def train_on_all_folds(folds: Folds, smoothing: float = 1.0, min_documents: int = 1) -> TrainedModel:
+    """The model of all documents.  Every document is outside all folds but its own, so it was counted one time less than there are folds."""
+    whole = lambda columns: F.expr(f"({' + '.join(columns)}) div {folds.k - 1}")
+    kept = folds.counts.where(whole([f"d_{k}" for k in range(folds.k)]) >= min_documents)
+    counts = kept.select("word", *[whole([f"n_{k}_{i}" for k in range(folds.k)]).alias(n) for i, n in enumerate(count_columns(folds.classes))])
+    return model_from_counts(counts, folds.classes, folds.n_docs, folds.class_docs, smoothing)
+
+
+def held_out_scores(folds: Folds) -> DataFrame:
+    """Wide scores of every labelled document under the model of its fold: id, fold, classes and ``s_i``."""
+    every, columns = range(folds.k), range(len(folds.classes))
+    stats = folds.counts.agg(
+        *[F.count_if(F.col(f"d_{k}") > 0).alias(f"v_{k}") for k in every],
+        *[F.sum(c).alias(c) for k in every for c in folds.count_columns(k)],
+    ).first()
+    size = lambda k, i: float((stats[f"n_{k}_{i}"] or 0) + stats[f"v_{k}"])
+    table = folds.counts.select(
+        "word", *[F.when(F.col(f"d_{k}") > 0, F.ln((F.col(f"n_{k}_{i}") + 1).cast("double") / F.lit(size(k, i)))).alias(f"l_{k}_{i}")
+                  for k in every for i in columns],
     )
-    sums = []
-    for k in k_range:
-        in_fold = F.col("fold") == k
-        sums.append(F.sum(F.when(in_fold, 1).otherwise(0)).cast("long").alias(f"o_{k}"))
-        sums += [F.sum(F.when(in_fold, F.col(f"f_{i}")).otherwise(0)).cast("long").alias(f"n_{k}_{i}")
-                 for i in c_range]
-    counted = exploded.groupBy("word").agg(*sums)
-
-    total_occ = sum(F.col(f"o_{k}") for k in k_range)
-    train_count = {(k, i): sum(F.col(f"n_{j}_{i}") for j in k_range) - F.col(f"n_{k}_{i}")
-                   for k in k_range for i in c_range}
-    in_vocab = {k: (total_occ - F.col(f"o_{k}")) > 0 for k in k_range}
-    counts = reliable(counted, "fold-counts")
-    stats = counts.agg(
-        *[F.sum(F.when(in_vocab[k], 1).otherwise(0)).alias(f"v_{k}") for k in k_range],
-        *[F.sum(train_count[(k, i)]).alias(f"t_{k}_{i}") for k in k_range for i in c_range],
-    ).collect()[0].asDict()
-
-    n_all = sum(int(fold_docs.get(f"n_{k}") or 0) for k in k_range)
-    class_all = [sum(int(fold_docs.get(f"c_{k}_{i}") or 0) for k in k_range) for i in c_range]
-    priors = {}
-    for k in k_range:
-        n_train = n_all - int(fold_docs.get(f"n_{k}") or 0)
-        for i in c_range:
-            c_train = class_all[i] - int(fold_docs.get(f"c_{k}_{i}") or 0)
-            priors[(k, i)] = math.log(c_train / n_train) if c_train > 0 and n_train > 0 else NEG_INF
-
-    table = counts.select(
-        "word",
-        *[F.when(in_vocab[k], F.ln((train_count[(k, i)] + 1).cast("double")
-                                    / F.lit(float((stats.get(f"t_{k}_{i}") or 0) + (stats.get(f"v_{k}") or 0)))))
-          .alias(f"l_{k}_{i}") for k in k_range for i in c_range],
+    joined = folds.labelled_words().join(table, "word", "left")
+    likelihoods = [folds.own(lambda k, i=i: F.col(f"l_{k}_{i}")) for i in columns]
+    return aggregate_scores(joined, [folds.id_col, "fold", "classes"], likelihoods, folds.own_priors())
+
+
+def _accuracy() -> Column:
+    return F.when(F.col("scored") > 0, F.col("correct") / F.col("scored")).alias("accuracy")
+
+
+def cross_validate(tokens: DataFrame, doc_classes: DataFrame, classes: Sequence[str], stage2: Sequence[str],
+                   folds: int = 5, id_col: str = "article_id") -> DataFrame:
+    """Per fold: documents scored (those with a class), correct predictions, accuracy."""
+    scores = held_out_scores(cut_into_folds(tokens, doc_classes, classes, stage2, folds, id_col))
+    label, _, _ = best_label_columns(classes)
+    judged = scores.groupBy("fold").agg(F.count("*").alias("scored"), F.count_if(F.array_contains("classes", label)).alias("correct"))
+    every_fold = tokens.sparkSession.range(folds).select(F.col("id").cast("int").alias("fold"))
+    counted = every_fold.join(judged, "fold", "left").select("fold", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("scored", "correct")])
+    return counted.select("fold", "scored", "correct", _accuracy()).orderBy("fold")
+
+
+def suspect_labels(folds: Folds) -> DataFrame:
+    """The documents whose predicted label is not among their classes, under a model trained without them.
+
+    Returns id, classes (in class order), predicted and margin: how far the predicted class is
+    ahead of the best of the document's own, infinite if none of these can occur.
+    """
+    classes, scores = folds.classes, held_out_scores(folds)
+    label, _, _ = best_label_columns(classes)
+    own = [F.when(F.array_contains("classes", c), F.col(s)) for c, s in zip(classes, score_columns(classes))]
+    top = F.coalesce(*[F.when(F.col("predicted") == c, F.col(s)) for c, s in zip(classes, score_columns(classes))])
+    best_own = F.greatest(*own, F.lit(NEG_INF))
+    margin = F.when(best_own == F.lit(NEG_INF), F.lit(float("inf"))).otherwise(F.round(top - best_own, 6))
+    in_order = F.filter(F.lit(list(classes)), lambda c: F.array_contains(F.col("classes"), c))
+    rejected = scores.withColumn("predicted", label).where(~F.array_contains("classes", F.col("predicted")))
+    return rejected.select(folds.id_col, in_order.alias("classes"), "predicted", margin.alias("margin"))
+
+
+def grid_accuracy(parts: Folds, smoothings: Sequence[float], least_documents: Sequence[int]) -> DataFrame:
+    """Cross-validated accuracy for every pair of smoothing and least number of documents a word must occur in.
+
+    Returns smoothing, min_documents, scored, correct and accuracy, summed over the folds.
+
+    A word is in the vocabulary of a limit if that many training documents hold it, so words fall
+    into bands between the limits.  A document's words are summed once per band and smoothing.
+    These sums leave out the likelihoods' denominators, which are the same for all words and come
+    in at the end, from a table with one row per fold and pair.
+    """
+    id_col, classes = parts.id_col, parts.classes
+    limits, columns = sorted(set(least_documents)), range(len(classes))
+    joined = parts.labelled_words().join(parts.counts, "word", "left")
+    reached = F.coalesce(parts.own(lambda k: F.col(f"d_{k}")), F.lit(0))
+    own = joined.select(
+        id_col, "fold", "classes", "n", sum(F.when(reached >= m, 1).otherwise(0) for m in limits).alias("band"),
+        *[parts.own(lambda k, i=i: F.col(f"n_{k}_{i}")).alias(f"n_{i}") for i in columns],
+    )
+    term = lambda a, i: F.sum((F.col("n") * F.ln(F.col(f"n_{i}") + F.lit(float(a)))).cast(SUM_TYPE))
+    bands = own.groupBy(id_col, "fold", "classes", "band").agg(
+        F.sum("n").alias("tokens"), *[term(a, i).alias(f"k_{j}_{i}") for j, a in enumerate(smoothings) for i in columns]
     )
 
-    # Each token occurrence carries its document's fold and classes, so the
-    # lookup by word is the only shuffle before the sums per document.
-    scored_docs = docs.where(F.size("classes") > 0)
-    occ = scored_docs.select(id_col, "fold", "classes", F.explode_outer("tokens").alias("word"), F.lit(1).alias("n"))
-    joined = occ.join(table, "word", "left")
-    likelihoods = [
-        F.element_at(F.array(*[F.col(f"l_{k}_{i}") for k in k_range]), F.col("fold") + 1) for i in c_range
-    ]
-    prior_cols = [
-        F.element_at(F.array(*[F.lit(priors[(k, i)]) for k in k_range]), F.col("fold") + 1) for i in c_range
-    ]
-    scores = aggregate_scores(joined, [id_col, "fold", "classes"], likelihoods, prior_cols)
+    # A limit's vocabulary holds the words of all bands above it.
+    known = lambda c: F.coalesce(F.sum(F.when(F.col("band") > F.col("limit"), F.col(c))), F.lit(0))
+    per_limit = bands.withColumn("limit", F.explode(F.lit(list(range(len(limits)))))).groupBy(id_col, "fold", "classes", "limit").agg(
+        F.sum("tokens").alias("tokens"), known("tokens").alias("known"),
+        *[known(f"k_{j}_{i}").cast("double").alias(f"k_{j}_{i}") for j in range(len(smoothings)) for i in columns],
+    )
+    pairs = F.array(*[F.struct(F.lit(float(a)).alias("smoothing"), *[F.col(f"k_{j}_{i}").alias(f"k_{i}") for i in columns]) for j, a in enumerate(smoothings)])
+    sums = per_limit.select("fold", "classes", "limit", "tokens", "known", F.inline(pairs))
+    found = sums.join(F.broadcast(_denominators(parts, smoothings, limits)), ["fold", "limit", "smoothing"])
+    penalty = (F.col("tokens") - F.col("known")) * F.lit(UNKNOWN_WORD_LOG_PROB)
+    scores = found.select("smoothing", "min_documents", "classes", *[
+        (F.col(f"k_{i}") - F.col("known") * F.col(f"q_{i}") + penalty + prior).alias(s)
+        for i, (prior, s) in enumerate(zip(parts.own_priors(), score_columns(classes)))
+    ])
     label, _, _ = best_label_columns(classes)
-    judged = scores.select("fold", F.array_contains("classes", label).cast("long").alias("correct"))
-    per_fold_result = judged.groupBy("fold").agg(F.count(F.lit(1)).alias("scored"), F.sum("correct").alias("correct"))
-    all_folds = spark.range(folds).select(F.col("id").cast("int").alias("fold"))
-    return all_folds.join(per_fold_result, "fold", "left").select(
-        "fold",
-        F.coalesce("scored", F.lit(0)).cast("long").alias("scored"),
-        F.coalesce("correct", F.lit(0)).cast("long").alias("correct"),
-        F.when(F.col("scored") > 0, F.col("correct") / F.col("scored")).alias("accuracy"),
-    ).orderBy("fold")
+    judged = scores.groupBy("smoothing", "min_documents").agg(F.count("*").alias("scored"), F.count_if(F.array_contains("classes", label)).alias("correct"))
+    spark = parts.words.sparkSession
+    grid = spark.createDataFrame([(float(a), m) for a in smoothings for m in limits], "smoothing double, min_documents int")
+    counted = grid.join(F.broadcast(judged), ["smoothing", "min_documents"], "left")
+    return counted.select("smoothing", "min_documents", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("scored", "correct")]).select("*", _accuracy())
+
+
+def _denominators(parts: Folds, smoothings: Sequence[float], limits: Sequence[int]) -> DataFrame:
+    """Per fold, limit and smoothing a: ``q_i`` = ln(T(i) + a |V|) of class i, 0 for an empty vocabulary."""
+    every, columns = range(parts.k), range(len(parts.classes))
+    within = {(k, r): F.col(f"d_{k}") >= m for k in every for r, m in enumerate(limits)}
+    stats = parts.counts.agg(
+        *[F.count_if(condition).alias(f"v_{k}_{r}") for (k, r), condition in within.items()],
+        *[F.sum(F.when(condition, F.col(f"n_{k}_{i}"))).alias(f"t_{k}_{r}_{i}") for (k, r), condition in within.items() for i in columns],
+    ).first()
+    rows = []
+    for k, r in within:
+        for a in smoothings:
+            sizes = [(stats[f"t_{k}_{r}_{i}"] or 0) + a * stats[f"v_{k}_{r}"] for i in columns]
+            rows.append((k, r, limits[r], float(a), *[math.log(size) if size > 0 else 0.0 for size in sizes]))
+    schema = "fold int, limit int, min_documents int, smoothing double, " + ", ".join(f"q_{i} double" for i in columns)
+    return parts.counts.sparkSession.createDataFrame(rows, schema)

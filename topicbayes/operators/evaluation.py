@@ -69,3 +69,18 @@ def accuracy_by_group(predictions: DataFrame, actual: DataFrame, groups: DataFra
         F.count(F.lit(1)).alias("reviewed"),
         F.sum(F.when(F.col("label") == F.col("actual"), 1).otherwise(0)).cast("long").alias("correct"),
     ).select(group_col, "reviewed", "correct", (F.col("correct") / F.col("reviewed")).alias("accuracy"))
+
+
+def compare_predictions(actual: DataFrame, saved: DataFrame, new: DataFrame, classes: Sequence[str]) -> DataFrame:
+    """Per actual class: articles, and for how many of them both models, one or neither gave that label."""
+    labels = actual.join(saved.select("article_id", F.col("label").alias("saved")), "article_id").join(
+        new.select("article_id", F.col("label").alias("new")), "article_id"
+    )
+    saved_right, new_right = F.col("saved") == F.col("actual"), F.col("new") == F.col("actual")
+    cases = {
+        "articles": F.lit(True), "both_right": saved_right & new_right, "only_saved_right": saved_right & ~new_right,
+        "only_new_right": ~saved_right & new_right, "neither_right": ~saved_right & ~new_right,
+    }
+    counted = labels.groupBy("actual").agg(*[F.count_if(condition).alias(name) for name, condition in cases.items()])
+    every_class = actual.sparkSession.createDataFrame([(c,) for c in classes], "actual string")
+    return every_class.join(counted, "actual", "left").select("actual", *[F.coalesce(name, F.lit(0)).alias(name) for name in cases])

@@ -4,7 +4,7 @@ With V the vocabulary, N the number of training documents, N(c) the
 documents carrying class c, n(w,c) the occurrences of word w in them and
 T(c) the sum of n(w,c) over V:
 
-    L(w,c) = ln((n(w,c) + 1) / (T(c) + |V|))      add-one smoothing
+    L(w,c) = ln((n(w,c) + a) / (T(c) + a |V|))    smoothing a, 1 by default
     P(c)   = ln(N(c) / N)                         -inf for an unseen class
 
 A document with several classes counts fully for each, so the priors need
@@ -98,11 +98,12 @@ class TrainedModel(Model):
         )
 
 
-def _likelihood(count: Column, total: int, vocab_size: int) -> Column:
-    return F.ln((count + F.lit(1)).cast("double") / F.lit(float(total + vocab_size)))
+def _likelihood(count: Column, total: int, vocab_size: int, smoothing: float) -> Column:
+    return F.ln((count + F.lit(smoothing)).cast("double") / F.lit(float(total + smoothing * vocab_size)))
 
 
-def model_from_counts(counts: DataFrame, classes: Sequence[str], n_docs: int, class_docs: Sequence[int]) -> TrainedModel:
+def model_from_counts(counts: DataFrame, classes: Sequence[str], n_docs: int, class_docs: Sequence[int],
+                      smoothing: float = 1.0) -> TrainedModel:
     """Derive likelihoods and priors from a wide count table (word, n_0, n_1, ...), N and N(c).
 
     The count table is written to the shared folder first: |V|, T(c), the
@@ -121,7 +122,7 @@ def model_from_counts(counts: DataFrame, classes: Sequence[str], n_docs: int, cl
     table = counts.select(
         "word",
         *columns,
-        *[_likelihood(F.col(n), t, vocab_size).alias(l)
+        *[_likelihood(F.col(n), t, vocab_size, smoothing).alias(l)
           for n, t, l in zip(columns, totals, likelihood_columns(classes))],
     )
     return TrainedModel(

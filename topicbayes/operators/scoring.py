@@ -18,10 +18,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicbayes.operators.model import NEG_INF, Model, likelihood_columns
+from topicbayes.session import reliable
 
 # The log-probability every unknown token adds to every class.
 UNKNOWN_WORD_LOG_PROB = math.log(1e-10)
@@ -97,6 +98,22 @@ def best_label_columns(classes: Sequence[str]) -> tuple[Column, Column, Column]:
     return label, top, ties > 1
 
 
+def runner_up_columns(classes: Sequence[str]) -> tuple[Column, Column, Column]:
+    """(label, runner-up, margin) from the wide ``s_i`` columns.
+
+    The runner-up is the best label among the other classes.  The margin is the difference of
+    their scores, rounded to 6 decimals: infinite if only the runner-up scores -inf, 0 if both do.
+    """
+    label, _, _ = best_label_columns(classes)
+    columns = score_columns(classes)
+    others = [F.when(label != c, F.round(F.col(s), 6)) for s, c in zip(columns, classes)]
+    second = F.greatest(*others)
+    runner_up = F.coalesce(*[F.when(r == second, F.lit(c)) for r, c in zip(others, classes)])
+    top, next_best = (F.coalesce(*[F.when(chosen == c, F.col(s)) for s, c in zip(columns, classes)]) for chosen in (label, runner_up))
+    margin = F.when(next_best != F.lit(NEG_INF), F.round(top - next_best, 6)).when(top != F.lit(NEG_INF), F.lit(float("inf")))
+    return label, runner_up, F.coalesce(margin, F.lit(0.0))
+
+
 def best_labels(scores: DataFrame, classes: Sequence[str], id_col: str = "article_id") -> DataFrame:
     label, top, tied = best_label_columns(classes)
     return scores.select(id_col, label.alias("label"), top.alias("score"), tied.alias("tied"))
@@ -130,3 +147,22 @@ def class_posteriors(scores: DataFrame, classes: Sequence[str], id_col: str = "a
         for i, c in enumerate(classes)
     ])
     return with_exp.select(id_col, F.explode(entries).alias("e")).select(id_col, "e.label", "e.posterior")
+
+
+def explain_labels(tokens: DataFrame, model: Model, k: int, id_col: str = "article_id") -> DataFrame:
+    """The k words of each document that most favoured its label over the runner-up.
+
+    Returns id, rank (from 1), label, runner_up, word, occurrences and weight: what the word adds to
+    the label's lead, rounded to 6 decimals.  Words that add nothing are left out.
+    """
+    columns = likelihood_columns(model.classes)
+    joined = reliable(lookup_join(token_occurrences(tokens, id_col), model), "document-words")
+    scores = aggregate_scores(joined, [id_col], [F.col(l) for l in columns], [F.lit(float(p)) for p in model.log_priors])
+    label, runner_up, _ = runner_up_columns(model.classes)
+    labels = scores.select(id_col, label.alias("label"), runner_up.alias("runner_up"))
+    of_class = lambda name: F.coalesce(*[F.when(F.col(name) == c, F.col(l)) for l, c in zip(columns, model.classes)])
+    weight = F.round(F.col("n") * (of_class("label") - of_class("runner_up")), 6)
+    weighed = joined.where(F.col(columns[0]).isNotNull()).join(labels, id_col).withColumn("weight", weight).where("weight > 0")
+    order = Window.partitionBy(id_col).orderBy(F.desc("weight"), "word")
+    ranked = weighed.select(id_col, F.row_number().over(order).alias("rank"), "label", "runner_up", "word", F.col("n").alias("occurrences"), "weight")
+    return ranked.where(F.col("rank") <= k)

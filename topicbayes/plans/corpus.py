@@ -72,11 +72,12 @@ class NewsCorpus:
     def incoming_tokens(self) -> DataFrame:
         return docs_ops.latest_revision_tokens(self.incoming, self.stop_words.stage1)
 
-    def scores(self, model: Model) -> DataFrame:
-        return score_documents(self.incoming_tokens(), model, "article_id")
+    def scores(self, model: Model, tokens: DataFrame | None = None) -> DataFrame:
+        return score_documents(self.incoming_tokens() if tokens is None else tokens, model, "article_id")
 
-    def predictions(self, model: Model) -> DataFrame:
-        return best_labels(self.scores(model), model.classes, "article_id")
+    def predictions(self, model: Model, tokens: DataFrame | None = None) -> DataFrame:
+        """Labels of all incoming articles, or of those whose tokens are given."""
+        return best_labels(self.scores(model, tokens), model.classes, "article_id")
 
     def save_model(self, model: Model, name: str = "model") -> str:
         """Write the likelihood and prior files into a fresh folder and return it."""
