@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from topicbayes.llm import packing, token_counts
+from topicbayes.llm import packing, subwords, token_counts
 from topicbayes.llm.subwords import PieceEncoder
 
 # Fragments made up to hit every rule that cuts texts.
@@ -18,13 +18,16 @@ def odd_texts(n):
     return ["".join(pick.choice(FRAGMENTS) for _ in range(pick.randint(0, 30))) for _ in range(n)]
 
 
-def test_pieces_give_the_ids_of_the_whole_text(tokenizer):
+def test_pieces_give_the_ids_of_the_whole_text(tokenizer, monkeypatch):
     path = tokenizer("byte_bpe_50k.json")
     encoder, whole = PieceEncoder(open(path, "rb").read()), Tokenizer.from_file(path)
     texts = odd_texts(4000)
     expected = [np.array(e.ids, "<u4").tobytes() for e in whole.encode_batch(texts, add_special_tokens=False)]
     assert encoder.ids(texts) == expected
     assert encoder.ids(texts[:50]) == expected[:50]
+    monkeypatch.setattr(subwords, "CACHED_PIECES", 30)
+    small = PieceEncoder(open(path, "rb").read())
+    assert [small.ids([text])[0] for text in texts[:500]] == expected[:500] and len(small.known) + len(small.earlier) < 150
 
 
 def test_fullest_combination_matches_brute_force():

@@ -15,8 +15,8 @@ import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-#: Pieces kept by one Python worker.  Once it is full, further new pieces are encoded each time they are met.
-CACHED_PIECES = 300_000
+#: Pieces met before a worker's cache starts anew.  What it held stays until the next start, and what is met again moves on.
+CACHED_PIECES = 400_000
 
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _LETTER = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u02af"
@@ -43,6 +43,7 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(source.decode())
         self.special = [token["content"] for token in json.loads(source).get("added_tokens", ())]
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
         self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids
 
     @classmethod
@@ -80,26 +81,15 @@ class PieceEncoder:
         fresh: set[str] = set()
         for found in pieces:
             fresh.update(found or ())
-        table = self.known
-        new = [piece for piece in fresh if piece not in table]
+        table, earlier = self.known, self.earlier
+        missing = fresh.difference(table)
+        table.update((piece, earlier[piece]) for piece in missing if piece in earlier)
+        new = [piece for piece in missing if piece not in table]
         if new:
-            encoded = self._encode_pieces(new)
-            if len(table) + len(new) <= CACHED_PIECES:
-                table.update(encoded)
-            else:
-                table = _Both(table, encoded)
+            table.update(self._encode_pieces(new))
+        if len(table) > CACHED_PIECES:
+            self.known, self.earlier = {}, table
         return [
             self._encode([text])[0] if found is None else b"".join(map(table.__getitem__, found))
             for text, found in zip(texts, pieces, strict=True)
         ]
-
-
-class _Both(dict):
-    """The pieces of one batch, then those of the full cache."""
-
-    def __init__(self, cached: dict[str, bytes], batch: dict[str, bytes]):
-        super().__init__(batch)
-        self.cached = cached
-
-    def __missing__(self, piece: str) -> bytes:
-        return self.cached[piece]
