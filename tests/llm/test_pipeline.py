@@ -3,6 +3,8 @@
 import os
 import random
 
+from pyspark.sql import functions as F
+
 from tests.llm.conftest import words
 
 
@@ -39,3 +41,15 @@ def test_one_of_each_exact_copy_stays(spark, docs):
     a, b, c = (" ".join(words(k, 40)) for k in (1, 2, 3))
     left = corpus_pipeline.drop_near_duplicates(spark, docs((1, a), (1, a), (2, a), (3, b), (None, b), (None, c), (None, c)), "")
     assert sorted((r["doc_id"] or 0, r["text"]) for r in left.collect()) == [(0, c), (1, a), (3, b)]
+
+
+def test_a_repeated_doc_id_removes_no_other_text(spark, docs, scratch):
+    import corpus_pipeline
+
+    a, b, test = (" ".join(words(k, 60)) for k in (1, 2, 3))
+    spark.createDataFrame([(1, test)], "item_id long, text string").write.parquet(os.path.join(scratch, "benchmark.parquet"))
+    current = docs((1, a), (5, a), (5, b), (5, test), (None, test), (6, None)).withColumn("lang", F.when(F.col("doc_id") == 1, "en"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        current = stage(spark, current, scratch)
+        assert {(1, a), (5, b)} <= {(r["doc_id"], r["text"]) for r in current.collect()}, name
+    assert {(r["doc_id"], r["text"], r["lang"]) for r in current.collect()} == {(1, a, "en"), (5, b, "en")}
