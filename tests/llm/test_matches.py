@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import words
-from topicbayes.llm import components, contamination, fingerprints, near_duplicates, repeats
+from topicbayes.llm import components, contamination, fingerprints, near_duplicates, repeats, texts
 
 
 def test_benchmark_windows_match_plain_python(spark, docs):
@@ -29,6 +29,25 @@ def test_benchmark_windows_match_plain_python(spark, docs):
     assert {r["n_hit"] for r in contamination.find_contamination(docs(*rows), items.limit(0)).collect()} == {0}
 
 
+def test_words_do_not_depend_on_the_parts_they_are_read_in(monkeypatch):
+    pieces = [" ".join(words(k, 30)) for k in range(9)] + ["", "x" * 500, "é, ü", " ", ""]
+    data = np.frombuffer("".join(pieces).encode(), np.uint8)
+    offsets = np.cumsum([0, *(len(p.encode()) for p in pieces)])
+    whole = texts.WordHasher(contamination.SEPARATORS).words(offsets, data)
+    monkeypatch.setattr(texts, "PART_BYTES", 40)
+    parts = texts.WordHasher(contamination.SEPARATORS).words(offsets, data)
+    assert all((a == b).all() for a, b in zip(whole, parts, strict=True)) and np.diff(whole[1]).tolist() == [30] * 9 + [0, 1, 2, 0, 0]
+
+
+def test_one_changed_word_leaves_a_near_match(spark, docs):
+    item, other = words(1, 13), words(2, 30)
+    items = spark.createDataFrame([("a", " ".join(item)), ("b", " ".join(other)), ("two", "common words")], "item_id string, text string")
+    rows = [(k, " ".join(words(5 + k, 20) + item[:k] + ["changed"] + item[k + 1 :] + words(40 + k, 20))) for k in range(13)]
+    rows += [(20, " ".join(item)), (21, " ".join(item[:4] + words(9, 9))), (22, " ".join(other[:6] + ["x"] + other[7:20])), (23, "common sense and other words")]
+    found = {r["doc_id"]: (r["n_hit"], r["items"], r["near_items"]) for r in contamination.find_contamination(docs(*rows), items).collect()}
+    assert found == {k: (0, [], ["a"]) for k in range(13)} | {20: (13, ["a"], []), 21: (0, [], []), 22: (13, ["b"], []), 23: (0, [], [])}
+
+
 def test_repeated_passages_survive_shifts(docs):
     passage = " ".join(words(9, 80))
     rows = [(1, " ".join(words(1, 50)) + passage), (2, "é" + passage + " ".join(words(2, 90))), (3, " ".join(words(3, 200))), (4, None), (5, ""), (None, passage), (6, "ab" * 4000)]

@@ -3,7 +3,7 @@
 The index stores, for every word that any test item uses, where it stands in each document.
 The lists of an item's rarest words are intersected after shifting each by the word's place in
 the item; what aligns is then compared word by word.  That gives exact phrases, and as proximity
-matches the items whose rare words line up in a document without an exact phrase.
+matches the items most of whose words are in place without an exact phrase.
 """
 
 from __future__ import annotations
@@ -25,8 +25,12 @@ SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 #: Bits of a map of hashed words or documents.  Its size is fixed; what shares a bit is looked at in vain.
 MAP_BITS = 22
-#: How many of a window's rarest words must line up before the words between are compared.
-RAREST = 3
+#: Of a window's RAREST rarest words, LINED_UP must stand at their distances before the words between are compared.
+RAREST, LINED_UP = 3, 2
+#: The part of a window's words that must be in place for a near match.
+NEAR_SHARE = 0.75
+#: Words of all test items up to which their table is broadcast (32 MB).
+BROADCAST_WORDS = 1 << 22
 
 
 def item_words(items: DataFrame) -> DataFrame:
@@ -102,25 +106,29 @@ def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
 def aligned(index: DataFrame, terms: DataFrame, window: int) -> DataFrame:
     """Where an item may stand in a document: doc_id, item and shift (the document's word at the item's start).
 
-    A window is ``window`` consecutive words of an item, or all of a shorter one.  Every window's
-    rarest words must be present at their distances; nothing else is assumed of it.
+    A window is ``window`` consecutive words of an item, or all of a shorter one.  Words that no
+    document holds are passed over.  Of a window's three rarest other words two must stand at their
+    distances, so one changed word never hides a window; of fewer, all must.
     """
     sizes = index.groupBy("term").agg(F.sum(F.size("places")).alias("n"))
-    counted = terms.join(sizes, "term", "left").select("item", "size", "place", "term", F.coalesce("n", F.lit(0)).alias("n"))
+    counted = terms.join(sizes, "term").select("item", "size", "place", "term", "n")
     first, last = F.greatest(F.col("place") - (window - 1), F.lit(0)), F.greatest(F.least(F.col("place"), F.col("size") - window), F.lit(0))
     in_windows = counted.select("*", F.explode(F.sequence(first, last)).alias("start"))
     rarity = Window.partitionBy("item", "start").orderBy("n", "place")
-    found = Window.partitionBy("item", "start")
-    rare = in_windows.withColumn("rank", F.row_number().over(rarity)).withColumn("least", F.min("n").over(found))
-    rare = reliable(rare.where((F.col("rank") <= RAREST) & (F.col("least") > 0)), "rare-words")
+    rare = reliable(in_windows.withColumn("rank", F.row_number().over(rarity)).where(F.col("rank") <= RAREST), "rare-words")
     needed = rare.groupBy("item", "start").agg(F.sort_array(F.collect_set("place")).alias("needed"))
     needed = needed.groupBy("item").agg(F.collect_set("needed").alias("needed"))
     anchors = rare.select("item", "place", "term").distinct()
     postings = index.join(anchors, "term").select("item", "place", F.explode(F.arrays_zip("docs", "places")).alias("p"))
     lines = postings.groupBy("item", F.col("p.docs").alias("doc_id"), (F.col("p.places") - F.col("place")).alias("shift"))
     lines = lines.agg(F.collect_set("place").alias("present"))
-    whole = F.exists("needed", lambda places: F.size(F.array_except(places, F.col("present"))) == 0)
-    return lines.join(needed, "item").where(whole).select("doc_id", "item", "shift")
+    enough = lambda places: F.size(F.array_intersect(places, F.col("present"))) >= F.when(F.size(places) == RAREST, LINED_UP).otherwise(F.size(places))
+    return lines.join(_small(needed, terms), "item").where(F.exists("needed", enough)).select("doc_id", "item", "shift")
+
+
+def _small(of_items: DataFrame, terms: DataFrame) -> DataFrame:
+    """A table with a few numbers for each word of the items, to be broadcast if the items are small, so that no item needs a task of its own."""
+    return F.broadcast(of_items) if terms.count() <= BROADCAST_WORDS else of_items
 
 
 def compare(docs: DataFrame, candidates: DataFrame, window: int) -> DataFrame:
@@ -151,7 +159,10 @@ def compare(docs: DataFrame, candidates: DataFrame, window: int) -> DataFrame:
                     same = np.zeros(len(other) + 2, bool)
                     same[start - shift + 1 : end - shift + 1] = own[start:end] == other[start - shift : end - shift]
                     edges = np.flatnonzero(same[1:] != same[:-1])
-                    near.add(item["item_id"])
+                    width = min(window, len(other))
+                    in_place = np.concatenate([[0], np.cumsum(same[1:-1])])
+                    if (in_place[width:] - in_place[:-width]).max() >= NEAR_SHARE * width:
+                        near.add(item["item_id"])
                     for a, b in zip(edges[::2], edges[1::2], strict=True):
                         if b - a >= min(window, len(other)):
                             hit[shift + a : shift + b] = True
@@ -175,7 +186,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 13, shar
     tests = reliable(item_words(items).withColumn("item", F.monotonically_increasing_id()), "test-items")
     terms = item_terms(tests)
     index = reliable(build_index(docs, terms), "positional-index")
-    found = compare(docs, aligned(index, terms, window).join(tests, "item"), window)
+    found = compare(docs, aligned(index, terms, window).join(_small(tests, terms), "item"), window)
     new = ("n_words", "n_hit", "items", "near_items", "contaminated")
     rest = [c for c in docs.columns if c not in new]
     text = F.col("text").cast("string")

@@ -117,4 +117,5 @@ def predicted_language(docs: DataFrame, model: LanguageModel | None) -> Column:
         return pa.StructArray.from_arrays([names, pa.array(scores)], names=["lang_pred", "score"])
 
     text = F.col("text").cast("string")
-    return F.when(text.rlike(r"\p{L}"), predict(text)).otherwise(nothing)
+    # Spark repeats a deterministic function wherever its result is used, and each repetition has a worker of its own.
+    return F.when(text.rlike(r"\p{L}"), predict.asNondeterministic()(text)).otherwise(nothing)

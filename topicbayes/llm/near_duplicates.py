@@ -212,7 +212,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, miss: fl
     sets = reliable(full_sets(docs, ids, words).dropDuplicates(["id"]), "full-sets")
     needed = least_matches(percent / 100, miss)
     stars = buckets.where("id != centre").select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
-    links = reliable(confirm(_pruned(stars, sets, needed), sets, percent), "similar")
+    links = reliable(confirm(reliable(_pruned(stars, sets, needed), "candidates"), sets, percent), "similar")
     components = connected_components(links)
     more = _across_components(buckets, components, sets, needed, percent)
     components = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))

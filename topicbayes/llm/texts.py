@@ -16,19 +16,22 @@ from pyspark.sql import functions as F
 
 #: Bytes and texts of a block.  Array operations take some fifty times a block's bytes.
 BLOCK_BYTES, BLOCK_ROWS = 1 << 18, 1 << 10
+#: Bytes of a block whose words are hashed together.
+PART_BYTES = 1 << 20
 MULTIPLIER = 0x9E3779B97F4A7C15
-#: Rows that Spark hands to a Python function at a time, and the setting that says so.
-BATCH_ROWS, BATCH_SETTING = 1 << 10, "spark.sql.execution.arrow.maxRecordsPerBatch"
+#: Rows that Spark reads, or hands to a Python function, at a time, and the settings that say so.
+BATCH_ROWS, BATCH_SETTINGS = 1 << 10, ("spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.parquet.columnarReaderBatchSize")
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Has Spark pass whole texts in small batches, unless the session sets a batch size itself.
+    """Has Spark read and pass whole texts in small batches, unless the session sets a batch size itself.
 
-    An executor holds each batch several times over outside its heap, and Spark's own 10,000
-    rows are tens of megabytes of text.
+    An executor holds each batch several times over outside its heap, and Spark's own 4,096 to
+    10,000 rows are tens of megabytes of text.
     """
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_ROWS)
+    for setting in BATCH_SETTINGS:
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, BATCH_ROWS)
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
@@ -73,6 +76,7 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, np.n
         end = min(end, row + BLOCK_ROWS)
         yield row, offsets[row : end + 1] - offsets[row], data[offsets[row] : offsets[end]]
         row = end
+    pa.default_memory_pool().release_unused()
 
 
 class WordHasher:
@@ -97,10 +101,33 @@ class WordHasher:
             self.inverses = np.cumprod(np.full(n, inverse, np.uint64))
 
     def words(self, offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of all words in order, and for each text where its words begin (one more entry than texts)."""
+        """The hashes of all words in order, and for each text where its words begin (one more entry than texts).
+
+        A longer block is read in parts that end between words, so a text of any length takes little
+        more memory than the hashes of its words.
+        """
+        found, at = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))], 0
+        while at < len(data):
+            end = self._gap_after(data, at + PART_BYTES)
+            inner = offsets[np.searchsorted(offsets, at, "right") : np.searchsorted(offsets, end, "left")] - at
+            hashes, starts = self._words_of_part(np.concatenate([[0], inner, [end - at]]).astype(np.int64), data[at:end])
+            found.append((hashes, starts + at))
+            at = end
+        hashes, starts = (np.concatenate(x) for x in zip(*found, strict=True))
+        return hashes, np.searchsorted(starts, offsets)
+
+    def _gap_after(self, data: np.ndarray, place: int) -> int:
+        """The first place from ``place`` on where no word is cut, or the end."""
+        while place < len(data):
+            gaps = np.flatnonzero(~self.inside[data[place : place + PART_BYTES]])
+            if len(gaps):
+                return place + int(gaps[0])
+            place += PART_BYTES
+        return len(data)
+
+    def _words_of_part(self, offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes and the starts of all words."""
         n = len(data)
-        if not n:
-            return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
         self._grow(n)
         inside = self.inside[data]
         cut = np.zeros(n + 1, bool)
@@ -115,8 +142,7 @@ class WordHasher:
         ends = np.flatnonzero(inside & (before_gap | cut[1:])) + 1
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum(self.codes[data] * self.powers[:n], out=sums[1:])
-        hashes = mix((sums[ends] - sums[starts]) * self.inverses[starts])
-        return hashes, np.searchsorted(starts, offsets)
+        return mix((sums[ends] - sums[starts]) * self.inverses[starts]), starts
 
 
 def shingles(words: np.ndarray, n: int) -> np.ndarray:

@@ -89,8 +89,8 @@ def fit(hosts: list[str], paths: list[str], blocked: list[bool], steps: int = 40
 
 
 def train(labelled: DataFrame, per_verdict: int = 2_000) -> UrlModel:
-    """Learns from ``host``, ``path`` and ``verdict`` (allow or block) of about ``per_verdict`` addresses each."""
-    sample = stratified(labelled.select("host", "path", "verdict"), "verdict", F.concat("host", "path"), per_verdict)
+    """Learns from ``host``, ``path`` and ``verdict`` (allow or block) of about ``per_verdict`` different addresses each."""
+    sample = stratified(labelled.select("host", "path", "verdict").where("verdict IS NOT NULL").distinct(), "verdict", F.concat("host", "path"), per_verdict)
     rows = sorted(sample.collect())
     return fit([r["host"] for r in rows], [r["path"] for r in rows], [r["verdict"] == "block" for r in rows])
 
