@@ -36,6 +36,19 @@ def confusion_matrix(predictions: DataFrame, actual: DataFrame, classes: Sequenc
     ).orderBy("actual_rank", "predicted_rank").drop("actual_rank", "predicted_rank")
 
 
+def confusion_by_group(predictions: DataFrame, actual: DataFrame, groups: DataFrame, group_col: str, classes: Sequence[str]) -> DataFrame:
+    """A confusion matrix for every group with evaluated articles: group, actual, predicted, articles and share.
+
+    ``share`` is the pair's part of the group's articles with that actual label, NULL if there are
+    none.  Articles whose group is NULL make one group.
+    """
+    joined = actual.join(predictions.select("article_id", "label"), "article_id").join(groups, "article_id")
+    count = lambda a, p: F.count_if((F.col("actual") == a) & (F.col("label") == p))
+    pair = lambda a, p: F.struct(F.lit(a).alias("actual"), F.lit(p).alias("predicted"), count(a, p).alias("articles"), F.count_if(F.col("actual") == a).alias("of"))
+    cells = joined.groupBy(group_col).agg(F.array(*[pair(a, p) for a in classes for p in classes]).alias("cells")).select(group_col, F.inline("cells"))
+    return cells.select(group_col, "actual", "predicted", "articles", F.when(F.col("of") > 0, F.col("articles") / F.col("of")).alias("share"))
+
+
 def precision_recall(confusion: DataFrame, classes: Sequence[str]) -> DataFrame:
     spark = confusion.sparkSession
     support = confusion.groupBy(F.col("actual").alias("label")).agg(F.sum("articles").alias("support"))

@@ -1,21 +1,15 @@
 """Approximate answers with stated error bounds.
 
 * Vocabulary size: HyperLogLog++ through ``approx_count_distinct``.
-* Frequent words per class: mergeable Misra-Gries summaries.  Each partition
-  counts its (class, word) pairs exactly and keeps, per class, the counts
-  above its (k+1)-th largest, less that value.  The pruned summaries are
-  summed and pruned once more.  The result underestimates every count by at
-  most T(c) / (k + 1), so with k >= 1 / eps every word at or above 2 eps T(c)
-  is kept and no word below eps T(c) is, while only k rows per class and
-  partition cross the shuffle.
+* Frequent words per class: a frequent-items sketch through ``approx_top_k``.  Every
+  task sums up its tokens in a sketch of bounded size, and only sketches are shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,69 +23,20 @@ def approx_vocabulary_size(vocab_words: DataFrame, rsd: float = VOCABULARY_RSD)
     return vocab_words.agg(F.approx_count_distinct("word", rsd).cast("double").alias("words_estimate"))
 
 
-def _partition_summaries(k: int):
-    """A per-partition summarizer, self-contained so it ships to Python workers by value."""
-
-    def prune(counts: pd.Series) -> pd.Series:
-        # Keep counts above the (k+1)-th largest, reduced by it (a Misra-Gries prune).
-        if len(counts) <= k:
-            return counts
-        cut = counts.nlargest(k + 1).iloc[-1]
-        return counts[counts > cut] - cut
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals: dict[str, pd.Series] = {}
-        tokens: dict[str, int] = {}
-        for batch in batches:
-            if batch.empty:
-                continue
-            grouped = batch.groupby(["label", "word"], sort=False)["n"].sum()
-            for label, part in grouped.groupby(level=0, sort=False):
-                part = part.droplevel(0)
-                tokens[label] = tokens.get(label, 0) + int(part.sum())
-                merged = part if label not in totals else totals[label].add(part, fill_value=0)
-                # Keep memory bounded by pruning once the summary is well past k.
-                totals[label] = prune(merged) if len(merged) > 8 * k else merged
-        frames = []
-        for label, counts in totals.items():
-            counts = prune(counts)
-            frames.append(pd.DataFrame({"label": label, "word": counts.index.astype(str),
-                                        "n": counts.values.astype("int64"), "tokens": 0}))
-            frames.append(pd.DataFrame({"label": [label], "word": [None], "n": [0], "tokens": [tokens[label]]}))
-        if frames:
-            yield pd.concat(frames, ignore_index=True)
-
-    return summarize
-
-
 def frequent_terms(occurrences: DataFrame, classes: Sequence[str], support: float = 0.001,
                    error: float = 0.0005) -> DataFrame:
     """Words with n(w,c) >= support * T(c), none below error * T(c), each count within error * T(c).
 
-    ``occurrences`` holds (label, word, n) rows: token counts of documents of
-    one class, with repeats allowed.
+    ``occurrences`` has one row (label, word) per token of a document of that class.
     """
     if not 0 < error <= support / 2:
         raise ValueError("the error bound must be positive and at most half the support")
-    k = math.floor(1 / error) + 1
-    schema = "label string, word string, n long, tokens long"
-    summaries = occurrences.select("label", "word", F.col("n").cast("long").alias("n")).mapInPandas(
-        _partition_summaries(k), schema
-    )
-    merged = summaries.groupBy("label", "word").agg(F.sum("n").alias("n"), F.sum("tokens").alias("tokens"))
-    class_tokens = merged.where(F.col("word").isNull()).select("label", F.col("tokens").alias("total"))
-    counted = merged.where(F.col("word").isNotNull()).select("label", "word", "n")
-    # One final prune per class: subtract the (k+1)-th largest merged count.
-    from pyspark.sql import Window
-
-    ranked = counted.withColumn("_rank", F.row_number().over(Window.partitionBy("label").orderBy(F.desc("n"), "word")))
-    cut = ranked.where(F.col("_rank") == k + 1).select("label", F.col("n").alias("cut"))
-    pruned = counted.join(F.broadcast(cut), "label", "left").select(
-        "label", "word", (F.col("n") - F.coalesce(F.col("cut"), F.lit(0))).alias("estimate")
-    ).where(F.col("estimate") > 0)
-    listed = pruned.join(F.broadcast(class_tokens), "label").where(
-        F.col("estimate") >= F.lit(support - error) * F.col("total")
+    # A sketch that tracks m items is off by at most 3.5 m-ths of all tokens: here a quarter of the error bound.
+    tracked, listed = math.ceil(14 / error), math.ceil(1 / error)
+    per_class = occurrences.where(F.col("label").isin(list(classes))).groupBy("label").agg(
+        F.count("word").alias("total"), F.expr(f"approx_top_k(word, {listed}, {tracked})").alias("top")
     )
-    return listed.where(F.col("label").isin(list(classes))).select(
-        "label", "word", (F.col("estimate") + F.lit(error / 2) * F.col("total")).cast("long").alias("freq_estimate")
+    found = per_class.select("label", "total", F.inline("top"))
+    return found.where(F.col("count") >= F.lit((support + error) / 2) * F.col("total")).select(
+        "label", F.col("item").alias("word"), F.col("count").cast("long").alias("freq_estimate")
     )

@@ -196,8 +196,7 @@ def top_terms_per_class(spark: SparkSession, tables_dir: str, k: int = 20) -> Da
 def approx_frequent_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per class, the words above 0.1% of the class's tokens, with counts within 0.05%."""
     corpus = NewsCorpus(spark, tables_dir)
-    tf = count_ops.term_frequencies(corpus.tokens(), corpus.stop_words.stage2)
-    per_class = tf.join(corpus.doc_classes(), "article_id").select(
-        F.explode("classes").alias("label"), "word", F.col("freq").alias("n")
-    )
+    tokens = docs_ops.vocabulary_tokens(corpus.tokens(), corpus.stop_words.stage2)
+    labelled = tokens.join(corpus.doc_classes(), "article_id").select(F.explode("classes").alias("label"), "tokens")
+    per_class = labelled.select("label", F.explode("tokens").alias("word"))
     return frequent_terms(per_class, corpus.classes, support=0.001, error=0.0005)

@@ -9,6 +9,7 @@ from topicbayes.functions.dates import utc_week
 from topicbayes.operators import history
 from topicbayes.operators.cross_validation import cut_into_folds, grid_accuracy, train_on_all_folds
 from topicbayes.operators.evaluation import actual_labels, compare_predictions
+from topicbayes.operators.semi_supervised import train_with_unlabelled
 from topicbayes.plans.corpus import NewsCorpus
 from topicbayes.session import fresh_path, reliable
 from topicbayes.sources import model_files
@@ -60,3 +61,13 @@ def release_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     if wins:
         corpus.save_model(new, "released-model")
     return compared.withColumn("released", F.lit(bool(wins)))
+
+
+def train_with_unlabelled_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A model that also learns from articles without a topic, incoming ones included, by the topics they most probably have."""
+    corpus = NewsCorpus(spark, tables_dir)
+    tokens = corpus.tokens().unionByName(corpus.incoming_tokens().select("article_id", "tokens"))
+    model = train_with_unlabelled(tokens, corpus.doc_classes(), corpus.classes, corpus.stop_words.stage2)
+    corpus.save_model(model)
+    priors = F.create_map(*[F.lit(x) for pair in zip(model.classes, model.log_priors) for x in pair])
+    return model.likelihoods().select("word", "label", "log_likelihood", priors[F.col("label")].alias("log_prior"))

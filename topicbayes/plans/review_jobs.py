@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicbayes.functions.dates import utc_day
+from topicbayes.operators.calibration import add_confidence, learn_steps
 from topicbayes.operators.cross_validation import cut_into_folds, suspect_labels
 from topicbayes.operators.documents import latest_revision_tokens
+from topicbayes.operators.evaluation import actual_labels
 from topicbayes.operators.scoring import explain_labels, runner_up_columns, score_documents
 from topicbayes.operators.topic_shares import topic_shares
 from topicbayes.plans.corpus import NewsCorpus
+from topicbayes.session import reliable
 
 
 def estimate_topic_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,3 +52,14 @@ def select_articles_for_review(spark: SparkSession, tables_dir: str, per_day: in
     least_certain = Window.partitionBy("day").orderBy("margin", "article_id")
     ranked = judged.select("day", F.row_number().over(least_certain).alias("rank"), "article_id", "label", "runner_up", "margin")
     return ranked.where(F.col("rank") <= per_day)
+
+
+def calibrate_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each incoming article's topic is right, given its lead over the runner-up, learned from the editors' reviews."""
+    corpus = NewsCorpus(spark, tables_dir)
+    model = corpus.train()
+    label, _, margin = runner_up_columns(model.classes)
+    judged = reliable(corpus.scores(model).select("article_id", label.alias("label"), margin.alias("margin")), "margins")
+    actual = actual_labels(corpus.table("review_labels"), corpus.classes)
+    checked = judged.join(actual, "article_id").select("margin", (F.col("label") == F.col("actual")).alias("right"))
+    return add_confidence(judged, learn_steps(checked))

@@ -140,6 +140,15 @@ def accuracy_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return eval_ops.accuracy_by_group(predictions, actual, feeds, "feed_id")
 
 
+def feed_language_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The confusion matrix of each feed language, with every pair's share of its actual topic."""
+    corpus = NewsCorpus(spark, tables_dir)
+    predictions, actual = _evaluated(corpus)
+    feeds = corpus.incoming.groupBy("article_id").agg(F.max_by("feed_id", "revision").alias("feed_id"))
+    languages = feeds.join(corpus.table("feeds").select("feed_id", "lang"), "feed_id", "left").select("article_id", "lang")
+    return eval_ops.confusion_by_group(predictions, actual, languages, "lang", corpus.classes)
+
+
 def cross_validate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-fold accuracy by article_id modulo 5, all folds trained in one pass."""
     corpus = NewsCorpus(spark, tables_dir)
