@@ -171,7 +171,8 @@ def compare(docs: DataFrame, candidates: DataFrame, window: int) -> DataFrame:
         return pa.array(out, pa.struct([("n_hit", pa.int64()), ("items", pa.list_(pa.string())), ("near_items", pa.list_(pa.string()))]))
 
     texts = id_and_text(docs.where(F.col("doc_id").isNotNull()))
-    joined = texts.where(aligned_to_any(_cell(F.xxhash64("doc_id")))).join(by_doc, "doc_id")
+    # Stored, so that no task needs Python workers for both functions at once.
+    joined = reliable(texts.where(aligned_to_any(_cell(F.xxhash64("doc_id")))), "aligned-texts").join(by_doc, "doc_id")
     return joined.select("doc_id", F.xxhash64("text").alias("text_hash"), check("text", "items").alias("found")).select("doc_id", "text_hash", "found.*").distinct()
 
 

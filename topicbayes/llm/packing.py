@@ -44,19 +44,20 @@ def ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([*batch.columns, pa.array(np.full(len(lengths), part), pa.int64()), pa.array(place)], names=[*batch.schema.names, *RANK])
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int, cached_words: int | None = None) -> DataFrame:
     """Each document's ids in pieces of at most ``capacity``.
 
     Returns doc_id, piece (from 0), start (ids before the piece), length, ids (little-endian
     unsigned 32-bit numbers), and part and place (see ``ranked``).  Every document ends with ``end_id``; a null text is an empty one, so
     it gives that id alone.  Only a document over ``capacity`` is cut: into full pieces, behind a
-    first one that takes the rest.  Repeated rows and null doc_ids are packed like others.
+    first one that takes the rest.  Repeated rows and null doc_ids are packed like others.  A smaller
+    number of ``cached_words`` saves memory in each worker and costs time.
     """
     source = read_tokenizer(docs.sparkSession, tokenizer_path)
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder.of(source)
+        encoder = PieceEncoder.of(source, cached_words)
         for batch in batches:
             for at in range(0, batch.num_rows, _BATCH):
                 part = batch.slice(at, _BATCH)
@@ -158,6 +159,6 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     return placed.select(*[c for c in pieces.columns if c not in RANK], "at.sequence_id", "at.offset")
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 2, capacity: int = 1024) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 2, capacity: int = 1024, cached_words: int | None = None) -> DataFrame:
     """Packs whole documents: their pieces with ids, sequence_id and offset."""
-    return pack_pieces(token_pieces(docs, tokenizer_path, end_id, capacity), capacity)
+    return pack_pieces(token_pieces(docs, tokenizer_path, end_id, capacity, cached_words), capacity)

@@ -16,6 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 #: Pieces met before a worker's cache starts anew.  What it held stays until the next start, and what is met again moves on.
+#: A piece takes some 160 bytes, and up to twice as many are held.
 CACHED_PIECES = 400_000
 
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -36,22 +37,23 @@ class PieceEncoder:
 
     _workers: dict[int, PieceEncoder] = {}
 
-    def __init__(self, source: bytes):
+    def __init__(self, source: bytes, room: int | None = None):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(source.decode())
         self.special = [token["content"] for token in json.loads(source).get("added_tokens", ())]
+        self.room = room or CACHED_PIECES
         self.known: dict[str, bytes] = {}
         self.earlier: dict[str, bytes] = {}
         self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids
 
     @classmethod
-    def of(cls, source: Broadcast) -> PieceEncoder:
-        """This worker's encoder for a shipped tokenizer; its cache lives as long as the worker."""
-        key = hash(source.value)
+    def of(cls, source: Broadcast, room: int | None = None) -> PieceEncoder:
+        """This worker's encoder for a shipped tokenizer, with a cache of ``room`` pieces that lives as long as the worker."""
+        key = hash((source.value, room))
         if key not in cls._workers:
-            cls._workers = {key: cls(source.value)}
+            cls._workers = {key: cls(source.value, room)}
         return cls._workers[key]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -87,7 +89,7 @@ class PieceEncoder:
         new = [piece for piece in missing if piece not in table]
         if new:
             table.update(self._encode_pieces(new))
-        if len(table) > CACHED_PIECES:
+        if len(table) > self.room:
             self.known, self.earlier = {}, table
         return [
             self._encode([text])[0] if found is None else b"".join(map(table.__getitem__, found))
