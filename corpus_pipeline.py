@@ -57,8 +57,11 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of all documents with their places in sequences of 1024."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Token ids of all documents with their places in sequences of 1024.
+
+    Executors still hold memory of the stages before, so the encoder gets a small cache.
+    """
+    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), cached_words=40_000)
 
 
 STAGES = [

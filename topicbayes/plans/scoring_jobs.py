@@ -10,6 +10,7 @@ from topicbayes.operators import scoring as score_ops
 from topicbayes.operators.cross_validation import cross_validate
 from topicbayes.operators.counts import vocabulary
 from topicbayes.operators.model import Model
+from topicbayes.operators.topic_codes import assign_codes, document_codes
 from topicbayes.plans.corpus import NewsCorpus
 from topicbayes.session import fresh_path, reliable
 from topicbayes.sources import model_files
@@ -149,6 +150,13 @@ def feed_language_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return eval_ops.confusion_by_group(predictions, actual, languages, "lang", corpus.classes)
 
 
+def assign_topic_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All the topic codes, sub-codes included, that each incoming article should carry."""
+    corpus = NewsCorpus(spark, tables_dir)
+    codes = document_codes(corpus.labelled())
+    return assign_codes(corpus.tokens(), codes, corpus.incoming_tokens(), corpus.stop_words.stage2)
+
+
 def cross_validate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-fold accuracy by article_id modulo 5, all folds trained in one pass."""
     corpus = NewsCorpus(spark, tables_dir)
