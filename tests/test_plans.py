@@ -1,5 +1,7 @@
 """Plan checks: built-in expressions only, no pairwise joins, pruned scans, few shuffles."""
 
+import os
+
 import pytest
 
 from topicbayes.operators import counts as count_ops
@@ -56,3 +58,9 @@ def test_scans_read_only_needed_columns(spark, sf001):
 def test_top_terms_limit_runs_before_the_shuffle(spark, sf001):
     plan = _plan(model_jobs.top_terms_per_class(spark, sf001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_substring_matching_cleans_every_text_once(spark, data_dir):
+    """What is left to read are stored tables, so the texts were cleaned before."""
+    matched = model_jobs.match_substrings(spark, os.path.join(data_dir, "sf0.001"))
+    assert not [f for f in matched.inputFiles() if "articles.parquet" in f]

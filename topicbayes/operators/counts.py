@@ -79,7 +79,7 @@ def class_term_counts_long(counts: DataFrame, classes: Sequence[str]) -> DataFra
     ).where(F.col("freq") > 0)
 
 
-def _words_of(tokens: DataFrame, stage2: Sequence[str]) -> DataFrame:
+def words_of(tokens: DataFrame, stage2: Sequence[str]) -> DataFrame:
     """The ``token`` column without stage-2 words, as ``word``."""
     words = tokens.select(F.col("token").alias("word"))
     return words.where(~F.col("word").isin(list(stage2))) if stage2 else words
@@ -139,7 +139,7 @@ def substring_word_class_counts(tokens: DataFrame, doc_classes: DataFrame, class
     columns = count_columns(classes)
     per_token = word_class_counts(tokens, doc_classes, classes, (), id_col).withColumnRenamed("word", "token")
     per_token = reliable(per_token, "token-counts")
-    vocab = _words_of(per_token, stage2)
+    vocab = words_of(per_token, stage2)
     labelled = per_token.where(sum(F.col(n) for n in columns) > 0)
     pairs = match_substrings(labelled, vocab)
     matched = pairs.join(labelled, "token").groupBy("word").agg(*[F.sum(n).alias(n) for n in columns])
@@ -158,7 +158,7 @@ def substring_term_frequencies(tokens: DataFrame, stage2: Sequence[str], id_col:
         tokens.select(id_col, F.explode("tokens").alias("token")).groupBy(id_col, "token").agg(F.count(F.lit(1)).alias("occ")),
         "document-tokens",
     )
-    pairs = match_substrings(occurrences, _words_of(occurrences, stage2).distinct())
+    pairs = match_substrings(occurrences, words_of(occurrences, stage2).distinct())
     return occurrences.join(pairs, "token").groupBy(id_col, "word").agg(F.sum("occ").alias("freq"))
 
 

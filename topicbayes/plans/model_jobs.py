@@ -47,9 +47,8 @@ def term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
     corpus = NewsCorpus(spark, tables_dir)
-    tokens = corpus.tokens()
-    distinct_tokens = tokens.select(F.explode("tokens").alias("token"))
-    return count_ops.match_substrings(distinct_tokens, count_ops.vocabulary(tokens, corpus.stop_words.stage2))
+    tokens = reliable(corpus.tokens().select(F.explode("tokens").alias("token")).distinct(), "distinct-tokens")
+    return count_ops.match_substrings(tokens, count_ops.words_of(tokens, corpus.stop_words.stage2))
 
 
 def substring_term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
