@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from topicbayes.operators import documents
 from topicbayes.operators.documents import number_documents
 from topicbayes.operators.model import Model
 from topicbayes.sources import model_files
@@ -144,3 +145,11 @@ def test_long_stop_lists_are_used_whole(spark):
     assert len(stage1) == 51_000
     docs = spark.createDataFrame([(1, f"alpha {words[0]} beta {words[-1]}")], "article_id long, body string")
     assert cleaned_documents(docs, stage1).first()["text"] == "alpha beta"
+
+
+def test_larger_texts_are_cleaned_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(documents, "TASK_BYTES", 1000)
+    docs = spark.createDataFrame([(i % 50, f"{'alpha ' * 200}{i % 50}") for i in range(100)], "article_id long, body string")
+    tokens = documents.document_tokens(docs, ())
+    assert tokens.rdd.getNumPartitions() >= 100
+    assert sorted((r["article_id"], len(r["tokens"])) for r in tokens.collect()) == [(i, 200) for i in range(50)]

@@ -1,13 +1,15 @@
 """Documents: deduplicated corpora, cleaned text, tokens and positions.
 
 A stored row may be delivered more than once; copies share their key and are
-identical, so every operator keeps one row per key.  Deduplication runs as an
-aggregation, so a key with very many copies is reduced on the map side before
-the shuffle.
+identical, so every operator keeps one row per key.  Where no text is read,
+deduplication runs as an aggregation, so a key with very many copies is reduced
+on the map side before the shuffle.  Texts are dealt out by id to as many tasks
+as their size asks for, and copies meet there.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,6 +18,20 @@ from pyspark.sql import functions as F
 from topicbayes.functions.text import as_text, clean_text, drop_stopword_tokens, tokenize
 from topicbayes.session import reliable
 
+#: About how many bytes of text a task gets to clean and count.
+TASK_BYTES = 8 << 20
+
+
+def spread_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The same rows, all of an id together, in so many partitions that each has about ``TASK_BYTES`` of text.
+
+    Counting a document's words takes many times the memory of its text.  So a larger corpus needs
+    more tasks, not larger ones, whatever number of shuffle partitions the session has.
+    """
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    least = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return docs.repartition(max(least, math.ceil(size / TASK_BYTES)), id_col)
+
 
 def read_documents(articles: DataFrame) -> DataFrame:
     """One row per article: its position, feed and raw text (NULL becomes empty)."""
@@ -36,7 +52,7 @@ def cleaned_documents(docs: DataFrame, stage1: Sequence[str], id_col: str = "art
     Copies are dropped first, so each text is cleaned once, and the shuffle
     spreads the cleaning over all cores however the input was split.
     """
-    distinct = docs.select(id_col, text_col).dropDuplicates([id_col])
+    distinct = spread_texts(docs.select(id_col, text_col), id_col, text_col).dropDuplicates([id_col])
     return distinct.select(id_col, clean_text(text_col, stage1).alias("text"))
 
 
@@ -93,7 +109,7 @@ def latest_revision_tokens(incoming: DataFrame, stage1: Sequence[str]) -> DataFr
     As in ``cleaned_documents``, the text is cleaned after the shuffle that
     picks the revision.
     """
-    latest = incoming.groupBy("article_id").agg(
+    latest = spread_texts(incoming.select("article_id", "revision", "body"), "article_id", "body").groupBy("article_id").agg(
         F.max_by(F.struct("revision", as_text("body").alias("body")), "revision").alias("r")
     )
     return latest.select("article_id", "r.revision", tokenize(clean_text("r.body", stage1)).alias("tokens"))
