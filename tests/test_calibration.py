@@ -9,6 +9,7 @@ import pytest
 from tests import brute_force as bf
 from tests.test_model import _brute_force_corpus
 from topicbayes.operators.calibration import add_confidence, learn_steps
+from topicbayes.operators.semi_supervised import train_with_unlabelled
 from topicbayes.plans import retraining_jobs, review_jobs, scoring_jobs
 
 
@@ -113,3 +114,16 @@ def test_unlabelled_articles_take_part_in_training(spark, plain):
         c = r["label"]
         assert r["log_likelihood"] == pytest.approx(math.log((n[c][r["word"]] + 1) / sizes[c]), abs=1e-6)
         assert r["log_prior"] == pytest.approx(priors[c], abs=1e-9)
+
+
+def test_tables_of_tokens_are_counted_apart_but_learned_from_together(spark):
+    schema = "article_id long, tokens array<string>"
+    labelled = spark.createDataFrame([(1, ["rate", "bank", "bank"]), (2, ["goal", "team"]), (3, [])], schema).repartition(11, "article_id")
+    incoming = spark.createDataFrame([(4, ["bank", "loan"]), (5, ["team", "cup", "cup"])], schema).repartition(13, "article_id")
+    classes = spark.createDataFrame([(1, ["A"]), (2, ["B"])], "article_id long, classes array<string>")
+    learn = lambda *args, **more: train_with_unlabelled(*args, classes, ("A", "B"), ("rate",), 2, **more)
+    apart, together = learn(labelled, more_tokens=[incoming]), learn(labelled.unionByName(incoming))
+    assert apart.log_priors == pytest.approx(together.log_priors)
+    rows = [{r["word"]: tuple(r)[1:] for r in m.table.collect()} for m in (apart, together)]
+    assert rows[0].keys() == rows[1].keys() == {"bank", "goal", "team", "loan", "cup"}
+    assert all(rows[0][w] == pytest.approx(rows[1][w]) for w in rows[0])

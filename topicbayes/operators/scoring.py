@@ -52,19 +52,21 @@ def lookup_tokens(tokens: DataFrame, model: Model, id_col: str = "article_id") -
 
 
 def aggregate_scores(joined: DataFrame, keys: Sequence[str], likelihoods: Sequence[Column],
-                     priors: Sequence[Column]) -> DataFrame:
+                     priors: Sequence[Column], sum_type: str = SUM_TYPE) -> DataFrame:
     """Sum joined (word, n, likelihood...) rows into wide scores per key.
 
     ``likelihoods`` are per-row columns, NULL for a word the model does not
     know; ``priors`` are columns over the keys.  The result holds the keys,
-    ``unknown_tokens`` and one unrounded score ``s_i`` per class.
+    ``unknown_tokens`` and one unrounded score ``s_i`` per class.  Summing as
+    ``double`` takes a fraction of the time, but the last digits of a score then
+    depend on the order of its words.
     """
     n = F.col("n")
     known = likelihoods[0].isNotNull()
     aggs = [F.sum(F.when(F.col("word").isNotNull() & ~known, n).otherwise(F.lit(0))).alias("unknown_tokens")]
     for i, l in enumerate(likelihoods):
         finite = known & (l != F.lit(NEG_INF))
-        aggs.append(F.sum(F.when(finite, (n * l).cast(SUM_TYPE)).otherwise(F.lit(0).cast(SUM_TYPE))).alias(f"k_{i}"))
+        aggs.append(F.sum(F.when(finite, (n * l).cast(sum_type)).otherwise(F.lit(0).cast(sum_type))).alias(f"k_{i}"))
         aggs.append(F.max(known & (l == F.lit(NEG_INF))).alias(f"x_{i}"))
     summed = joined.groupBy(*keys).agg(*aggs)
     penalty = F.col("unknown_tokens").cast("double") * F.lit(UNKNOWN_WORD_LOG_PROB)

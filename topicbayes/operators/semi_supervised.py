@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,18 +41,24 @@ def _model(counts: DataFrame, classes: Sequence[str], n_docs: int, class_docs: S
 
 
 def train_with_unlabelled(tokens: DataFrame, doc_classes: DataFrame, classes: Sequence[str], stage2: Sequence[str],
-                          rounds: int = 10, id_col: str = "article_id") -> Model:
+                          rounds: int = 10, id_col: str = "article_id", more_tokens: Sequence[DataFrame] = ()) -> Model:
     """Trains on all documents in ``tokens``; those without a class in ``doc_classes`` are the unlabelled ones.
 
-    The vocabulary and the number of documents cover both kinds from the start.
+    The vocabulary and the number of documents cover both kinds from the start.  ``more_tokens`` are
+    further tables like ``tokens``.  Each table's words are counted where its documents lie, which a
+    union of the tables would not allow.
     """
     columns, members = count_columns(classes), [f"m_{i}" for i in range(len(classes))]
     carried = F.coalesce(F.col("classes"), F.array().cast("array<string>"))
-    docs = tokens.join(doc_classes.select(id_col, "classes"), id_col, "left").select(
-        id_col, (F.size(carried) > 0).alias("labelled"), *[F.array_contains(carried, c).cast("double").alias(m) for c, m in zip(classes, members)],
-        F.explode_outer("tokens").alias("word"),
-    )
-    words = reliable(docs.groupBy(id_col, "labelled", *members, "word").agg(F.count("word").alias("n")), "document-words")
+
+    def count_words(part: DataFrame) -> DataFrame:
+        docs = part.select(id_col, "tokens").join(doc_classes.select(id_col, "classes"), id_col, "left").select(
+            id_col, (F.size(carried) > 0).alias("labelled"), *[F.array_contains(carried, c).cast("double").alias(m) for c, m in zip(classes, members)],
+            F.explode_outer("tokens").alias("word"),
+        )
+        return docs.groupBy(id_col, "labelled", *members, "word").agg(F.count("word").alias("n"))
+
+    words = reliable(reduce(DataFrame.unionByName, map(count_words, [tokens, *more_tokens])), "document-words")
     documents = words.select(id_col, "labelled", *members).distinct()
     fixed = documents.agg(F.count("*").alias("n"), *[F.sum(m).alias(m) for m in members]).first()
     if not fixed["n"]:
@@ -61,11 +68,11 @@ def train_with_unlabelled(tokens: DataFrame, doc_classes: DataFrame, classes: Se
         *[F.sum(F.col("n") * F.col(m)).alias(n) for m, n in zip(members, columns)]
     )
     labelled = reliable(counted(words), "labelled-counts")
-    unlabelled = words.where("NOT labelled").drop(*members)
+    unlabelled = reliable(words.where("NOT labelled").select(id_col, "word", "n"), "unlabelled-words")
     model = _model(labelled, classes, fixed["n"], [fixed[m] for m in members])
     for _ in range(rounds):
         likelihoods, priors = [F.col(l) for l in likelihood_columns(classes)], [F.lit(p) for p in model.log_priors]
-        scores = aggregate_scores(lookup_join(unlabelled, model), [id_col], likelihoods, priors)
+        scores = aggregate_scores(lookup_join(unlabelled, model), [id_col], likelihoods, priors, "double")
         posteriors = reliable(scores.select(id_col, *membership_columns(classes)), "memberships")
         class_docs = posteriors.agg(*[F.sum(m).alias(m) for m in members]).first()
         added = counted(unlabelled.join(posteriors, id_col))

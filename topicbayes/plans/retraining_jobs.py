@@ -66,8 +66,8 @@ def release_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_with_unlabelled_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A model that also learns from articles without a topic, incoming ones included, by the topics they most probably have."""
     corpus = NewsCorpus(spark, tables_dir)
-    tokens = corpus.tokens().unionByName(corpus.incoming_tokens().select("article_id", "tokens"))
-    model = train_with_unlabelled(tokens, corpus.doc_classes(), corpus.classes, corpus.stop_words.stage2)
+    model = train_with_unlabelled(corpus.tokens(), corpus.doc_classes(), corpus.classes, corpus.stop_words.stage2,
+                                  more_tokens=[corpus.incoming_tokens()])
     corpus.save_model(model)
     priors = F.create_map(*[F.lit(x) for pair in zip(model.classes, model.log_priors) for x in pair])
     return model.likelihoods().select("word", "label", "log_likelihood", priors[F.col("label")].alias("log_prior"))
