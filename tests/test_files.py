@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from topicbayes.operators import documents
+from topicbayes.operators import counts, documents
 from topicbayes.operators.documents import number_documents
 from topicbayes.operators.model import Model
 from topicbayes.sources import model_files
@@ -153,3 +153,11 @@ def test_larger_texts_are_cleaned_in_more_tasks(spark, monkeypatch):
     tokens = documents.document_tokens(docs, ())
     assert tokens.rdd.getNumPartitions() >= 100
     assert sorted((r["article_id"], len(r["tokens"])) for r in tokens.collect()) == [(i, 200) for i in range(50)]
+
+
+def test_substring_matches_of_more_tokens_are_summed_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(counts, "TASK_TOKENS", 5)
+    tokens = spark.createDataFrame([(i, ["alpha", "alphabet", "alpha"]) for i in range(50)], "article_id long, tokens array<string>")
+    freq = counts.substring_term_frequencies(tokens, ())
+    assert freq.rdd.getNumPartitions() == 20
+    assert sorted(map(tuple, freq.collect())) == [(i, *f) for i in range(50) for f in (("alpha", 3), ("alphabet", 1))]

@@ -8,6 +8,7 @@ with map-side partial aggregation absorbing frequent words.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,8 @@ from topicbayes.session import reliable
 
 #: The size of the largest map of hashed vocabulary words, as a power of two.
 MAP_BITS = 28
+#: About how many of the documents' distinct tokens a task gets when their matches are summed up.
+TASK_TOKENS = 300_000
 
 
 def count_columns(classes: Sequence[str]) -> list[str]:
@@ -152,14 +155,19 @@ def substring_term_frequencies(tokens: DataFrame, stage2: Sequence[str], id_col:
     """Per document and word of V, the number of token occurrences containing the word.
 
     The documents are read once, into a table of their token counts that
-    also gives V and the tokens to match.
+    also gives V and the tokens to match.  The matches are dealt out by
+    document before they are summed, to more tasks where there are more tokens,
+    since a task holds the sums of all its documents' words at once.
     """
     occurrences = reliable(
         tokens.select(id_col, F.explode("tokens").alias("token")).groupBy(id_col, "token").agg(F.count(F.lit(1)).alias("occ")),
         "document-tokens",
     )
     pairs = match_substrings(occurrences, words_of(occurrences, stage2).distinct())
-    return occurrences.join(pairs, "token").groupBy(id_col, "word").agg(F.sum("occ").alias("freq"))
+    least = int(occurrences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(least, math.ceil(occurrences.count() / TASK_TOKENS))
+    matched = occurrences.join(pairs, "token").select(id_col, "word", "occ").repartition(tasks, id_col)
+    return matched.groupBy(id_col, "word").agg(F.sum("occ").alias("freq"))
 
 
 def document_statistics(documents: DataFrame, doc_classes: DataFrame, classes: Sequence[str],
