@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicbayes.operators.batches import each_batch, with_batch
 from topicbayes.operators.counts import count_columns
 from topicbayes.operators.model import NEG_INF, TrainedModel, log_prior, model_from_counts
 from topicbayes.operators.scoring import SUM_TYPE, UNKNOWN_WORD_LOG_PROB, aggregate_scores, best_label_columns, score_columns
@@ -31,7 +32,7 @@ from topicbayes.session import reliable
 class Folds:
     """A corpus cut into folds, and what the model of each fold learned from the others.
 
-    ``words`` has one row per document and distinct token: id, fold, classes, word and n; a document
+    ``words`` has one row per document and distinct token: id, batch, fold, classes, word and n; a document
     without tokens has one row with a NULL word.  ``counts`` has, for every word that is no stage-2
     stop word, and for every fold k, ``d_k`` = training documents with the word and ``n_k_i`` = its
     training occurrences in class i.
@@ -68,10 +69,10 @@ class Folds:
 def cut_into_folds(tokens: DataFrame, doc_classes: DataFrame, classes: Sequence[str], stage2: Sequence[str],
                    folds: int, id_col: str) -> Folds:
     members = F.coalesce(F.col("classes"), F.array().cast("array<string>"))
-    docs = tokens.join(doc_classes.select(id_col, "classes"), id_col, "left").select(
-        id_col, F.pmod(F.col(id_col), F.lit(folds)).cast("int").alias("fold"), members.alias("classes"), F.explode_outer("tokens").alias("word")
+    docs = with_batch(tokens).join(doc_classes.select(id_col, "classes"), id_col, "left").select(
+        id_col, "batch", F.pmod(F.col(id_col), F.lit(folds)).cast("int").alias("fold"), members.alias("classes"), F.explode_outer("tokens").alias("word")
     )
-    words = reliable(docs.groupBy(id_col, "fold", "classes", "word").agg(F.count("word").alias("n")), "fold-words")
+    words = reliable(docs.groupBy(id_col, "batch", "fold", "classes", "word").agg(F.count("word").alias("n")), "fold-words", ["batch"])
 
     per_fold = words.select(id_col, "fold", "classes").distinct().groupBy("fold").agg(
         F.count("*").alias("n"), *[F.count_if(F.array_contains("classes", c)).alias(f"c_{i}") for i, c in enumerate(classes)]
@@ -109,9 +110,9 @@ def held_out_scores(folds: Folds) -> DataFrame:
         "word", *[F.when(F.col(f"d_{k}") > 0, F.ln((F.col(f"n_{k}_{i}") + 1).cast("double") / F.lit(size(k, i)))).alias(f"l_{k}_{i}")
                   for k in every for i in columns],
     )
-    joined = folds.labelled_words().join(table, "word", "left")
     likelihoods = [folds.own(lambda k, i=i: F.col(f"l_{k}_{i}")) for i in columns]
-    return aggregate_scores(joined, [folds.id_col, "fold", "classes"], likelihoods, folds.own_priors())
+    keys = [folds.id_col, "fold", "classes"]
+    return each_batch(folds.labelled_words(), lambda words: aggregate_scores(words.join(table, "word", "left"), keys, likelihoods, folds.own_priors()))
 
 
 def _accuracy() -> Column:

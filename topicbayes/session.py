@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,15 +40,16 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def reliable(df: DataFrame, name: str = "stage") -> DataFrame:
+def reliable(df: DataFrame, name: str = "stage", parts: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and read it back.
 
     This cuts the lineage in one job (an RDD checkpoint of an uncached plan
     computes it twice), and the written table survives the loss of any
-    executor.
+    executor.  ``parts`` are columns whose values get folders of their own, so
+    that a reader of one value opens no other files.
     """
     spark = df.sparkSession
     path = fresh_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    df.write.partitionBy(*parts).parquet(path)
+    return spark.read.schema(df.schema).parquet(path) if parts else spark.read.parquet(path)
 
