@@ -1,9 +1,11 @@
 """More documents are scored in more batches, with the same results."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from topicbayes.operators import batches
 from topicbayes.operators.cross_validation import cut_into_folds, suspect_labels
+from topicbayes.operators.history import backtest, by_week
 
 CLASSES = ("A", "B")
 
@@ -31,3 +33,10 @@ def in_one_and_in_five(monkeypatch, prepare, score):
 def test_suspect_labels_do_not_depend_on_batches(corpus, monkeypatch):
     one, five = in_one_and_in_five(monkeypatch, lambda: cut_into_folds(*corpus, CLASSES, (), 5, "article_id"), suspect_labels)
     assert one == five and [r[0] for r in one] == list(range(0, 200, 7))
+
+
+def test_backtests_do_not_depend_on_batches(corpus, monkeypatch):
+    tokens, classes = corpus
+    weeks = tokens.select("article_id", (F.col("article_id") / 50).cast("int").alias("week"))
+    one, five = in_one_and_in_five(monkeypatch, lambda: by_week(tokens, classes, weeks, CLASSES, ()), lambda weekly: backtest(weekly, (0, 1)))
+    assert one == five and [r[1:4] for r in one] == [(0, 50, 50), (0, 100, 50), (1, 50, 50), (0, 150, 50), (1, 100, 50)]

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicbayes.functions.dates import week_start
+from topicbayes.operators.batches import each_batch, with_batch
 from topicbayes.operators.counts import count_columns
 from topicbayes.operators.model import log_prior
 from topicbayes.operators.scoring import aggregate_scores, best_label_columns
@@ -25,7 +26,7 @@ from topicbayes.session import reliable
 class WeeklyCorpus:
     """Documents by week, with running word counts.
 
-    ``words`` has one row per document and distinct token: id, week, classes, word and n.  ``counts``
+    ``words`` has one row per document and distinct token: id, batch, week, classes, word and n.  ``counts``
     has one row per vocabulary word and week it occurred in: ``n_i`` = its occurrences in class i
     up to the end of that week, ``new_i`` = those of the week.  ``documents`` lists, in order, each week
     with documents: (week, documents, documents of each class), new in that week.
@@ -42,9 +43,9 @@ def by_week(tokens: DataFrame, doc_classes: DataFrame, weeks: DataFrame, classes
             id_col: str = "article_id") -> WeeklyCorpus:
     """``weeks`` gives the running week number of every document."""
     members = F.coalesce(F.col("classes"), F.array().cast("array<string>"))
-    docs = tokens.join(weeks.select(id_col, "week"), id_col).join(doc_classes.select(id_col, "classes"), id_col, "left")
-    exploded = docs.select(id_col, "week", members.alias("classes"), F.explode_outer("tokens").alias("word"))
-    words = reliable(exploded.groupBy(id_col, "week", "classes", "word").agg(F.count("word").alias("n")), "weekly-words")
+    docs = with_batch(tokens).join(weeks.select(id_col, "week"), id_col).join(doc_classes.select(id_col, "classes"), id_col, "left")
+    exploded = docs.select(id_col, "batch", "week", members.alias("classes"), F.explode_outer("tokens").alias("word"))
+    words = reliable(exploded.groupBy(id_col, "batch", "week", "classes", "word").agg(F.count("word").alias("n")), "weekly-words", ["batch"])
 
     documents = words.select(id_col, "week", "classes").distinct().groupBy("week").agg(
         F.count("*").alias("n"), *[F.count_if(F.array_contains("classes", c)).alias(f"c_{i}") for i, c in enumerate(classes)]
@@ -93,13 +94,17 @@ def backtest(corpus: WeeklyCorpus, ages: Sequence[int]) -> DataFrame:
     entry = F.struct("week", *count_columns(corpus.classes))
     histories = corpus.counts.groupBy("word").agg(F.array_sort(F.collect_list(entry)).alias("history"))
     models = _past_models(corpus, ages)
-    labelled = corpus.words.where(F.size("classes") > 0).join(histories, "word", "left")
     latest = lambda age: F.try_element_at(F.filter("history", lambda h: h["week"] < F.col("week") - F.lit(age)), F.lit(-1))
     versions = F.array(*[F.struct(F.lit(age).alias("age_weeks"), latest(age).alias("counts")) for age in ages])
-    aged = labelled.select(id_col, "week", "classes", "word", "n", F.inline(versions)).join(F.broadcast(models), ["week", "age_weeks"])
     likelihoods = [F.when(F.col("counts").isNotNull(), F.ln((F.col(f"counts.n_{i}") + 1) / F.col(f"size_{i}"))) for i in columns]
     priors = [f"p_{i}" for i in columns]
-    scores = aggregate_scores(aged, [id_col, "week", "age_weeks", "classes", *priors], likelihoods, [F.col(p) for p in priors])
+
+    def score(words: DataFrame) -> DataFrame:
+        versioned = words.join(histories, "word", "left").select(id_col, "week", "classes", "word", "n", F.inline(versions))
+        aged = versioned.join(F.broadcast(models), ["week", "age_weeks"])
+        return aggregate_scores(aged, [id_col, "week", "age_weeks", "classes", *priors], likelihoods, [F.col(p) for p in priors])
+
+    scores = each_batch(corpus.words.where(F.size("classes") > 0), score)
     label, _, _ = best_label_columns(corpus.classes)
     judged = scores.groupBy("week", "age_weeks").agg(F.count("*").alias("scored"), F.count_if(F.array_contains("classes", label)).alias("correct"))
     counted = models.join(judged, ["week", "age_weeks"], "left").select(
