@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from topicbayes.operators import batches
-from topicbayes.operators.cross_validation import cut_into_folds, suspect_labels
+from topicbayes.operators.cross_validation import cut_into_folds, grid_accuracy, suspect_labels
 from topicbayes.operators.history import backtest, by_week
 
 CLASSES = ("A", "B")
@@ -35,6 +35,12 @@ def test_suspect_labels_do_not_depend_on_batches(corpus, monkeypatch):
     assert one == five and [r[0] for r in one] == list(range(0, 200, 7))
 
 
+def test_tuning_does_not_depend_on_batches(corpus, monkeypatch):
+    one, five = in_one_and_in_five(monkeypatch, lambda: cut_into_folds(*corpus, CLASSES, (), 5, "article_id"),
+                                   lambda folds: grid_accuracy(folds, (0.1, 1.0), (1, 30)))
+    assert one == five and [r[2:4] for r in one] == [(200, 171)] * 4
+
+
 def test_backtests_do_not_depend_on_batches(corpus, monkeypatch):
     tokens, classes = corpus
     weeks = tokens.select("article_id", (F.col("article_id") / 50).cast("int").alias("week"))

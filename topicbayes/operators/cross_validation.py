@@ -159,23 +159,23 @@ def grid_accuracy(parts: Folds, smoothings: Sequence[float], least_documents: Se
     """
     id_col, classes = parts.id_col, parts.classes
     limits, columns = sorted(set(least_documents)), range(len(classes))
-    joined = parts.labelled_words().join(parts.counts, "word", "left")
     reached = F.coalesce(parts.own(lambda k: F.col(f"d_{k}")), F.lit(0))
-    own = joined.select(
-        id_col, "fold", "classes", "n", sum(F.when(reached >= m, 1).otherwise(0) for m in limits).alias("band"),
-        *[parts.own(lambda k, i=i: F.col(f"n_{k}_{i}")).alias(f"n_{i}") for i in columns],
-    )
+    own = [id_col, "fold", "classes", "n", sum(F.when(reached >= m, 1).otherwise(0) for m in limits).alias("band"),
+           *[parts.own(lambda k, i=i: F.col(f"n_{k}_{i}")).alias(f"n_{i}") for i in columns]]
     term = lambda a, i: F.sum((F.col("n") * F.ln(F.col(f"n_{i}") + F.lit(float(a)))).cast(SUM_TYPE))
-    bands = own.groupBy(id_col, "fold", "classes", "band").agg(
-        F.sum("n").alias("tokens"), *[term(a, i).alias(f"k_{j}_{i}") for j, a in enumerate(smoothings) for i in columns]
-    )
-
     # A limit's vocabulary holds the words of all bands above it.
     known = lambda c: F.coalesce(F.sum(F.when(F.col("band") > F.col("limit"), F.col(c))), F.lit(0))
-    per_limit = bands.withColumn("limit", F.explode(F.lit(list(range(len(limits)))))).groupBy(id_col, "fold", "classes", "limit").agg(
-        F.sum("tokens").alias("tokens"), known("tokens").alias("known"),
-        *[known(f"k_{j}_{i}").cast("double").alias(f"k_{j}_{i}") for j in range(len(smoothings)) for i in columns],
-    )
+
+    def sum_up(words: DataFrame) -> DataFrame:
+        bands = words.join(parts.counts, "word", "left").select(*own).groupBy(id_col, "fold", "classes", "band").agg(
+            F.sum("n").alias("tokens"), *[term(a, i).alias(f"k_{j}_{i}") for j, a in enumerate(smoothings) for i in columns]
+        )
+        return bands.withColumn("limit", F.explode(F.lit(list(range(len(limits)))))).groupBy(id_col, "fold", "classes", "limit").agg(
+            F.sum("tokens").alias("tokens"), known("tokens").alias("known"),
+            *[known(f"k_{j}_{i}").cast("double").alias(f"k_{j}_{i}") for j in range(len(smoothings)) for i in columns],
+        )
+
+    per_limit = each_batch(parts.labelled_words(), sum_up)
     pairs = F.array(*[F.struct(F.lit(float(a)).alias("smoothing"), *[F.col(f"k_{j}_{i}").alias(f"k_{i}") for i in columns]) for j, a in enumerate(smoothings)])
     sums = per_limit.select("fold", "classes", "limit", "tokens", "known", F.inline(pairs))
     found = sums.join(F.broadcast(_denominators(parts, smoothings, limits)), ["fold", "limit", "smoothing"])
